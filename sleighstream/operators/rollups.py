@@ -15,13 +15,14 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
-from ..functions.timecols import as_timedelta, latest_micros, micros_literal
+from ..functions.timecols import as_timedelta, micros_literal
 
 EVENT_TIME = "delivery_timestamp"
+EXACT_DECIMAL = "decimal(38,12)"
 WATERMARK_DELAY = "5 minutes"
 
 
@@ -36,6 +37,21 @@ def _n() -> Column:
     return F.count(F.lit(1))
 
 
+def exact_sum(col: str) -> Column:
+    """Sum of a double column computed in decimal, so it does not depend on row order.
+
+    A double sum changes in its last bits with partitioning, which flips half-up
+    rounding of totals such as 86903.05 km; the decimal sum is exact and
+    identical on every run.  NULLs are skipped; all NULL gives NULL.
+    """
+    return F.sum(F.col(col).cast(EXACT_DECIMAL)).cast("double")
+
+
+def exact_avg(col: str) -> Column:
+    """Mean of a double column computed in decimal (order-independent); NULLs skipped."""
+    return F.avg(F.col(col).cast(EXACT_DECIMAL)).cast("double")
+
+
 def _sum_long(col: str) -> Column:
     return F.sum(col).cast("long")
 
@@ -61,13 +77,13 @@ def _summary(streaming: bool) -> list[Column]:
         percent(F.sum("is_delivered"), n).alias("completion_percentage"),
         percent(F.sum("is_delayed"), n).alias("delay_rate_percentage"),
         F.avg("delivery_time_seconds").alias("avg_delivery_time_seconds"),
-        F.avg("adjusted_delivery_time_seconds").alias("avg_adjusted_delivery_time_seconds"),
-        F.avg("distance_from_previous_km").alias("avg_distance_km"),
-        F.avg("reindeer_speed_kmh").alias("avg_reindeer_speed_kmh"),
-        F.avg("magic_level").alias("avg_magic_level"),
+        exact_avg("adjusted_delivery_time_seconds").alias("avg_adjusted_delivery_time_seconds"),
+        exact_avg("distance_from_previous_km").alias("avg_distance_km"),
+        exact_avg("reindeer_speed_kmh").alias("avg_reindeer_speed_kmh"),
+        exact_avg("magic_level").alias("avg_magic_level"),
         F.max("delivery_time_seconds").alias("max_delivery_time_seconds"),
         F.min("delivery_time_seconds").alias("min_delivery_time_seconds"),
-        F.sum("distance_from_previous_km").alias("total_distance_traveled_km"),
+        exact_sum("distance_from_previous_km").alias("total_distance_traveled_km"),
         distinct_count("region", streaming).alias("unique_regions_visited"),
         distinct_count("country", streaming).alias("unique_countries_visited"),
         distinct_count("city", streaming).alias("unique_cities_visited"),
@@ -83,8 +99,8 @@ def _by_region(streaming: bool) -> list[Column]:
         _sum_long("is_delayed").alias("delayed_deliveries"),
         percent(F.sum("is_delivered"), n).alias("success_rate_percentage"),
         F.avg("delivery_time_seconds").alias("avg_delivery_time"),
-        F.avg("magic_level").alias("avg_magic_level"),
-        F.sum("distance_from_previous_km").alias("total_distance_km"),
+        exact_avg("magic_level").alias("avg_magic_level"),
+        exact_sum("distance_from_previous_km").alias("total_distance_km"),
         distinct_count("country", streaming).alias("countries_in_region"),
         distinct_count("city", streaming).alias("cities_visited"),
     ]
@@ -98,7 +114,7 @@ def _by_gift_type(streaming: bool) -> list[Column]:
         _sum_long("is_delivered").alias("successful_deliveries"),
         percent(F.sum("is_delivered"), n).alias("success_rate_percentage"),
         F.avg("delivery_time_seconds").alias("avg_delivery_time"),
-        F.avg("adjusted_delivery_time_seconds").alias("avg_adjusted_delivery_time"),
+        exact_avg("adjusted_delivery_time_seconds").alias("avg_adjusted_delivery_time"),
         F.max("delivery_time_seconds").alias("max_delivery_time"),
         F.min("delivery_time_seconds").alias("min_delivery_time"),
     ]
@@ -120,9 +136,9 @@ def _overall_progress(streaming: bool) -> list[Column]:
         percent(F.sum("is_delayed"), n).alias("delay_rate_percentage"),
         F.avg("delivery_time_seconds").alias("avg_time_to_delivery"),
         (F.avg("delivery_time_seconds") / F.lit(60.0)).alias("avg_time_to_delivery_minutes"),
-        F.sum("distance_from_previous_km").alias("period_distance_km"),
-        F.avg("reindeer_speed_kmh").alias("avg_reindeer_speed"),
-        F.avg("magic_level").alias("avg_magic_level"),
+        exact_sum("distance_from_previous_km").alias("period_distance_km"),
+        exact_avg("reindeer_speed_kmh").alias("avg_reindeer_speed"),
+        exact_avg("magic_level").alias("avg_magic_level"),
         _weather_count("Clear").alias("clear_weather_count"),
         _weather_count("Snowy").alias("snowy_weather_count"),
         _weather_count("Foggy").alias("foggy_weather_count"),
@@ -177,6 +193,7 @@ def gold(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> D
 
     On a stream the event time is watermarked by ``delay`` so append mode
     emits each window once it has closed, and drops rows arriving after that.
+    A batch roll-up keeps every window, open ones included.
     """
     streaming = silver.isStreaming
     source = silver.withWatermark(EVENT_TIME, delay) if streaming else silver
@@ -187,7 +204,7 @@ def gold(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> D
 def closed_windows(
     rolled: DataFrame, max_event_micros: int | None, delay: str = WATERMARK_DELAY
 ) -> DataFrame:
-    """Windows a finished append-mode stream would have emitted.
+    """Windows a finished append-mode stream would have emitted, given its newest event time.
 
     Keeps windows ending at or before the greatest event time minus ``delay``;
     nothing when there was no input.
@@ -199,5 +216,19 @@ def closed_windows(
 
 
 def gold_batch(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Batch equivalent of the finished gold stream: closed windows only, no row late."""
-    return closed_windows(gold(silver, table, delay), latest_micros(silver), delay)
+    """Batch equivalent of the finished gold stream: closed windows only, no row late.
+
+    The newest event time comes from the roll-up itself (a per-group maximum,
+    then a maximum over the already aggregated rows, one row per window and
+    key), so silver is read once.
+    """
+    measures = table.measures(False) + [F.max(EVENT_TIME).alias("_newest_event")]
+    rolled = tumble(silver, table.size, table.keys, measures)
+    newest = F.max("_newest_event").over(Window.partitionBy())
+    cutoff = newest - F.make_dt_interval(secs=F.lit(as_timedelta(delay).total_seconds()))
+    return (
+        rolled.withColumn("_cutoff", cutoff)
+        .filter(F.col("window_end") <= F.col("_cutoff"))
+        .drop("_newest_event", "_cutoff")
+        .withColumn("calculated_at", F.current_timestamp())
+    )

@@ -60,13 +60,13 @@ _SUMMARY_MEASURES = """
   CAST(sum(is_delivered) AS DOUBLE) / count(*) * 100 AS completion_percentage,
   CAST(sum(is_delayed) AS DOUBLE) / count(*) * 100 AS delay_rate_percentage,
   avg(delivery_time_seconds) AS avg_delivery_time_seconds,
-  avg(adjusted_delivery_time_seconds) AS avg_adjusted_delivery_time_seconds,
-  avg(distance_from_previous_km) AS avg_distance_km,
-  avg(reindeer_speed_kmh) AS avg_reindeer_speed_kmh,
-  avg(magic_level) AS avg_magic_level,
+  CAST(avg(CAST(adjusted_delivery_time_seconds AS DECIMAL(38,12))) AS DOUBLE) AS avg_adjusted_delivery_time_seconds,
+  CAST(avg(CAST(distance_from_previous_km AS DECIMAL(38,12))) AS DOUBLE) AS avg_distance_km,
+  CAST(avg(CAST(reindeer_speed_kmh AS DECIMAL(38,12))) AS DOUBLE) AS avg_reindeer_speed_kmh,
+  CAST(avg(CAST(magic_level AS DECIMAL(38,12))) AS DOUBLE) AS avg_magic_level,
   max(delivery_time_seconds) AS max_delivery_time_seconds,
   min(delivery_time_seconds) AS min_delivery_time_seconds,
-  sum(distance_from_previous_km) AS total_distance_traveled_km,
+  CAST(sum(CAST(distance_from_previous_km AS DECIMAL(38,12))) AS DOUBLE) AS total_distance_traveled_km,
   count(DISTINCT region) AS unique_regions_visited,
   count(DISTINCT country) AS unique_countries_visited,
   count(DISTINCT city) AS unique_cities_visited"""
@@ -78,8 +78,8 @@ _BY_REGION_MEASURES = """
   CAST(sum(is_delayed) AS BIGINT) AS delayed_deliveries,
   CAST(sum(is_delivered) AS DOUBLE) / count(*) * 100 AS success_rate_percentage,
   avg(delivery_time_seconds) AS avg_delivery_time,
-  avg(magic_level) AS avg_magic_level,
-  sum(distance_from_previous_km) AS total_distance_km,
+  CAST(avg(CAST(magic_level AS DECIMAL(38,12))) AS DOUBLE) AS avg_magic_level,
+  CAST(sum(CAST(distance_from_previous_km AS DECIMAL(38,12))) AS DOUBLE) AS total_distance_km,
   count(DISTINCT country) AS countries_in_region,
   count(DISTINCT city) AS cities_visited"""
 
@@ -89,7 +89,7 @@ _BY_GIFT_TYPE_MEASURES = """
   CAST(sum(is_delivered) AS BIGINT) AS successful_deliveries,
   CAST(sum(is_delivered) AS DOUBLE) / count(*) * 100 AS success_rate_percentage,
   avg(delivery_time_seconds) AS avg_delivery_time,
-  avg(adjusted_delivery_time_seconds) AS avg_adjusted_delivery_time,
+  CAST(avg(CAST(adjusted_delivery_time_seconds AS DECIMAL(38,12))) AS DOUBLE) AS avg_adjusted_delivery_time,
   max(delivery_time_seconds) AS max_delivery_time,
   min(delivery_time_seconds) AS min_delivery_time"""
 
@@ -103,9 +103,9 @@ _OVERALL_PROGRESS_MEASURES = """
   CAST(sum(is_delayed) AS DOUBLE) / count(*) * 100 AS delay_rate_percentage,
   avg(delivery_time_seconds) AS avg_time_to_delivery,
   avg(delivery_time_seconds) / 60.0 AS avg_time_to_delivery_minutes,
-  sum(distance_from_previous_km) AS period_distance_km,
-  avg(reindeer_speed_kmh) AS avg_reindeer_speed,
-  avg(magic_level) AS avg_magic_level,
+  CAST(sum(CAST(distance_from_previous_km AS DECIMAL(38,12))) AS DOUBLE) AS period_distance_km,
+  CAST(avg(CAST(reindeer_speed_kmh AS DECIMAL(38,12))) AS DOUBLE) AS avg_reindeer_speed,
+  CAST(avg(CAST(magic_level AS DECIMAL(38,12))) AS DOUBLE) AS avg_magic_level,
   count(*) FILTER (WHERE weather_condition = 'Clear') AS clear_weather_count,
   count(*) FILTER (WHERE weather_condition = 'Snowy') AS snowy_weather_count,
   count(*) FILTER (WHERE weather_condition = 'Foggy') AS foggy_weather_count,
