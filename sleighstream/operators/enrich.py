@@ -73,11 +73,15 @@ def enrich(df: DataFrame) -> DataFrame:
     return out
 
 
+def validated(raw: DataFrame) -> DataFrame:
+    """Enriched rows passing all five rules, keeping every input column as well."""
+    enriched = enrich(raw)
+    return expect_or_drop(enriched, delivery_rules(F.col("delivery_timestamp")))
+
+
 def refine(raw: DataFrame) -> DataFrame:
     """Silver: rows passing all five rules, enriched, in silver column order."""
-    enriched = enrich(raw)
-    rules = delivery_rules(F.col("delivery_timestamp"))
-    return expect_or_drop(enriched, rules).select(*SILVER_COLUMNS)
+    return validated(raw).select(*SILVER_COLUMNS)
 
 
 def refine_warn_only(raw: DataFrame, name: str = "silver_rules"):

@@ -26,19 +26,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming checkpoints, written tables and lineage cuts.
 
-    Streaming checkpoints, written tables and lineage cuts all live below it,
-    so it must be a location every executor can reach (HDFS, S3, ...).
+    It is the folder named by ``spark.checkpoint.dir``, which a cluster points
+    at storage every executor can reach (HDFS, S3, ...).  Without that
+    setting, a ``sleighstream`` folder below the configured table warehouse
+    (``spark.sql.warehouse.dir``) is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "reachable from every executor"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sleighstream"
     return folder.rstrip("/")
 
 
