@@ -1,12 +1,12 @@
-"""The previous row of the same key, by an ordering, without one task per hot key.
+"""Ordered operations within a key without sending a hot key to one task.
 
 A window partitioned by key sends every row of a key to one task.  When one
 key holds a large share of the data (an empty delivery id, a runaway route)
-that task becomes the job.  ``previous_values`` splits such keys into
-contiguous ranges of the leading order column, runs the window per range and
-stitches the ranges together through a small aggregate of each range's last
-row, so the result is exact and no task holds more than about
-``max_rows_per_group`` rows of a key.
+that task becomes the job.  These operators split such keys into contiguous
+ranges ("pieces") of the leading order column, run the window per piece and
+stitch the pieces together through small per-piece aggregates, so results
+are exact and no task holds more than about ``max_rows_per_group`` rows of
+a key.  Keys below the limit use a plain window.
 """
 
 from __future__ import annotations
@@ -16,29 +16,25 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS_PER_GROUP = 2_000_000
 
+_HELPERS = ["_rows", "_lo", "_hi", "_pieces", "_lead", "_piece"]
 
-def previous_values(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    carry: list[str],
-    prefix: str = "prev_",
-    max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+
+def _lead_number(df: DataFrame, lead: str) -> Column:
+    if dict(df.dtypes)[lead] in ("timestamp", "timestamp_ntz", "date"):
+        return F.col(lead).cast("timestamp").cast("double")
+    return F.col(lead).cast("double")
+
+
+def split_hot_keys(
+    df: DataFrame, key: str, lead: str, max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP
 ) -> DataFrame:
-    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
+    """Add ``_piece``: 0 for ordinary keys, a range number along ``lead`` for hot keys.
 
-    The previous row is the one before, within the same ``key``, in ascending
-    ``order`` (ties keep an arbitrary but consistent order); NULL on a key's
-    first row.  ``order[0]`` must be numeric, a timestamp or a date.
+    Pieces of a key are ordered like ``lead`` (NULL leads sort first, in
+    piece 0), so ordering by (piece, order columns) equals ordering by the
+    order columns.
     """
-    lead = order[0]
-    lead_num = F.col(lead).cast("timestamp").cast("double") if dict(df.dtypes)[lead] in (
-        "timestamp",
-        "timestamp_ntz",
-        "date",
-    ) else F.col(lead).cast("double")
-    packed = F.struct(*[F.col(c).alias(c) for c in carry])
-
+    lead_num = _lead_number(df, lead)
     stats = (
         df.groupBy(key)
         .agg(
@@ -55,31 +51,76 @@ def previous_values(
     piece = (
         F.when(F.col("_rows").isNull(), F.lit(0))
         .when(F.col("_lead").isNull() | (width <= 0), F.lit(0))
-        .otherwise(
-            F.least(
-                F.floor((F.col("_lead") - F.col("_lo")) / width) + 1,
-                F.col("_pieces"),
-            )
-        )
+        .otherwise(F.least(F.floor((F.col("_lead") - F.col("_lo")) / width) + 1, F.col("_pieces")))
         .cast("long")
     )
-    tagged = tagged.withColumn("_piece", piece)
+    return tagged.withColumn("_piece", piece)
+
 
+def previous_values(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    carry: list[str],
+    prefix: str = "prev_",
+    max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
+
+    The previous row is the one before, within the same ``key``, in ascending
+    ``order`` (ties keep an arbitrary but consistent order); NULL on a key's
+    first row.  ``order[0]`` must be numeric, a timestamp or a date.
+    """
+    packed = F.struct(*[F.col(c).alias(c) for c in carry])
+    tagged = split_hot_keys(df, key, order[0], max_rows_per_group)
     w = Window.partitionBy(key, "_piece").orderBy(*order)
     with_prev = tagged.withColumn("_prev", F.lag(packed).over(w)).withColumn(
         "_first_in_piece", F.row_number().over(w) == 1
     )
-
-    # Last row of each piece of a hot key, and the last row of the piece before it.
-    hot = with_prev.filter(F.col("_rows").isNotNull())
+    # Last row of each piece of a hot key, handed to the first row of the next piece.
     order_struct = F.struct(*[F.col(c) for c in order])
-    last_rows = hot.groupBy(key, "_piece").agg(F.max_by(packed, order_struct).alias("_last"))
+    last_rows = (
+        with_prev.filter(F.col("_rows").isNotNull())
+        .groupBy(key, "_piece")
+        .agg(F.max_by(packed, order_struct).alias("_last"))
+    )
     boundary = last_rows.withColumn(
         "_carry_in", F.lag("_last").over(Window.partitionBy(key).orderBy("_piece"))
     ).select(key, "_piece", "_carry_in")
-
     joined = with_prev.join(boundary, on=[key, "_piece"], how="left")
     prev = F.when(F.col("_first_in_piece"), F.col("_carry_in")).otherwise(F.col("_prev"))
     out = joined.withColumn("_prev", prev)
     out = out.withColumns({prefix + c: F.col("_prev").getField(c) for c in carry})
-    return out.drop("_rows", "_lo", "_hi", "_pieces", "_lead", "_piece", "_prev", "_first_in_piece", "_carry_in")
+    return out.drop(*_HELPERS, "_prev", "_first_in_piece", "_carry_in")
+
+
+def row_positions(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    out: str = "position",
+    max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+) -> DataFrame:
+    """Add ``out``: 1, 2, 3 ... numbering the rows of each key in ``order``.
+
+    Rows of a hot key are numbered within their piece and offset by the row
+    counts of the key's earlier pieces.
+    """
+    tagged = split_hot_keys(df, key, order[0], max_rows_per_group)
+    w = Window.partitionBy(key, "_piece").orderBy(*order)
+    numbered = tagged.withColumn("_n", F.row_number().over(w))
+    sizes = numbered.filter(F.col("_rows").isNotNull()).groupBy(key, "_piece").agg(
+        F.count(F.lit(1)).alias("_size")
+    )
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_size").over(
+                Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(key, "_piece", "_offset")
+    joined = numbered.join(offsets, on=[key, "_piece"], how="left")
+    result = joined.withColumn(out, (F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long"))
+    return result.drop(*_HELPERS, "_n", "_offset")
