@@ -14,6 +14,7 @@ silver, then the five gold tables together) with ``availableNow`` triggers;
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -72,7 +73,8 @@ class Layout:
 def new_layout(spark: SparkSession, label: str = "deliveries", schema: str | None = None) -> Layout:
     """A layout in a fresh folder below the working folder (new tables, new checkpoints)."""
     base = run_dir(spark, label)
-    return Layout(base, schema or f"{label}_{uuid.uuid4().hex[:10]}")
+    safe = re.sub(r"[^0-9A-Za-z_]", "_", label)
+    return Layout(base, schema or f"{safe}_{uuid.uuid4().hex[:10]}")
 
 
 def _write_stream(
