@@ -172,6 +172,18 @@ def delay_alerts(
     return regional.unionByName(drops)
 
 
+def rate_out_of_range(g1: DataFrame, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
+    """One-minute gold rows whose completion or delay percentage lies outside [lo, hi].
+
+    The bounds are inside the range and NULL is never out of range; with the
+    default bounds nothing is returned, since both are shares of the window.
+    """
+    def outside(col: str):
+        return F.coalesce((F.col(col) < lo) | (F.col(col) > hi), F.lit(False))
+
+    return g1.filter(outside("completion_percentage") | outside("delay_rate_percentage"))
+
+
 def gift_type_duration_extremes(silver: DataFrame) -> DataFrame:
     """Fastest and slowest gift type by mean duration (ties go to the first name)."""
     means = (
@@ -215,6 +227,10 @@ def delay_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return delay_alerts(gold_batch(silver, BY_REGION), gold_batch(silver, OVERALL_PROGRESS))
 
 
+def rate_out_of_range_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rate_out_of_range(common.gold(spark, folder, SUMMARY_REALTIME))
+
+
 def gift_type_duration_extremes_job(spark: SparkSession, folder: str) -> DataFrame:
     return gift_type_duration_extremes(common.silver(spark, folder))
 

@@ -93,7 +93,7 @@ _BY_GIFT_TYPE_MEASURES = """
   max(delivery_time_seconds) AS max_delivery_time,
   min(delivery_time_seconds) AS min_delivery_time"""
 
-_OVERALL_PROGRESS_MEASURES = """
+OVERALL_PROGRESS_MEASURES_SQL = """
   count(*) AS period_deliveries,
   CAST(sum(num_gifts) AS BIGINT) AS period_gifts,
   CAST(sum(is_delivered) AS BIGINT) AS period_successful,
@@ -142,7 +142,7 @@ def _ordered(sql: str, keys: list[str]) -> str:
 SUMMARY_REALTIME_SQL = _ordered(gold_sql(1, [], _SUMMARY_MEASURES), [])
 BY_REGION_SQL = _ordered(gold_sql(5, ["region"], _BY_REGION_MEASURES), ["region"])
 BY_GIFT_TYPE_SQL = _ordered(gold_sql(5, ["gift_type"], _BY_GIFT_TYPE_MEASURES), ["gift_type"])
-OVERALL_PROGRESS_SQL = _ordered(gold_sql(10, [], _OVERALL_PROGRESS_MEASURES), [])
+OVERALL_PROGRESS_SQL = _ordered(gold_sql(10, [], OVERALL_PROGRESS_MEASURES_SQL), [])
 TOP_CITIES_SQL = _ordered(
     gold_sql(15, ["city", "country", "region"], _TOP_CITIES_MEASURES), ["city", "country", "region"]
 )

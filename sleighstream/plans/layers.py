@@ -42,14 +42,14 @@ def ingest_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the source log into bronze with a streaming query and return the table."""
     layout = pipeline.new_layout(spark, "bronze")
     pipeline.run_to_completion([pipeline.start_bronze(spark, folder, layout, file_glob=EVENTS_FILE)])
-    return spark.table(layout.table(pipeline.BRONZE))
+    return pipeline.read_layer(spark, layout, pipeline.BRONZE)
 
 
 def refine_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream source -> bronze -> silver and return the silver table."""
     layout = pipeline.new_layout(spark, "silver")
     pipeline.run_bronze_silver(spark, folder, layout, file_glob=EVENTS_FILE)
-    return spark.table(layout.table(pipeline.SILVER))
+    return pipeline.read_layer(spark, layout, pipeline.SILVER)
 
 
 def _gold_job(spark: SparkSession, folder: str, table: GoldTable) -> DataFrame:
@@ -108,7 +108,7 @@ def cluster_silver_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     layout = pipeline.new_layout(spark, "cluster")
     pipeline.run_bronze_silver(spark, folder, layout, file_glob=EVENTS_FILE)
     target = f"{run_dir(spark, 'clustered')}/silver_deliveries"
-    silver = spark.table(layout.table(pipeline.SILVER))
+    silver = pipeline.read_layer(spark, layout, pipeline.SILVER)
     cluster_table(silver, ["delivery_timestamp", "region"], target)
     return spark.read.parquet(target).select(*silver.columns)
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.enrich import bronze, refine
 from ..operators.rollups import GOLD_TABLES, GoldTable, gold
 from ..plans.health import row_counts
+from ..schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from ..session import configure, run_dir
 from ..sources.log import stream_path
 from ..sources.tables import define_table, ensure_schema
@@ -228,6 +229,16 @@ def start_all_layers(
     return queries
 
 
+def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """A layer table with its columns in layer order (partition columns sit last in the catalog)."""
+    table = spark.table(layout.table(name))
+    if name == SILVER:
+        return table.select(*SILVER_COLUMNS)
+    if name == BRONZE:
+        return table.select(*BRONZE_COLUMNS)
+    return table
+
+
 def layer_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Row count of each of the seven layer tables."""
     return row_counts({name: spark.table(layout.table(name)) for name in LAYER_TABLES})

@@ -121,3 +121,17 @@ def test_city_reference_mismatches(spark):
         6: "coordinates_differ",
     }
     assert all(r["committed_at"] == COMMIT for r in city_reference_mismatches(frame(spark, rows), directory).collect())
+
+
+def test_rate_out_of_range_bounds(spark):
+    from sleighstream.operators.rollups import SUMMARY_REALTIME, gold_batch
+    from sleighstream.plans.insights import rate_out_of_range
+
+    g1 = gold_batch(refine(read_table(spark, folder("sf0.01"), "delivery_events")), SUMMARY_REALTIME)
+    assert rate_out_of_range(g1).count() == 0
+    narrow = rate_out_of_range(g1, 10.0, 90.0)
+    expected = g1.filter(
+        (F.col("completion_percentage") < 10) | (F.col("completion_percentage") > 90)
+        | (F.col("delay_rate_percentage") < 10) | (F.col("delay_rate_percentage") > 90)
+    )
+    assert narrow.count() == expected.count() > 0
