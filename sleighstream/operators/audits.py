@@ -18,15 +18,20 @@ def duplicate_id_report(raw: DataFrame) -> DataFrame:
     """Delivery ids occurring in at least two raw rows.
 
     distinct_versions compares all source columns with NULLs equal to each
-    other; distinct_statuses counts non-NULL statuses.
+    other; distinct_statuses counts non-NULL statuses.  Identical rows are
+    first collapsed by a grouping on all columns (map-side combined), so the
+    second grouping by id sees one row per version.
     """
-    version = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
-    return (
+    versions = (
         raw.filter(F.col("delivery_id").isNotNull())
-        .groupBy("delivery_id")
+        .groupBy(*SOURCE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    return (
+        versions.groupBy("delivery_id")
         .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(version).alias("distinct_versions"),
+            F.sum("_copies").alias("occurrences"),
+            F.count(F.lit(1)).alias("distinct_versions"),
             F.count_distinct("status").alias("distinct_statuses"),
             F.min("committed_at").alias("first_committed_at"),
             F.max("committed_at").alias("last_committed_at"),

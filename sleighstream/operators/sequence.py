@@ -87,7 +87,8 @@ def previous_values(
     boundary = last_rows.withColumn(
         "_carry_in", F.lag("_last").over(Window.partitionBy(key).orderBy("_piece"))
     ).select(key, "_piece", "_carry_in")
-    joined = with_prev.join(boundary, on=[key, "_piece"], how="left")
+    # One row per piece of a hot key: at most 2 * rows / max_rows_per_group rows.
+    joined = with_prev.join(F.broadcast(boundary), on=[key, "_piece"], how="left")
     prev = F.when(F.col("_first_in_piece"), F.col("_carry_in")).otherwise(F.col("_prev"))
     out = joined.withColumn("_prev", prev)
     out = out.withColumns({prefix + c: F.col("_prev").getField(c) for c in carry})
@@ -121,6 +122,7 @@ def row_positions(
             F.lit(0),
         ),
     ).select(key, "_piece", "_offset")
-    joined = numbered.join(offsets, on=[key, "_piece"], how="left")
+    # One row per piece of a hot key: at most 2 * rows / max_rows_per_group rows.
+    joined = numbered.join(F.broadcast(offsets), on=[key, "_piece"], how="left")
     result = joined.withColumn(out, (F.col("_n") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long"))
     return result.drop(*_HELPERS, "_n", "_offset")
