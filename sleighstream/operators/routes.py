@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km
+from ..session import cut_lineage
 from .audits import broadcast_if_small
 from .sequence import previous_values, row_positions
 
@@ -142,6 +143,8 @@ def optimize_route_order(raw: DataFrame, directory: DataFrame, order: int = 10)
         .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit(1 << (2 * order)).cast("long"))
         .otherwise(F.col("_curve")),
     ).drop("_gx", "_gy", "_curve", "_first")
+    # Four branches read the keyed stops; compute them once.
+    keyed = cut_lineage(keyed)
 
     def tour_length(order_cols: list[str], label: str) -> DataFrame:
         paired = previous_values(keyed, "route_id", order_cols, ["lat", "lon"], prefix="_p_")

@@ -29,6 +29,22 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def schema_table_counts(spark, schema: str) -> DataFrame:
+    """Each table of a catalog schema with its row count."""
+    names = sorted(t.name for t in spark.catalog.listTables(schema))
+    return row_counts({n: spark.table(f"`{schema}`.`{n}`") for n in names})
+
+
+def layer_sample(df: DataFrame, time_col: str, k: int = 20) -> DataFrame:
+    """The ``k`` newest rows of a layer by one time column (a bounded top-k)."""
+    return df.orderBy(F.desc(time_col)).limit(k)
+
+
+def preview(df: DataFrame, k: int = 20) -> DataFrame:
+    """Any ``k`` rows, for a quick look; which rows is not defined."""
+    return df.limit(k)
+
+
 def latest_layer_rows(raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` newest raw rows by their raw time text, compared byte-wise."""
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job relies on.  Event times are naive UTC text,
 # so the session zone is pinned to UTC; TIMESTAMP_MICROS keeps min/max
@@ -44,3 +44,18 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the working folder for one job run."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint and continue from the written copy.
+
+    Used where a derived frame feeds several branches of one job: the branches
+    read the checkpointed files instead of recomputing the frame, and a lost
+    executor does not send the job back to the source.  The checkpoint folder
+    is the session's (``spark.checkpoint.dir``); only when none is configured
+    is one set below the working folder.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)

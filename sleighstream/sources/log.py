@@ -17,6 +17,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Snapshot scan of a catalog table by qualified or bare name."""
+    return spark.table(name)
+
+
+def stream_table(spark: SparkSession, name: str) -> DataFrame:
+    """Stream the rows appended to a catalog table."""
+    return spark.readStream.table(name)
+
+
 def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Snapshot scan of a file or folder in any Spark file format."""
     return spark.read.format(fmt).load(path)

@@ -12,6 +12,11 @@ def ensure_schema(spark: SparkSession, name: str, comment: str | None = None) ->
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}`{text}")
 
 
+def use_schema(spark: SparkSession, name: str) -> None:
+    """Make ``name`` the current schema for bare table names."""
+    spark.sql(f"USE `{name}`")
+
+
 def drop_schema(spark: SparkSession, name: str) -> None:
     """Drop a schema and its table definitions (external data stays where it is)."""
     spark.sql(f"DROP SCHEMA IF EXISTS `{name}` CASCADE")

@@ -31,6 +31,7 @@ PROGRESS_SCHEMA = StructType(
         StructField("processed_rows_per_second", DoubleType()),
         StructField("watermark", StringType()),
         StructField("state_rows", LongType()),
+        StructField("rows_dropped_by_watermark", LongType()),
     ]
 )
 
@@ -50,6 +51,15 @@ def _num(value, kind=float):
         return None
 
 
+def late_rows(query) -> int:
+    """Rows a stateful stream dropped as late, summed over its recent progress reports."""
+    return sum(
+        int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        for p in query.recentProgress
+        for op in (p.get("stateOperators") or [])
+    )
+
+
 def stream_progress(spark: SparkSession, name_prefix: str | None = None) -> DataFrame:
     """Name, status and recent progress of the active streams (one row per stream).
 
@@ -81,6 +91,7 @@ def stream_progress(spark: SparkSession, name_prefix: str | None = None) -> Data
                 _num(last.get("processedRowsPerSecond")),
                 (last.get("eventTime") or {}).get("watermark"),
                 state_rows if last else None,
+                late_rows(q),
             )
         )
     return spark.createDataFrame(rows, PROGRESS_SCHEMA)

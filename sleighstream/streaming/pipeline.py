@@ -79,7 +79,12 @@ def new_layout(spark: SparkSession, label: str = "deliveries", schema: str | Non
 
 
 def _write_stream(
-    df: DataFrame, layout: Layout, name: str, trigger: str, replace: bool = False
+    df: DataFrame,
+    layout: Layout,
+    name: str,
+    trigger: str,
+    replace: bool = False,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     spark = df.sparkSession
     comment, quality, partition_by = TABLE_INFO[name]
@@ -95,16 +100,23 @@ def _write_stream(
         replace=replace,
     )
     writer = (
-        df.writeStream.outputMode("append")
+        df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", layout.checkpoint(name))
         .queryName(layout.query_name(name))
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
+    if output_mode == "complete":
+        # Complete mode re-emits every window each batch; the table is replaced
+        # by each batch's result instead of appended to.
+        target = layout.table(name)
+        return writer.foreachBatch(
+            lambda batch, _epoch: batch.write.mode("overwrite").insertInto(target, overwrite=True)
+        ).start()
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.toTable(layout.table(name))
 
 
@@ -138,15 +150,19 @@ def start_gold(
     trigger: str = AVAILABLE_NOW,
     silver: DataFrame | None = None,
     replace: bool = False,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Roll new silver rows into a gold table (5-minute watermark, append mode).
+    """Roll new silver rows into a gold table (5-minute watermark).
 
-    ``silver`` may pass another streaming silver DataFrame; by default the
-    silver table is streamed.
+    In ``append`` mode (the default) each window is written once, after it
+    closes.  ``complete`` mode rewrites the whole table every micro-batch,
+    open windows included; its state is never evicted, so it suits short
+    runs only.  ``silver`` may pass another streaming silver DataFrame; by
+    default the silver table is streamed.
     """
     configure(spark)
     rows = silver if silver is not None else spark.readStream.table(layout.table(SILVER))
-    return _write_stream(gold(rows, table), layout, table.name, trigger, replace)
+    return _write_stream(gold(rows, table), layout, table.name, trigger, replace, output_mode)
 
 
 def start_gold_from_source(

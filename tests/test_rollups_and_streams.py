@@ -116,3 +116,24 @@ def test_rebuild_replaces_earlier_contents(spark):
     assert got["gold_delivery_summary_realtime"] == 14
     assert got[OVERALL_PROGRESS.name] == 1
     assert spark.table(f"`{layout.schema}`.`bronze_deliveries`").count() == 20
+
+
+def test_complete_mode_rewrites_open_windows_and_late_rows_are_reported(spark):
+    from sleighstream.streaming.monitor import late_rows
+
+    log = os.path.join(_scratch(), "log")
+    append_events(frame(spark, [event(timestamp=_ts(0)), event(timestamp=_ts(3))]), log)
+    layout = pipeline.new_layout(spark, "t-complete")
+    silver = refine(spark.readStream.schema(read_table(spark, folder("sf0.001"), "delivery_events").schema).parquet(log))
+    q = pipeline.start_gold(spark, layout, SUMMARY_REALTIME, silver=silver, output_mode="complete")
+    pipeline.run_to_completion([q])
+    # Complete mode writes open windows too.
+    assert spark.table(layout.table(SUMMARY_REALTIME.name)).count() == 2
+
+    late_log = os.path.join(_scratch(), "late")
+    late_layout = pipeline.new_layout(spark, "t-late-count")
+    for rows in ([event(timestamp=_ts(10))], [event(timestamp=_ts(0))]):
+        append_events(frame(spark, rows), late_log)
+        q = pipeline.start_gold_from_source(spark, late_log, late_layout, SUMMARY_REALTIME)
+        pipeline.run_to_completion([q])
+    assert late_rows(q) == 1
