@@ -67,11 +67,15 @@ def trailing(
     span: dt.timedelta | str | int,
     now: dt.datetime | str | int | None = None,
     col: str = "delivery_timestamp",
+    date_col: str = "delivery_date",
 ) -> DataFrame:
     """Keep rows with ``col >= now - span``; no upper bound.
 
     ``now`` defaults to the processing clock.  A fixed ``now`` becomes a
-    literal bound, which reaches the Parquet scan as a pushed filter.
+    literal bound, which reaches the Parquet scan as a pushed filter.  When
+    the frame also has ``date_col`` (the UTC date of ``col``, as in silver), a
+    matching date bound is added, which prunes date partitions of a stored
+    table without changing the result.
     """
     delta = as_timedelta(span)
     if now is None:
@@ -80,4 +84,7 @@ def trailing(
         )
     else:
         bound = micros_literal(to_micros(now) - int(delta.total_seconds() * 1_000_000))
-    return df.filter(F.col(col) >= bound)
+    kept = df.filter(F.col(col) >= bound)
+    if date_col in df.columns:
+        kept = kept.filter(F.col(date_col) >= F.to_date(bound))
+    return kept

@@ -96,12 +96,18 @@ def late_arrival_audit(
 
     Rows arrive grouped by ``committed_at``.  A commit's watermark is the
     newest event time of all earlier commits minus the delay; a row is late
-    when its window ends at or before that watermark.  The running maximum
-    over commits is computed in two levels: within minute buckets of commit
-    time (a window per bucket) and across buckets (a window over one row
-    per bucket), so no task holds more than one bucket of commits.
+    when its window ends at or before that watermark.
+
+    Rows are first reduced to one row per (commit, window) with a count and
+    the newest event time, so only these groups are shuffled and joined.
+    The running maximum over commits is computed in two levels: within minute
+    buckets of commit time (a window per bucket) and across buckets (a window
+    over one row per bucket), so no task orders all commits.
     """
-    commits = validated.groupBy("committed_at").agg(F.max(EVENT_TIME).alias("_newest"))
+    groups = validated.groupBy("committed_at", F.window(EVENT_TIME, window).alias("_w")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(EVENT_TIME).alias("_newest")
+    )
+    commits = groups.groupBy("committed_at").agg(F.max("_newest").alias("_newest"))
     commits = commits.withColumn("_bucket", F.date_trunc("minute", "committed_at"))
     in_bucket = Window.partitionBy("_bucket").orderBy("committed_at").rowsBetween(
         Window.unboundedPreceding, -1
@@ -117,16 +123,16 @@ def late_arrival_audit(
             - F.make_dt_interval(mins=F.lit(delay_minutes))
         ).alias("_watermark"),
     )
-    rows = validated.select("committed_at", EVENT_TIME).join(watermarks, "committed_at")
-    window_end = F.window(EVENT_TIME, window).getField("end")
-    late = F.coalesce(window_end <= F.col("_watermark"), F.lit(False))
-    flagged = rows.withColumn("_late", late.cast("int"))
-    return tumble(
-        flagged,
-        window,
-        (),
-        [F.count(F.lit(1)).alias("total_rows"), F.sum("_late").cast("long").alias("late_rows")],
-    ).select("window_start", "total_rows", "late_rows")
+    flagged = groups.join(watermarks, "committed_at").withColumn(
+        "_late", F.coalesce(F.col("_w.end") <= F.col("_watermark"), F.lit(False))
+    )
+    return (
+        flagged.groupBy(F.col("_w.start").alias("window_start"))
+        .agg(
+            F.sum("_n").cast("long").alias("total_rows"),
+            F.sum(F.when(F.col("_late"), F.col("_n")).otherwise(0)).cast("long").alias("late_rows"),
+        )
+    )
 
 
 def status_transitions(silver: DataFrame) -> DataFrame:
