@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job relies on.  Event times are naive UTC text,
 # so the session zone is pinned to UTC; TIMESTAMP_MICROS keeps min/max
-# statistics in written Parquet so time filters can skip row groups.
+# statistics in written Parquet so time filters can skip row groups.  Window
+# state of the gold streams lives in RocksDB (off the JVM heap) with
+# changelog checkpoints, so large state does not pressure executor memory.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
