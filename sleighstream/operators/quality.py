@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import percent_of
 from ..functions.timecols import parse_event_time
-from ..schema import SOURCE_COLUMNS, VALID_STATUSES
+from ..schema import VALID_STATUSES
 
 # Rule names in their reporting order.
 RULE_NAMES = [
@@ -118,7 +118,3 @@ def source_audit(raw: DataFrame) -> DataFrame:
         .cast("long")
         .alias("invalid_status"),
     )
-
-
-def quarantine_columns() -> list[str]:
-    return SOURCE_COLUMNS + ["failed_rules"]

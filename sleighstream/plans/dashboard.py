@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import half_up, percent_of
 from ..functions.text import bucketize, label_ordinal, with_unit
 from ..functions.timecols import latest_micros, to_micros, trailing
-from ..operators.relational import latest_window, share_of_total
+from ..operators.relational import latest_window, share_of_total, top_k
 from ..operators.rollups import BY_GIFT_TYPE, BY_REGION, OVERALL_PROGRESS, SUMMARY_REALTIME, TOP_CITIES
 from . import common
 from .layer_sql import (
@@ -124,10 +124,9 @@ def gift_types_latest(g3: DataFrame) -> DataFrame:
 
 def top_cities(g5: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest cities of the newest fifteen-minute window (ties by name)."""
+    busiest = [F.desc("total_deliveries"), F.asc("city"), F.asc("country"), F.asc("region")]
     return (
-        latest_window(g5)
-        .orderBy(F.desc("total_deliveries"), "city", "country", "region")
-        .limit(k)
+        top_k(latest_window(g5), busiest, k)
         .select(
             "city",
             "country",
@@ -204,9 +203,9 @@ def summary_card(g4: DataFrame) -> DataFrame:
 
 def activity_feed(silver: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most recent validated events, newest first."""
+    newest_first = [F.desc("delivery_timestamp"), F.asc("delivery_id")]
     return (
-        silver.orderBy(F.desc("delivery_timestamp"), F.asc("delivery_id"))
-        .limit(k)
+        top_k(silver, newest_first, k)
         .select(
             "delivery_timestamp",
             "city",
@@ -220,8 +219,10 @@ def activity_feed(silver: DataFrame, k: int = 100) -> DataFrame:
             "weather_condition",
             half_up("reindeer_speed_kmh", 2).alias("speed_kmh"),
             half_up(F.col("magic_level") * 100, 2).alias("magic_pct"),
+            "delivery_id",
         )
-        .orderBy(F.desc("delivery_timestamp"), F.asc("delivery_id"))
+        .orderBy(*newest_first)
+        .drop("delivery_id")
     )
 
 

@@ -63,3 +63,32 @@ def test_layer_sample_takes_newest(spark):
     rows = [event(timestamp=f"2026-12-24T{h:02d}:00:00") for h in range(10)]
     got = [r["timestamp"] for r in layer_sample(frame(spark, rows), "timestamp", 3).collect()]
     assert got == ["2026-12-24T09:00:00", "2026-12-24T08:00:00", "2026-12-24T07:00:00"]
+
+
+def test_scans_and_preview(spark):
+    from sleighstream.plans.health import preview
+    from sleighstream.sources.log import scan_path, scan_table, stream_table
+
+    base = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(base, "t")
+    frame(spark, [event()] * 5).write.parquet(path)
+    assert scan_path(spark, path).count() == 5
+    assert preview(scan_path(spark, path), 2).count() == 2
+    spark.sql(f"CREATE TABLE IF NOT EXISTS t_scan USING parquet LOCATION '{path}'")
+    assert scan_table(spark, "t_scan").count() == 5
+    assert stream_table(spark, "t_scan").isStreaming
+    spark.sql("DROP TABLE t_scan")
+
+
+def test_closed_windows_given_the_newest_event(spark):
+    import datetime as dt
+
+    from sleighstream.functions.timecols import to_micros
+    from sleighstream.operators.enrich import refine
+    from sleighstream.operators.rollups import SUMMARY_REALTIME, closed_windows, gold
+
+    rows = [event(timestamp=f"2026-12-24T10:{m:02d}:00") for m in range(10)]
+    rolled = gold(refine(frame(spark, rows)), SUMMARY_REALTIME)
+    newest = to_micros(dt.datetime(2026, 12, 24, 10, 9))
+    assert closed_windows(rolled, newest).count() == 4
+    assert closed_windows(rolled, None).count() == 0
