@@ -6,7 +6,8 @@ that task becomes the job.  These operators split such keys into contiguous
 ranges ("pieces") of the leading order column, run the window per piece and
 stitch the pieces together through small per-piece aggregates, so results
 are exact and no task holds more than about ``max_rows_per_group`` rows of
-a key.  Keys below the limit use a plain window.
+a key.  Keys below the limit use a plain window; when no key is above it,
+the operators are a plain window and nothing more.
 """
 
 from __future__ import annotations
@@ -25,18 +26,30 @@ def _lead_number(df: DataFrame, lead: str) -> Column:
     return F.col(lead).cast("double")
 
 
-def split_hot_keys(
-    df: DataFrame, key: str, lead: str, max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP
-) -> DataFrame:
-    """Add ``_piece``: 0 for ordinary keys, a range number along ``lead`` for hot keys.
+def hot_key_stats(df: DataFrame, key: str, lead: str, max_rows_per_group: int) -> DataFrame | None:
+    """Row count and range of ``lead`` for each key holding more than ``max_rows_per_group`` rows.
 
-    Pieces of a key are ordered like ``lead`` (NULL leads sort first, in
-    piece 0), so ordering by (piece, order columns) equals ordering by the
-    order columns.
+    Returns None when the frame has no more rows than the limit (no key can
+    be hot).  Otherwise candidates come from Spark's frequent-items sketch, a
+    single pass with bounded map-side counters and no shuffle, whose answer
+    contains every key above the support (plus possibly some below it); exact
+    counts are then taken for the candidates only.  At most
+    ``rows / max_rows_per_group`` keys qualify, so the result is small.
     """
+    total = df.count()
+    if total <= max_rows_per_group:
+        return None
+    support = max(max_rows_per_group / total, 1e-6)
+    found = df.stat.freqItems([key], support).first()[0] or []
+    candidates = [k for k in found if k is not None]
+    if not candidates:
+        return None
+    spark = df.sparkSession
+    picked = spark.createDataFrame([(k,) for k in candidates], df.select(key).schema)
     lead_num = _lead_number(df, lead)
-    stats = (
-        df.groupBy(key)
+    return (
+        df.join(F.broadcast(picked), on=key, how="left_semi")
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             F.min(lead_num).alias("_lo"),
@@ -45,8 +58,17 @@ def split_hot_keys(
         .filter(F.col("_rows") > max_rows_per_group)
         .withColumn("_pieces", F.ceil(F.col("_rows") / F.lit(max_rows_per_group)))
     )
+
+
+def _split(df: DataFrame, key: str, lead: str, stats: DataFrame) -> DataFrame:
+    """Add ``_piece``: 0 for ordinary keys, a range number along ``lead`` for hot keys.
+
+    Pieces of a key are ordered like ``lead`` (NULL leads sort first, in
+    piece 0), so ordering by (piece, order columns) equals ordering by the
+    order columns.  ``_rows`` is NULL for ordinary keys.
+    """
     # At most rows / max_rows_per_group keys qualify, so this side is small.
-    tagged = df.join(F.broadcast(stats), on=key, how="left").withColumn("_lead", lead_num)
+    tagged = df.join(F.broadcast(stats), on=key, how="left").withColumn("_lead", _lead_number(df, lead))
     width = (F.col("_hi") - F.col("_lo")) / F.col("_pieces")
     piece = (
         F.when(F.col("_rows").isNull(), F.lit(0))
@@ -72,7 +94,14 @@ def previous_values(
     first row.  ``order[0]`` must be numeric, a timestamp or a date.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    tagged = split_hot_keys(df, key, order[0], max_rows_per_group)
+    stats = hot_key_stats(df, key, order[0], max_rows_per_group)
+    if stats is None:
+        prev = F.lag(packed).over(Window.partitionBy(key).orderBy(*order))
+        out = df.withColumn("_prev", prev)
+        out = out.withColumns({prefix + c: F.col("_prev").getField(c) for c in carry})
+        return out.drop("_prev")
+
+    tagged = _split(df, key, order[0], stats)
     w = Window.partitionBy(key, "_piece").orderBy(*order)
     with_prev = tagged.withColumn("_prev", F.lag(packed).over(w)).withColumn(
         "_first_in_piece", F.row_number().over(w) == 1
@@ -107,7 +136,11 @@ def row_positions(
     Rows of a hot key are numbered within their piece and offset by the row
     counts of the key's earlier pieces.
     """
-    tagged = split_hot_keys(df, key, order[0], max_rows_per_group)
+    stats = hot_key_stats(df, key, order[0], max_rows_per_group)
+    if stats is None:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
+
+    tagged = _split(df, key, order[0], stats)
     w = Window.partitionBy(key, "_piece").orderBy(*order)
     numbered = tagged.withColumn("_n", F.row_number().over(w))
     sizes = numbered.filter(F.col("_rows").isNotNull()).groupBy(key, "_piece").agg(
