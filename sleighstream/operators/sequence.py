@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS_PER_GROUP = 2_000_000
+# Smallest support Spark's frequent-items sketch accepts.
+MIN_SKETCH_SUPPORT = 1e-4
 
 _HELPERS = ["_rows", "_lo", "_hi", "_pieces", "_lead", "_piece"]
 
@@ -35,11 +37,15 @@ def hot_key_stats(df: DataFrame, key: str, lead: str, max_rows_per_group: int) -
     contains every key above the support (plus possibly some below it); exact
     counts are then taken for the candidates only.  At most
     ``rows / max_rows_per_group`` keys qualify, so the result is small.
+
+    The sketch accepts a support of at least 1e-4, so on very large inputs a
+    key is split once it holds more than both ``max_rows_per_group`` rows and
+    0.01% of all rows; a key below that stays in one window partition.
     """
     total = df.count()
     if total <= max_rows_per_group:
         return None
-    support = max(max_rows_per_group / total, 1e-6)
+    support = min(1.0, max(max_rows_per_group / total, MIN_SKETCH_SUPPORT))
     found = df.stat.freqItems([key], support).first()[0] or []
     candidates = [k for k in found if k is not None]
     if not candidates:
