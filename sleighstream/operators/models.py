@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import as_timedelta, latest_micros
@@ -155,23 +155,9 @@ def forecast_gift_demand(
     )
 
 
-def delay_anomalies(
-    silver: DataFrame,
-    group: str = "region",
-    window: str = "5 minutes",
-    z_threshold: float = 3.0,
-    min_delayed: int = 3,
-    prior_rows: float = 50.0,
-) -> DataFrame:
-    """Windows whose delays are improbably many against the group's earlier delay rate.
-
-    The expected rate of a window uses only earlier windows of its group
-    (running sums), shrunk toward the overall rate by ``prior_rows``
-    pseudo-rows, so a window is judged only on what was known before it.
-    A window is flagged when its binomial z-score exceeds ``z_threshold`` and
-    it has at least ``min_delayed`` delays.
-    """
-    counts = tumble(
+def window_delay_counts(silver: DataFrame, group: str = "region", window: str = "5 minutes") -> DataFrame:
+    """Deliveries and delayed deliveries per window and group (batch or streaming)."""
+    return tumble(
         silver,
         window,
         (group,),
@@ -180,14 +166,27 @@ def delay_anomalies(
             F.sum("is_delayed").cast("long").alias("delayed"),
         ],
     )
-    overall_row = silver.agg((F.sum("is_delayed") / F.count(F.lit(1))).alias("r")).first()
-    overall_rate = float(overall_row["r"] or 0.0) if overall_row else 0.0
-    earlier = Window.partitionBy(group).orderBy("window_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = F.lit(overall_rate * prior_rows)
-    expected = (F.coalesce(F.sum("delayed").over(earlier), F.lit(0)) + prior) / (
-        F.coalesce(F.sum("deliveries").over(earlier), F.lit(0)) + prior_rows
+
+
+def score_delay_windows(
+    counts: DataFrame,
+    group: str,
+    prior_delayed: Column,
+    prior_deliveries: Column,
+    prior_rate: float,
+    z_threshold: float = 3.0,
+    min_delayed: int = 3,
+    prior_rows: float = 50.0,
+) -> DataFrame:
+    """Flag windows whose delays are improbably many given the delays seen before them.
+
+    The expected rate is the group's earlier delays over its earlier
+    deliveries, shrunk toward ``prior_rate`` by ``prior_rows`` pseudo-rows.
+    A window is flagged when its binomial z-score exceeds ``z_threshold`` and
+    it has at least ``min_delayed`` delays.
+    """
+    expected = (F.coalesce(prior_delayed, F.lit(0)) + F.lit(prior_rate * prior_rows)) / (
+        F.coalesce(prior_deliveries, F.lit(0)) + F.lit(prior_rows)
     )
     scored = counts.withColumn("expected_rate", expected)
     n, p = F.col("deliveries"), F.col("expected_rate")
@@ -207,3 +206,39 @@ def delay_anomalies(
             F.col("z_score").cast("double").alias("z_score"),
         )
     )
+
+
+def earlier_totals(counts: DataFrame, group: str) -> tuple[Column, Column]:
+    """Running delayed and delivery totals of a group's earlier windows (window expressions)."""
+    earlier = Window.partitionBy(group).orderBy("window_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return F.sum("delayed").over(earlier), F.sum("deliveries").over(earlier)
+
+
+def delay_anomalies(
+    silver: DataFrame,
+    group: str = "region",
+    window: str = "5 minutes",
+    z_threshold: float = 3.0,
+    min_delayed: int = 3,
+    prior_rows: float = 50.0,
+    prior_rate: float | None = None,
+) -> DataFrame:
+    """Windows whose delays are improbably many against the group's earlier delay rate.
+
+    The expected rate of a window uses only earlier windows of its group
+    (running sums over the per-window counts, one row per window and group),
+    shrunk toward ``prior_rate`` (by default the overall delay rate) by
+    ``prior_rows`` pseudo-rows, so a window is judged on what was known
+    before it.
+    """
+    counts = window_delay_counts(silver, group, window)
+    if prior_rate is None:
+        row = silver.agg((F.sum("is_delayed") / F.count(F.lit(1))).alias("r")).first()
+        prior_rate = float(row["r"] or 0.0) if row else 0.0
+    before_delayed, before_deliveries = earlier_totals(counts, group)
+    counts = counts.withColumns({"_pd": before_delayed, "_pn": before_deliveries})
+    return score_delay_windows(
+        counts, group, F.col("_pd"), F.col("_pn"), prior_rate, z_threshold, min_delayed, prior_rows
+    )

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.enrich import validated
-from ..operators.models import delay_anomalies, delay_risk_model, forecast_gift_demand, score_delay_risk
+from ..operators.enrich import bronze, refine, validated
+from ..sources.log import stream_path
+from ..streaming import pipeline
+from ..streaming.alerts import ALERTS, start_delay_alerts
+from ..operators.models import delay_risk_model, forecast_gift_demand, score_delay_risk
 from ..operators.routes import optimize_route_order
 from . import common
 
@@ -26,8 +29,17 @@ def gift_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_anomaly_detection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute regional windows with improbably many delays."""
-    return delay_anomalies(common.silver(spark, folder), group="region")
+    """Five-minute regional windows with improbably many delays, flagged as they close.
+
+    Streams the source log through validation into watermarked per-region
+    window counts and scores each closed window against the windows closed
+    before it (see ``streaming.alerts``).
+    """
+    layout = pipeline.new_layout(spark, "alerts")
+    raw = stream_path(spark, folder, file_glob="delivery_events.parquet")
+    query = start_delay_alerts(spark, layout, refine(bronze(raw)))
+    pipeline.run_to_completion([query])
+    return spark.table(layout.table(ALERTS)).drop("batch_id")
 
 
 def route_optimization_job(spark: SparkSession, folder: str) -> DataFrame:

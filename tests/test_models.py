@@ -131,3 +131,44 @@ def test_route_order_is_a_permutation_and_never_longer(spark):
     assert bad.count() == 0
     totals = per_route.agg(F.sum("orig"), F.sum("best")).first()
     assert totals[1] < 0.6 * totals[0]
+
+
+def test_streamed_delay_alerts_match_batch_across_micro_batches(spark):
+    import os
+    import tempfile
+
+    from sleighstream.operators.enrich import bronze
+    from sleighstream.sources.log import append_events, stream_path
+    from sleighstream.streaming import pipeline
+    from sleighstream.streaming.alerts import ALERTS, HISTORY, start_delay_alerts
+
+    from .rows import event, frame
+
+    def ts(minute):
+        return f"2026-12-24T{10 + minute // 60:02d}:{minute % 60:02d}:00"
+
+    # Made-up stops: steady 1-in-10 delays, then a burst of delays at minute 60.
+    batches = []
+    for start in (0, 30, 60, 90):
+        rows = []
+        for m in range(start, start + 30):
+            for i in range(10):
+                delayed = (i == 0) or (60 <= m < 65 and i < 6)
+                rows.append(event(timestamp=ts(m), status="delayed" if delayed else "delivered", stop_index=i))
+        batches.append(rows)
+    log = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    layout = pipeline.new_layout(spark, "t-alerts")
+    for rows in batches:
+        append_events(frame(spark, rows), log)
+        silver = refine(bronze(stream_path(spark, log)))
+        pipeline.run_to_completion([start_delay_alerts(spark, layout, silver, prior_rate=0.1)])
+    streamed = spark.table(layout.table(ALERTS)).drop("batch_id")
+    closed = spark.table(layout.table(HISTORY)).select("region", "window_start")
+    assert spark.table(layout.table(HISTORY)).select("batch_id").distinct().count() >= 3
+    every = refine(frame(spark, [r for b in batches for r in b]))
+    batch = delay_anomalies(every, prior_rate=0.1).join(closed, ["region", "window_start"], "left_semi")
+    got = sorted((r["window_start"], r["z_score"]) for r in streamed.collect())
+    want = sorted((r["window_start"], r["z_score"]) for r in batch.collect())
+    assert len(got) == len(want) >= 1
+    for (a, za), (b, zb) in zip(got, want):
+        assert a == b and abs(za - zb) < 1e-9
