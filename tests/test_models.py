@@ -8,9 +8,7 @@ from sleighstream.operators.enrich import refine, validated
 from sleighstream.operators.models import (
     area_under_roc,
     delay_anomalies,
-    delay_risk_model,
     forecast_gift_demand,
-    score_delay_risk,
 )
 from sleighstream.operators.routes import optimize_route_order
 from sleighstream.functions.timecols import to_micros

@@ -4,8 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from sleighstream.operators.enrich import refine
 from sleighstream.operators.rollups import (
     GOLD_TABLES,
