@@ -47,30 +47,24 @@ def enrich(df: DataFrame) -> DataFrame:
     distance = F.col("distance_from_previous_km")
     seconds = F.col("delivery_time_seconds")
     factor = weather_factor(F.col("weather_condition"))
-    out = df.withColumns(
-        {
-            "delivery_timestamp": ts,
-            "weather_impact_factor": factor,
-            "is_delivered": F.when(status == "delivered", 1).otherwise(0),
-            "is_delayed": F.when(status == "delayed", 1).otherwise(0),
-            "is_en_route": F.when(status == "en_route", 1).otherwise(0),
-            "effective_speed_kmh": F.when(
-                distance > 0, F.try_divide(distance, seconds) * F.lit(3600.0)
-            ).otherwise(F.lit(0.0)),
-        }
-    )
-    out = out.withColumns(
-        {
-            "delivery_date": F.to_date("delivery_timestamp"),
-            "delivery_hour": F.hour("delivery_timestamp"),
-            "delivery_minute": F.minute("delivery_timestamp"),
-            "adjusted_delivery_time_seconds": seconds.cast("double")
-            / F.col("weather_impact_factor"),
-        }
-    )
+    columns = {
+        "delivery_timestamp": ts,
+        "delivery_date": F.to_date(ts),
+        "delivery_hour": F.hour(ts),
+        "delivery_minute": F.minute(ts),
+        "weather_impact_factor": factor,
+        "adjusted_delivery_time_seconds": seconds.cast("double") / factor,
+        "is_delivered": F.when(status == "delivered", 1).otherwise(0),
+        "is_delayed": F.when(status == "delayed", 1).otherwise(0),
+        "is_en_route": F.when(status == "en_route", 1).otherwise(0),
+        "effective_speed_kmh": F.when(
+            distance > 0, F.try_divide(distance, seconds) * F.lit(3600.0)
+        ).otherwise(F.lit(0.0)),
+    }
     if "ingestion_timestamp" not in df.columns:
-        out = out.withColumn("ingestion_timestamp", F.current_timestamp())
-    return out
+        columns["ingestion_timestamp"] = F.current_timestamp()
+    # One projection; the repeated parse is shared by subexpression elimination.
+    return df.withColumns(columns)
 
 
 def validated(raw: DataFrame) -> DataFrame:

@@ -172,6 +172,7 @@ def tumble(
     keys: tuple[str, ...] | list[str],
     measures: list[Column],
     time_col: str = EVENT_TIME,
+    extra: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Group rows into epoch-aligned, half-open tumbling windows (and keys).
 
@@ -185,6 +186,7 @@ def tumble(
         F.col("window.end").alias("window_end"),
         *keys,
         *names,
+        *extra,
     )
 
 
@@ -197,8 +199,8 @@ def gold(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> D
     """
     streaming = silver.isStreaming
     source = silver.withWatermark(EVENT_TIME, delay) if streaming else silver
-    rolled = tumble(source, table.size, table.keys, table.measures(streaming))
-    return rolled.withColumn("calculated_at", F.current_timestamp())
+    stamp = F.current_timestamp().alias("calculated_at")
+    return tumble(source, table.size, table.keys, table.measures(streaming), extra=(stamp,))
 
 
 def closed_windows(
@@ -223,12 +225,9 @@ def gold_batch(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY
     key), so silver is read once.
     """
     measures = table.measures(False) + [F.max(EVENT_TIME).alias("_newest_event")]
-    rolled = tumble(silver, table.size, table.keys, measures)
     newest = F.max("_newest_event").over(Window.partitionBy())
     cutoff = newest - F.make_dt_interval(secs=F.lit(as_timedelta(delay).total_seconds()))
-    return (
-        rolled.withColumn("_cutoff", cutoff)
-        .filter(F.col("window_end") <= F.col("_cutoff"))
-        .drop("_newest_event", "_cutoff")
-        .withColumn("calculated_at", F.current_timestamp())
-    )
+    stamp = F.current_timestamp().alias("calculated_at")
+    rolled = tumble(silver, table.size, table.keys, measures, extra=(stamp, cutoff.alias("_cutoff")))
+    kept = rolled.filter(F.col("window_end") <= F.col("_cutoff"))
+    return kept.select([c for c in kept.columns if c not in ("_newest_event", "_cutoff")])

@@ -12,9 +12,17 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+# Tables of a delivery folder whose schema is fixed; declaring it skips schema
+# inference from file footers on the driver.
+DECLARED_SCHEMAS = {"delivery_events": SOURCE_SCHEMA, "delivery_backlog": SOURCE_SCHEMA}
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Snapshot scan of ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(table_path(folder, table))
+    """Snapshot scan of ``<folder>/<table>.parquet`` (under its declared schema, if fixed)."""
+    reader = spark.read
+    if table in DECLARED_SCHEMAS:
+        reader = reader.schema(DECLARED_SCHEMAS[table])
+    return reader.parquet(table_path(folder, table))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
