@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.enrich import refine_warn_only
 from ..operators.quality import delivery_rules, quality_report, quarantine, source_audit
 from ..session import run_dir
-from ..sources.tables import write_table
+from ..sources.tables import ensure_schema, write_table
 from . import common
 from .layer_sql import ISO_EVENT_TIME_RE2
 
@@ -20,10 +20,13 @@ def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejected raw rows, with the rules they fail, to their own table."""
     rejected = quarantine(common.source(spark, folder), delivery_rules())
+    base = run_dir(spark, "quarantine")
+    schema = "quarantine_" + base.rsplit("-", 1)[-1]
+    ensure_schema(spark, schema)
     return write_table(
         rejected,
-        "quarantine_deliveries",
-        f"{run_dir(spark, 'quarantine')}/quarantine_deliveries",
+        f"`{schema}`.`quarantine_deliveries`",
+        f"{base}/quarantine_deliveries",
         comment="Raw delivery rows rejected by the silver rules, with the rules they fail",
         properties={"quality": "quarantine"},
     )

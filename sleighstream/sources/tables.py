@@ -22,6 +22,15 @@ def drop_schema(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP SCHEMA IF EXISTS `{name}` CASCADE")
 
 
+def _drop_external(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.tableExists(name.replace("`", "")):
+        return
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Type'").first()
+    if kind is None or kind["data_type"].strip().upper() != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; it will not be replaced")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -40,9 +49,14 @@ def define_table(
     partition_by: list[str] | None = None,
     replace: bool = False,
 ) -> None:
-    """Register an external Parquet table at ``path`` with a comment and properties."""
+    """Register an external Parquet table at ``path`` with a comment and properties.
+
+    With ``replace`` an existing definition of ``name`` is dropped first.  Only
+    external tables are replaced: dropping their definition leaves their files
+    where they are, while dropping a managed table would delete its data.
+    """
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _drop_external(spark, name)
     parts = [f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING parquet"]
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")")

@@ -92,3 +92,18 @@ def test_closed_windows_given_the_newest_event(spark):
     newest = to_micros(dt.datetime(2026, 12, 24, 10, 9))
     assert closed_windows(rolled, newest).count() == 4
     assert closed_windows(rolled, None).count() == 0
+
+
+def test_replacing_refuses_managed_tables(spark):
+    from sleighstream.sources.tables import define_table
+
+    ensure_schema(spark, "t_managed")
+    frame(spark, [event()]).write.saveAsTable("`t_managed`.`kept`")
+    with pytest.raises(ValueError):
+        define_table(spark, "`t_managed`.`kept`", frame(spark, [event()]).schema,
+                     os.path.join(tempfile.mkdtemp(prefix="run-"), "x"), replace=True)
+    assert spark.table("`t_managed`.`kept`").count() == 1
+    ext = os.path.join(tempfile.mkdtemp(prefix="run-"), "ext")
+    write_table(frame(spark, [event()] * 2), "`t_managed`.`ext`", ext)
+    write_table(frame(spark, [event()] * 3), "`t_managed`.`ext`", ext + "2")
+    assert spark.table("`t_managed`.`ext`").count() == 3
