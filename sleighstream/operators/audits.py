@@ -135,14 +135,17 @@ def late_arrival_audit(
     )
 
 
-def status_transitions(silver: DataFrame) -> DataFrame:
+def status_transitions(silver: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Status changes of each delivery id across its reports, in event-time order.
 
     Rows of an id are ordered by event time, ties by status; each consecutive
-    pair whose status differs gives one row.
+    pair whose status differs gives one row.  ``raw``, the rows silver was
+    validated from, lets frequent ids be found on the raw scan.
     """
     rows = silver.select("delivery_id", "status", EVENT_TIME)
-    paired = previous_values(rows, "delivery_id", [EVENT_TIME, "status"], ["status", EVENT_TIME])
+    paired = previous_values(
+        rows, "delivery_id", [EVENT_TIME, "status"], ["status", EVENT_TIME], probe=raw
+    )
     return paired.filter(
         F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
     ).select(

@@ -34,14 +34,17 @@ def route_stops(raw: DataFrame) -> DataFrame:
     )
 
 
-def route_legs(stops: DataFrame) -> DataFrame:
+def route_legs(stops: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Great-circle length of the leg into each stop from the previous stop of its route.
 
     The previous stop has the greatest smaller stop_index.  leg_km is 0 for a
     route's first stop, NULL when any of the four coordinates is NULL, and
-    otherwise the haversine distance rounded half up to 2 decimals.
+    otherwise the haversine distance rounded half up to 2 decimals.  ``raw``,
+    the rows the stops come from, lets hot routes be found on the raw scan.
     """
-    paired = previous_values(stops, "route_id", ["stop_index"], ["stop_index", "latitude", "longitude"])
+    paired = previous_values(
+        stops, "route_id", ["stop_index"], ["stop_index", "latitude", "longitude"], probe=raw
+    )
     distance = haversine_km(
         F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")
     )
@@ -50,7 +53,7 @@ def route_legs(stops: DataFrame) -> DataFrame:
 
 
 def route_leg_distances(raw: DataFrame) -> DataFrame:
-    return route_legs(route_stops(raw)).select(
+    return route_legs(route_stops(raw), raw).select(
         "route_id", "stop_index", "latitude", "longitude", "leg_km"
     )
 
@@ -60,7 +63,7 @@ def route_distance_mismatches(raw: DataFrame, tolerance_km: float = 0.02) -> Dat
 
     Also reported: exactly one of the two is NULL.  Both NULL is not reported.
     """
-    legs = route_legs(route_stops(raw))
+    legs = route_legs(route_stops(raw), raw)
     gap = F.round(F.abs(F.col("reported_km") - F.col("leg_km")), 9)
     one_null = F.col("reported_km").isNull() != F.col("leg_km").isNull()
     return legs.filter(one_null | (gap > tolerance_km)).select(

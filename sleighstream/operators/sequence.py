@@ -28,9 +28,20 @@ def _lead_number(df: DataFrame, lead: str) -> Column:
     return F.col(lead).cast("double")
 
 
-def hot_key_stats(df: DataFrame, key: str, lead: str, max_rows_per_group: int) -> DataFrame | None:
+def hot_key_stats(
+    df: DataFrame,
+    key: str,
+    lead: str,
+    max_rows_per_group: int,
+    probe: DataFrame | None = None,
+) -> DataFrame | None:
     """Row count and range of ``lead`` for each key holding more than ``max_rows_per_group`` rows.
 
+    ``probe`` may name a cheaper frame whose rows per key are at least those
+    of ``df`` (such as the raw rows ``df`` was aggregated or filtered from);
+    candidates are then looked for there, so ``df`` itself is only computed
+    for the candidate keys.
+
     Returns None when the frame has no more rows than the limit (no key can
     be hot).  Otherwise candidates come from Spark's frequent-items sketch, a
     single pass with bounded map-side counters and no shuffle, whose answer
@@ -42,11 +53,12 @@ def hot_key_stats(df: DataFrame, key: str, lead: str, max_rows_per_group: int) -
     key is split once it holds more than both ``max_rows_per_group`` rows and
     0.01% of all rows; a key below that stays in one window partition.
     """
-    total = df.count()
+    scout = df if probe is None else probe.select(key)
+    total = scout.count()
     if total <= max_rows_per_group:
         return None
     support = min(1.0, max(max_rows_per_group / total, MIN_SKETCH_SUPPORT))
-    found = df.stat.freqItems([key], support).first()[0] or []
+    found = scout.stat.freqItems([key], support).first()[0] or []
     candidates = [k for k in found if k is not None]
     if not candidates:
         return None
@@ -92,15 +104,17 @@ def previous_values(
     carry: list[str],
     prefix: str = "prev_",
     max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
     The previous row is the one before, within the same ``key``, in ascending
     ``order`` (ties keep an arbitrary but consistent order); NULL on a key's
-    first row.  ``order[0]`` must be numeric, a timestamp or a date.
+    first row.  ``order[0]`` must be numeric, a timestamp or a date.  See
+    ``hot_key_stats`` for ``probe``.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    stats = hot_key_stats(df, key, order[0], max_rows_per_group)
+    stats = hot_key_stats(df, key, order[0], max_rows_per_group, probe)
     if stats is None:
         prev = F.lag(packed).over(Window.partitionBy(key).orderBy(*order))
         out = df.withColumn("_prev", prev)
@@ -136,13 +150,14 @@ def row_positions(
     order: list[str],
     out: str = "position",
     max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3 ... numbering the rows of each key in ``order``.
 
     Rows of a hot key are numbered within their piece and offset by the row
-    counts of the key's earlier pieces.
+    counts of the key's earlier pieces.  See ``hot_key_stats`` for ``probe``.
     """
-    stats = hot_key_stats(df, key, order[0], max_rows_per_group)
+    stats = hot_key_stats(df, key, order[0], max_rows_per_group, probe)
     if stats is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
 

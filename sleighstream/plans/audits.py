@@ -12,7 +12,7 @@ from ..operators.audits import (
     late_arrival_audit,
     status_transitions,
 )
-from ..operators.enrich import validated
+from ..operators.enrich import refine, validated
 from ..operators.routes import route_distance_mismatches, route_leg_distances
 from ..schema import SOURCE_COLUMNS
 from . import common
@@ -43,10 +43,10 @@ def late_arrival_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes across the whole log: the main table and the late backlog."""
-    both = common.silver(spark, folder, "delivery_events").unionByName(
-        common.silver(spark, folder, "delivery_backlog")
+    raw = common.source(spark, folder, "delivery_events").unionByName(
+        common.source(spark, folder, "delivery_backlog")
     )
-    return status_transitions(both)
+    return status_transitions(refine(raw), raw)
 
 
 def approx_unique_deliveries_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:

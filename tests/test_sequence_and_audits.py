@@ -135,3 +135,16 @@ def test_rate_out_of_range_bounds(spark):
         | (F.col("delay_rate_percentage") < 10) | (F.col("delay_rate_percentage") > 90)
     )
     assert narrow.count() == expected.count() > 0
+
+
+def test_hot_keys_found_on_a_probe_frame(spark):
+    from sleighstream.operators.sequence import hot_key_stats
+
+    rows = [("hot", i % 37, i) for i in range(300)] + [("cold", 1, 1)]
+    raw = spark.createDataFrame(rows + rows, "k string, t int, v int")
+    grouped = raw.groupBy("k", "t").agg(F.max("v").alias("v"))
+    stats = hot_key_stats(grouped, "k", "t", 20, probe=raw).collect()
+    assert [(r["k"], r["_rows"]) for r in stats] == [("hot", 37)]
+    split = previous_values(grouped, "k", ["t"], ["t"], max_rows_per_group=20, probe=raw)
+    plain = grouped.withColumn("prev_t", F.lag("t").over(Window.partitionBy("k").orderBy("t")))
+    assert_same_rows(split.select("k", "t", "v", "prev_t").toPandas(), plain.select("k", "t", "v", "prev_t").toPandas())
