@@ -92,18 +92,25 @@ def write_table(
 
 
 def cluster_table(
-    df: DataFrame, order_by: list[str], path: str, partitions: int | None = None
+    df: DataFrame,
+    order_by: list[str],
+    path: str,
+    partitions: int | None = None,
+    max_records_per_file: int = 5_000_000,
 ) -> None:
     """Rewrite rows into a new location, range-partitioned and sorted by ``order_by``.
 
     Each output file then covers a narrow, non-overlapping range of the
     leading columns, so Parquet min/max statistics let filters on them skip
-    whole files and row groups.  The source table is not touched.
+    whole files and row groups.  Without ``partitions`` the number of ranges
+    follows the session's shuffle-partition setting, coalesced by adaptive
+    execution to its advisory partition size; files are capped at
+    ``max_records_per_file`` rows.  The source table is not touched.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_records_per_file)
         .parquet(path)
     )

@@ -46,6 +46,12 @@ TABLE_INFO = {
 
 AVAILABLE_NOW = "available_now"
 
+# Files per micro-batch of the stateless layers (bronze, silver).  A large
+# backlog is then taken in bounded batches, which keeps each batch's offset
+# entry and task count bounded; results do not change, as these layers keep
+# no state.  Gold reads all new silver files per batch.
+STATELESS_FILES_PER_TRIGGER = 10_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -126,7 +132,7 @@ def start_bronze(
     layout: Layout,
     trigger: str = AVAILABLE_NOW,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = STATELESS_FILES_PER_TRIGGER,
     replace: bool = False,
 ) -> StreamingQuery:
     """Land every new source file, row for row, into the bronze table."""
@@ -136,11 +142,19 @@ def start_bronze(
 
 
 def start_silver(
-    spark: SparkSession, layout: Layout, trigger: str = AVAILABLE_NOW, replace: bool = False
+    spark: SparkSession,
+    layout: Layout,
+    trigger: str = AVAILABLE_NOW,
+    replace: bool = False,
+    max_files_per_trigger: int | None = STATELESS_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Validate and enrich new bronze rows into the silver table."""
     configure(spark)
-    return _write_stream(refine(spark.readStream.table(layout.table(BRONZE))), layout, SILVER, trigger, replace)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    bronze_rows = reader.table(layout.table(BRONZE))
+    return _write_stream(refine(bronze_rows), layout, SILVER, trigger, replace)
 
 
 def start_gold(
