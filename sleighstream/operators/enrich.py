@@ -22,14 +22,13 @@ DEFAULT_WEATHER_FACTOR = 1.0
 def bronze(raw: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Every raw row unchanged, stamped with ingestion time and its UTC date."""
     stamp = F.current_timestamp() if ingested_at is None else ingested_at
-    return raw.withColumn("ingestion_timestamp", stamp).withColumn(
-        "ingestion_date", F.to_date("ingestion_timestamp")
-    )
+    return raw.withColumns({"ingestion_timestamp": stamp, "ingestion_date": F.to_date(stamp)})
 
 
 def weather_factor(
     col: Column, factors: dict[str, float] = WEATHER_FACTORS, default: float = DEFAULT_WEATHER_FACTOR
 ) -> Column:
+    """Factor for the exact weather text (case and spaces matter); ``default`` otherwise."""
     expr = None
     for condition, factor in factors.items():
         expr = (F.when if expr is None else expr.when)(col == condition, F.lit(factor))

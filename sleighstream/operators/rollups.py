@@ -6,7 +6,8 @@ aggregation or as a watermarked streaming aggregation in append mode.
 Batch and stream differ only in exact distinct counts: batch uses
 ``count_distinct`` (Catalyst rewrites it into a partial aggregation), a
 stream keeps ``collect_set`` per window, since Spark refuses distinct
-aggregates on streams.
+aggregates on streams.  Sums and means of double columns are taken in
+decimal, so totals are exact and independent of partitioning.
 """
 
 from __future__ import annotations
@@ -177,7 +178,9 @@ def tumble(
     """Group rows into epoch-aligned, half-open tumbling windows (and keys).
 
     Output starts with ``window_start``, ``window_end`` and the keys, followed
-    by the measures; an empty window produces no row.
+    by the measures and then ``extra``: further columns computed over the
+    grouped rows (stamps, window functions over the aggregated rows).  An
+    empty window produces no row.
     """
     grouped = df.groupBy(F.window(time_col, size).alias("window"), *keys).agg(*measures)
     names = [c for c in grouped.columns if c != "window" and c not in keys]
