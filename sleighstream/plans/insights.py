@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import percent_of
+from ..functions.numeric import half_up, percent_of
 from ..functions.timecols import as_timedelta, micros_literal, to_micros
 from ..operators.relational import change_from_previous, running_totals
 from ..operators.rollups import BY_REGION, OVERALL_PROGRESS, SUMMARY_REALTIME, gold_batch
 from . import common
 from .dashboard import Moment, newest_row, resolve_now
-from .layer_sql import BY_REGION_SQL, OVERALL_PROGRESS_SQL, SILVER_SQL, SUMMARY_REALTIME_SQL
+from .layer_sql import BY_REGION_SQL, OVERALL_PROGRESS_SQL, SILVER_SQL, SUMMARY_REALTIME_SQL, r
 
 # Dashboard colour bands and targets for the progress KPIs.
 SUCCESS_GREEN_ABOVE = 80.0
@@ -172,6 +172,25 @@ def delay_alerts(
     return regional.unionByName(drops)
 
 
+def delay_drivers(silver: DataFrame) -> DataFrame:
+    """Delay rate by hour of day and exact weather text over validated deliveries.
+
+    Shows where delays concentrate (late evening, snow and fog); one grouped
+    aggregation with map-side combining, so a busy hour costs nothing extra.
+    """
+    n = F.count(F.lit(1))
+    delayed = F.sum("is_delayed")
+    return (
+        silver.groupBy("delivery_hour", "weather_condition")
+        .agg(
+            n.alias("deliveries"),
+            delayed.cast("long").alias("delayed"),
+            half_up(percent_of(delayed, n), 2).alias("delay_rate_pct"),
+        )
+        .orderBy("delivery_hour", F.asc_nulls_last("weather_condition"))
+    )
+
+
 def rate_out_of_range(g1: DataFrame, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
     """One-minute gold rows whose completion or delay percentage lies outside [lo, hi].
 
@@ -227,6 +246,10 @@ def delay_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return delay_alerts(gold_batch(silver, BY_REGION), gold_batch(silver, OVERALL_PROGRESS))
 
 
+def delay_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_drivers(common.silver(spark, folder))
+
+
 def rate_out_of_range_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return rate_out_of_range(common.gold(spark, folder, SUMMARY_REALTIME))
 
@@ -288,3 +311,10 @@ SELECT 'magic_level_drop', window_start, 'overall', value, previous_value FROM (
     lag(avg_magic_level * 100) OVER (ORDER BY window_start) AS previous_value
   FROM ({OVERALL_PROGRESS_SQL})) WHERE previous_value - value > 1.0
 """
+
+DELAY_DRIVERS_SQL = f"""
+SELECT delivery_hour, weather_condition, count(*) AS deliveries, CAST(sum(is_delayed) AS BIGINT) AS delayed,
+  {r('sum(is_delayed) * 100.0 / count(*)', 2)} AS delay_rate_pct
+FROM ({SILVER_SQL}) GROUP BY delivery_hour, weather_condition
+ORDER BY delivery_hour, weather_condition NULLS LAST
+"""

@@ -38,6 +38,7 @@ PAIRS = [
     (insights, "kpi_status_grades_job", "KPI_STATUS_GRADES_SQL"),
     (insights, "delay_alerts_job", "DELAY_ALERTS_SQL"),
     (insights, "gift_type_duration_extremes_job", "GIFT_TYPE_DURATION_EXTREMES_SQL"),
+    (insights, "delay_drivers_job", "DELAY_DRIVERS_SQL"),
     (health, "table_row_counts_job", "TABLE_ROW_COUNTS_SQL"),
     (health, "latest_layer_rows_job", "LATEST_LAYER_ROWS_SQL"),
     (health, "status_counts_job", "STATUS_COUNTS_SQL"),
