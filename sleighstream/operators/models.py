@@ -1,8 +1,10 @@
 """Learning and forecasting on delivery events, all as distributed Spark jobs.
 
-* ``delay_risk_model`` / ``score_delay_risk``: a Spark ML logistic regression
-  on facts known when a stop is reported (place, weather, hour, load, magic
-  level, speed) predicting whether the stop ends delayed.
+* ``delay_risk_model`` / ``score_delay_risk``: a Spark ML classifier (Bernoulli
+  naive Bayes by default, one pass over the data; or logistic regression) on
+  facts known when a stop is reported (place, weather, hour, and for the
+  regression load, magic level and speed) predicting whether the stop ends
+  delayed.
 * ``forecast_gift_demand``: per-group linear trend over the most recent
   settled windows (``regr_slope`` / ``regr_intercept`` aggregates),
   projected over the coming windows.
@@ -13,7 +15,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -40,31 +42,39 @@ def _features(df: DataFrame) -> DataFrame:
     return out
 
 
-def delay_risk_model(train: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def delay_risk_model(
+    train: DataFrame,
+    method: str = "naive_bayes",
+    reg_param: float = 0.01,
+    max_iter: int = 50,
+) -> PipelineModel:
     """Fit the delay-risk pipeline on validated rows (label: status is 'delayed').
 
+    ``naive_bayes`` (the default) is a Bernoulli naive Bayes over one-hot
+    place, weather, gift type and hour: fitting it is one pass to index the
+    categories and one aggregation pass over the data, whatever its size.
+    ``logistic`` fits a logistic regression on the same categories plus load,
+    magic level and speed; it iterates over the data up to ``max_iter`` times.
     Categories unseen in training fall into an extra index at scoring time.
     """
-    labelled = _features(train).withColumn(
-        LABEL, (F.col("status") == "delayed").cast("double")
-    )
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=c + "_idx", handleInvalid="keep")
-        for c in CATEGORICAL_FEATURES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[c + "_idx" for c in CATEGORICAL_FEATURES],
-        outputCols=[c + "_vec" for c in CATEGORICAL_FEATURES],
-        handleInvalid="keep",
-    )
-    numeric = [c + "_value" for c in NUMERIC_FEATURES] + [c + "_known" for c in NUMERIC_FEATURES]
-    assembler = VectorAssembler(
-        inputCols=[c + "_vec" for c in CATEGORICAL_FEATURES] + numeric, outputCol="features"
-    )
-    lr = LogisticRegression(
-        featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=max_iter, standardization=True
-    )
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(labelled)
+    labelled = _features(train).withColumn(LABEL, (F.col("status") == "delayed").cast("double"))
+    indexed = [c + "_idx" for c in CATEGORICAL_FEATURES]
+    vectors = [c + "_vec" for c in CATEGORICAL_FEATURES]
+    indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep")
+    if method == "naive_bayes":
+        encoder = OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep", dropLast=False)
+        assembler = VectorAssembler(inputCols=vectors, outputCol="features")
+        learner = NaiveBayes(featuresCol="features", labelCol=LABEL, modelType="bernoulli", smoothing=1.0)
+    elif method == "logistic":
+        encoder = OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep")
+        numeric = [c + "_value" for c in NUMERIC_FEATURES] + [c + "_known" for c in NUMERIC_FEATURES]
+        assembler = VectorAssembler(inputCols=vectors + numeric, outputCol="features")
+        learner = LogisticRegression(
+            featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=max_iter
+        )
+    else:
+        raise ValueError(f"unknown method {method!r}; use 'naive_bayes' or 'logistic'")
+    return Pipeline(stages=[indexer, encoder, assembler, learner]).fit(labelled)
 
 
 def score_delay_risk(model: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:

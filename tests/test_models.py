@@ -170,3 +170,17 @@ def test_streamed_delay_alerts_match_batch_across_micro_batches(spark):
     assert len(got) == len(want) >= 1
     for (a, za), (b, zb) in zip(got, want):
         assert a == b and abs(za - zb) < 1e-9
+
+
+def test_logistic_method_also_ranks_delays(spark):
+    path = folder("sf0.01")
+    train = validated(read_table(spark, path, "delivery_events"))
+    later = validated(read_table(spark, path, "delivery_backlog")).dropDuplicates(models.STOP_KEYS)
+    from sleighstream.operators.models import delay_risk_model, score_delay_risk
+
+    model = delay_risk_model(train, method="logistic", max_iter=20)
+    scored = score_delay_risk(model, later, models.STOP_KEYS).join(
+        later.select(*models.STOP_KEYS, (F.col("status") == "delayed").cast("int").alias("label")),
+        models.STOP_KEYS,
+    )
+    assert 0.5 < area_under_roc(scored) <= 1.0
