@@ -107,3 +107,39 @@ def test_replacing_refuses_managed_tables(spark):
     write_table(frame(spark, [event()] * 2), "`t_managed`.`ext`", ext)
     write_table(frame(spark, [event()] * 3), "`t_managed`.`ext`", ext + "2")
     assert spark.table("`t_managed`.`ext`").count() == 3
+
+
+def test_layer_health_reports_unreadable_layers_and_continues(spark):
+    from sleighstream.streaming.monitor import layer_health
+
+    ok = frame(spark, [event()])
+    layers = {
+        "Full": lambda: ok,
+        "Empty": lambda: ok.limit(0),
+        "Missing": lambda: spark.read.parquet(os.path.join(tempfile.mkdtemp(prefix="run-"), "absent")),
+        "After": lambda: ok,
+    }
+    got = [(r["layer"], r["row_count"], r["state"]) for r in layer_health(spark, layers).collect()]
+    assert got == [("Full", 1, "ok"), ("Empty", 0, "warning"), ("Missing", None, "error"), ("After", 1, "ok")]
+
+
+def test_stream_progress_lists_running_streams(spark):
+    from sleighstream.sources.log import stream_path
+    from sleighstream.streaming import pipeline
+    from sleighstream.streaming.monitor import stream_progress
+
+    log = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    append_events(frame(spark, [event(), event(stop_index=1)]), log)
+    layout = pipeline.new_layout(spark, "t-progress")
+    queries = pipeline.start_all_layers(spark, log, layout, trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        report = {r["name"]: r for r in stream_progress(spark, name_prefix=layout.schema).collect()}
+    finally:
+        for q in queries:
+            q.stop()
+    assert len(report) == 7
+    assert report[layout.query_name("bronze_deliveries")]["recent_input_rows"] == 2
+    assert all(r["is_active"] for r in report.values())
+    assert stream_path(spark, log).isStreaming
