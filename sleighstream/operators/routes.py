@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km
 from ..session import cut_lineage
 from .audits import broadcast_if_small
-from .sequence import previous_values, row_positions
+from .sequence import HotKeys, find_hot_keys, previous_values, row_positions
 
 
 def route_stops(raw: DataFrame) -> DataFrame:
@@ -149,18 +149,22 @@ def optimize_route_order(raw: DataFrame, directory: DataFrame, order: int = 10)
     # Four branches read the keyed stops; compute them once.
     keyed = cut_lineage(keyed)
 
-    def tour_length(order_cols: list[str], label: str) -> DataFrame:
-        paired = previous_values(keyed, "route_id", order_cols, ["lat", "lon"], prefix="_p_")
+    # Hot routes, found once per ordering and shared by its two operators.
+    by_index = find_hot_keys(keyed, "route_id", "stop_index")
+    by_curve = find_hot_keys(keyed, "route_id", "_rank")
+
+    def tour_length(order_cols: list[str], label: str, hot: HotKeys) -> DataFrame:
+        paired = previous_values(keyed, "route_id", order_cols, ["lat", "lon"], prefix="_p_", hot=hot)
         leg = F.coalesce(
             haversine_km(F.col("_p_lat"), F.col("_p_lon"), F.col("lat"), F.col("lon")), F.lit(0.0)
         )
         return paired.groupBy("route_id").agg(F.sum(leg).alias(label))
 
-    totals = tour_length(["stop_index"], "original_km").join(
-        tour_length(["_rank", "stop_index"], "candidate_km"), "route_id"
+    totals = tour_length(["stop_index"], "original_km", by_index).join(
+        tour_length(["_rank", "stop_index"], "candidate_km", by_curve), "route_id"
     )
-    positioned = row_positions(keyed, "route_id", ["_rank", "stop_index"], "_candidate_pos")
-    positioned = row_positions(positioned, "route_id", ["stop_index"], "_original_pos")
+    positioned = row_positions(keyed, "route_id", ["_rank", "stop_index"], "_candidate_pos", hot=by_curve)
+    positioned = row_positions(positioned, "route_id", ["stop_index"], "_original_pos", hot=by_index)
     use_candidate = F.col("candidate_km") < F.col("original_km")
     return positioned.join(totals, "route_id").select(
         "route_id",

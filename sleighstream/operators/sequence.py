@@ -12,6 +12,8 @@ the operators are a plain window and nothing more.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,40 @@ MIN_SKETCH_SUPPORT = 1e-4
 _HELPERS = ["_rows", "_lo", "_hi", "_pieces", "_lead", "_piece"]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Result of hot-key detection for one key and leading order column.
+
+    ``stats`` holds one row per hot key (row count and range of the lead),
+    or is None when no key is hot.  Detect once with ``find_hot_keys`` and
+    pass it to several operators over the same rows and ordering.
+    """
+
+    key: str
+    lead: str
+    stats: DataFrame | None
+
+
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    lead: str,
+    max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
+    probe: DataFrame | None = None,
+) -> HotKeys:
+    return HotKeys(key, lead, hot_key_stats(df, key, lead, max_rows_per_group, probe))
+
+
+def _resolve(
+    df: DataFrame, key: str, lead: str, max_rows: int, probe: DataFrame | None, hot: HotKeys | None
+) -> DataFrame | None:
+    if hot is None:
+        return hot_key_stats(df, key, lead, max_rows, probe)
+    if (hot.key, hot.lead) != (key, lead):
+        raise ValueError("hot keys were found for another key or ordering")
+    return hot.stats
+
+
 def _lead_number(df: DataFrame, lead: str) -> Column:
     if dict(df.dtypes)[lead] in ("timestamp", "timestamp_ntz", "date"):
         return F.col(lead).cast("timestamp").cast("double")
@@ -105,16 +141,17 @@ def previous_values(
     prefix: str = "prev_",
     max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
     probe: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
     The previous row is the one before, within the same ``key``, in ascending
     ``order`` (ties keep an arbitrary but consistent order); NULL on a key's
     first row.  ``order[0]`` must be numeric, a timestamp or a date.  See
-    ``hot_key_stats`` for ``probe``.
+    ``hot_key_stats`` for ``probe``; ``hot`` reuses an earlier detection.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    stats = hot_key_stats(df, key, order[0], max_rows_per_group, probe)
+    stats = _resolve(df, key, order[0], max_rows_per_group, probe, hot)
     if stats is None:
         prev = F.lag(packed).over(Window.partitionBy(key).orderBy(*order))
         out = df.withColumn("_prev", prev)
@@ -151,13 +188,15 @@ def row_positions(
     out: str = "position",
     max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
     probe: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3 ... numbering the rows of each key in ``order``.
 
     Rows of a hot key are numbered within their piece and offset by the row
-    counts of the key's earlier pieces.  See ``hot_key_stats`` for ``probe``.
+    counts of the key's earlier pieces.  See ``hot_key_stats`` for ``probe``;
+    ``hot`` reuses an earlier detection.
     """
-    stats = hot_key_stats(df, key, order[0], max_rows_per_group, probe)
+    stats = _resolve(df, key, order[0], max_rows_per_group, probe, hot)
     if stats is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
 
