@@ -106,10 +106,10 @@ def start_delay_alerts(
                 row = both.agg(F.sum("delayed").alias("d"), F.sum("deliveries").alias("n")).first()
                 rate = float(row["d"]) / float(row["n"]) if row and row["n"] else 0.0
             before_delayed, before_deliveries = earlier_totals(closed, group)
-            # One row per group in the history totals, so the join side is small.
+            # One row per group value; Spark broadcasts it when its size estimate is small.
             scored_input = closed.withColumns(
                 {"_bd": before_delayed, "_bn": before_deliveries}
-            ).join(F.broadcast(totals), group, "left")
+            ).join(totals, group, "left")
             flagged = score_delay_windows(
                 scored_input,
                 group,
