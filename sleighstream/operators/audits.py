@@ -3,6 +3,7 @@ status changes and approximate distinct counts."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +91,10 @@ def city_reference_mismatches(raw: DataFrame, directory: DataFrame) -> DataFrame
 
 
 def late_arrival_audit(
-    validated: DataFrame, window: str = "1 minute", delay_minutes: int = 5
+    validated: DataFrame,
+    window: str = "1 minute",
+    delay_minutes: int = 5,
+    commit_buckets: int = 2048,
 ) -> DataFrame:
     """Per window, validated rows and those a commit-by-commit stream would drop as late.
 
@@ -100,15 +104,23 @@ def late_arrival_audit(
 
     Rows are first reduced to one row per (commit, window) with a count and
     the newest event time, so only these groups are shuffled and joined.
-    The running maximum over commits is computed in two levels: within minute
-    buckets of commit time (a window per bucket) and across buckets (a window
-    over one row per bucket), so no task orders all commits.
+    The running maximum over commits is computed in two levels: commits are
+    cut into about ``commit_buckets`` contiguous ranges of commit time at
+    approximate quantiles (so a burst of commits in one minute still spreads
+    over many ranges), a window runs within each range, and a second window
+    runs over one row per range.
     """
     groups = validated.groupBy("committed_at", F.window(EVENT_TIME, window).alias("_w")).agg(
         F.count(F.lit(1)).alias("_n"), F.max(EVENT_TIME).alias("_newest")
     )
     commits = groups.groupBy("committed_at").agg(F.max("_newest").alias("_newest"))
-    commits = commits.withColumn("_bucket", F.date_trunc("minute", "committed_at"))
+    commits = commits.withColumn("_t", F.unix_micros("committed_at").cast("double"))
+    probabilities = [i / commit_buckets for i in range(1, commit_buckets)]
+    edges = sorted(set(commits.approxQuantile("_t", probabilities, 1.0 / (4 * commit_buckets))))
+    splits = [float("-inf")] + (edges or [0.0]) + [float("inf")]
+    commits = Bucketizer(
+        splits=splits, inputCol="_t", outputCol="_bucket", handleInvalid="keep"
+    ).transform(commits)
     in_bucket = Window.partitionBy("_bucket").orderBy("committed_at").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -116,7 +128,8 @@ def late_arrival_audit(
     buckets = commits.groupBy("_bucket").agg(F.max("_newest").alias("_bucket_newest"))
     across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before_bucket", F.max("_bucket_newest").over(across))
-    watermarks = commits.join(buckets.select("_bucket", "_before_bucket"), "_bucket").select(
+    # One row per bucket: at most commit_buckets rows.
+    watermarks = commits.join(F.broadcast(buckets.select("_bucket", "_before_bucket")), "_bucket").select(
         "committed_at",
         (
             F.greatest("_before_bucket", "_before_in_bucket")

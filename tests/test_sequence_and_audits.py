@@ -148,3 +148,11 @@ def test_hot_keys_found_on_a_probe_frame(spark):
     split = previous_values(grouped, "k", ["t"], ["t"], max_rows_per_group=20, probe=raw)
     plain = grouped.withColumn("prev_t", F.lag("t").over(Window.partitionBy("k").orderBy("t")))
     assert_same_rows(split.select("k", "t", "v", "prev_t").toPandas(), plain.select("k", "t", "v", "prev_t").toPandas())
+
+
+def test_late_arrival_audit_on_empty_and_single_commit(spark):
+    empty = validated(read_table(spark, folder("sf0.001"), "delivery_events")).limit(0)
+    assert late_arrival_audit(empty).count() == 0
+    rows = [event(timestamp=f"2026-12-24T10:0{m}:00") for m in range(3)]
+    one = late_arrival_audit(validated(frame(spark, rows))).collect()
+    assert sorted((r["total_rows"], r["late_rows"]) for r in one) == [(1, 0), (1, 0), (1, 0)]
