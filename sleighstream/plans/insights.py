@@ -105,19 +105,23 @@ def kpi_status_grades(g4: DataFrame) -> DataFrame:
 
 def filtered_events_slice(
     silver: DataFrame,
-    time_range: str | tuple = "1 hour",
+    time_range: str | tuple | None = None,
     regions: list[str] | None = None,
     statuses: list[str] | None = None,
     now: Moment = None,
 ) -> DataFrame:
-    """Validated deliveries in a trailing range, optionally limited to regions and statuses.
+    """Validated deliveries in a time range, optionally limited to regions and statuses.
 
     ``time_range`` is a preset ('5 minutes', '15 minutes', '1 hour', '4 hours')
-    kept as ``ts >= now - range``, or a ``(start, end)`` pair kept as
-    ``start <= ts < end``.  ``None`` lists mean all; an empty list keeps nothing.
+    kept as ``ts >= now - range``, a ``(start, end)`` pair kept as
+    ``start <= ts < end``, or None for all time.  ``None`` lists mean all; an
+    empty list keeps nothing.  With everything None (the filter's reset
+    state) the result is silver itself.
     """
     ts = F.col("delivery_timestamp")
-    if isinstance(time_range, tuple):
+    if time_range is None:
+        kept = silver
+    elif isinstance(time_range, tuple):
         start, end = time_range
         kept = silver.filter(
             (ts >= micros_literal(to_micros(start))) & (ts < micros_literal(to_micros(end)))
@@ -237,8 +241,8 @@ def kpi_status_grades_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filtered_events_slice_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's default view: the last hour, all regions and statuses."""
-    return filtered_events_slice(common.silver(spark, folder), "1 hour")
+    """The filter's reset state: all time, all regions, all statuses."""
+    return filtered_events_slice(common.silver(spark, folder))
 
 
 def delay_alerts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,3 +156,19 @@ def test_late_arrival_audit_on_empty_and_single_commit(spark):
     rows = [event(timestamp=f"2026-12-24T10:0{m}:00") for m in range(3)]
     one = late_arrival_audit(validated(frame(spark, rows))).collect()
     assert sorted((r["total_rows"], r["late_rows"]) for r in one) == [(1, 0), (1, 0), (1, 0)]
+
+
+def test_filtered_events_slice_presets_lists_and_reset(spark):
+    from sleighstream.plans.insights import filtered_events_slice
+
+    silver = refine(read_table(spark, folder("sf0.01"), "delivery_events"))
+    assert filtered_events_slice(silver).count() == silver.count()
+    newest = silver.agg(F.max("delivery_timestamp")).first()[0]
+    hour = filtered_events_slice(silver, "1 hour")
+    assert hour.count() == silver.filter(F.col("delivery_timestamp") >= F.lit(newest) - F.expr("INTERVAL 1 HOUR")).count()
+    assert filtered_events_slice(silver, "4 hours", regions=[]).count() == 0
+    asia = filtered_events_slice(silver, "4 hours", regions=["Asia"], statuses=["delayed"])
+    assert asia.filter((F.col("region") != "Asia") | (F.col("status") != "delayed")).count() == 0
+    start, end = "2026-12-24T10:00:00", "2026-12-24T11:00:00"
+    custom = filtered_events_slice(silver, (start, end))
+    assert custom.agg(F.min("delivery_timestamp"), F.max("delivery_timestamp")).first()[1].hour == 10
