@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,9 @@ def test_status_transitions_on_reports(spark):
     assert got == [("x", "en_route", "delivered"), ("z", "delayed", "en_route")]
 
 
-def test_late_arrival_audit_matches_brute_force(spark):
-    raw = read_table(spark, folder("sf0.001"), "delivery_events")
+@pytest.mark.parametrize("name,buckets", [("sf0.001", 2048), ("sf0.01", 3)])
+def test_late_arrival_audit_matches_brute_force(spark, name, buckets):
+    raw = read_table(spark, folder(name), "delivery_events")
     rows = validated(raw).select("committed_at", "delivery_timestamp").toPandas()
     commits = rows.groupby("committed_at")["delivery_timestamp"].max().sort_index()
     marks, newest = {}, None
@@ -73,7 +75,7 @@ def test_late_arrival_audit_matches_brute_force(spark):
     ]
     expected = rows.groupby("window_start").agg(total_rows=("late", "size"), late_rows=("late", "sum")).reset_index()
     expected["late_rows"] = expected["late_rows"].astype("int64")
-    actual = late_arrival_audit(validated(raw)).toPandas()
+    actual = late_arrival_audit(validated(raw), commit_buckets=buckets).toPandas()
     assert_same_rows(actual, expected)
     assert (actual["late_rows"] > 0).any()
 
