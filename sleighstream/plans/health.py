@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import half_up, percent_of
-from ..operators.rollups import GOLD_TABLES, exact_sum, gold_batch
+from ..functions.timecols import as_timedelta
+from ..operators.rollups import EVENT_TIME, GOLD_TABLES, WATERMARK_DELAY, GoldTable, exact_sum
 from ..schema import SOURCE_COLUMNS
 from . import common
 from .dashboard import Moment, recent
@@ -91,6 +92,64 @@ def ingest_rate(silver: DataFrame, now: Moment = None) -> DataFrame:
     )
 
 
+def gold_freshness_one_pass(
+    silver: DataFrame, tables: list[GoldTable] = GOLD_TABLES, delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """Newest closed window and row count of every gold table, from one scan of silver.
+
+    Each gold table's rows are the (window, keys) groups with rows whose
+    window has closed.  All of them come out of one grouping-sets
+    aggregation (rows are expanded in memory and combined before the
+    shuffle), so silver is read once instead of once per table.
+    """
+    sizes = sorted({t.size for t in tables}, key=lambda z: as_timedelta(z))
+    window_col = {size: f"_w{i}" for i, size in enumerate(sizes)}
+    keys = sorted({k for t in tables for k in t.keys})
+    columns = [window_col[z] for z in sizes] + keys
+    def window_start(size: str):
+        # Epoch-aligned start of the half-open window holding the event time.
+        step = int(as_timedelta(size).total_seconds() * 1_000_000)
+        micros = F.unix_micros(EVENT_TIME)
+        return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+    rows = silver.select(
+        EVENT_TIME, *keys, *[window_start(z).alias(window_col[z]) for z in sizes]
+    )
+    sets = [[window_col[t.size], *t.keys] for t in tables]
+    groups = rows.groupingSets(sets, *columns).agg(
+        F.grouping_id(*columns).alias("_gid"), F.max(EVENT_TIME).alias("_newest")
+    )
+
+    def gid(table: GoldTable) -> int:
+        used = {window_col[table.size], *table.keys}
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in used)
+
+    start = None
+    end = None
+    name = None
+    for t in tables:
+        is_t = F.col("_gid") == gid(t)
+        w = F.col(window_col[t.size])
+        span = F.make_dt_interval(secs=F.lit(as_timedelta(t.size).total_seconds()))
+        start = (F.when if start is None else start.when)(is_t, w)
+        end = (F.when if end is None else end.when)(is_t, w + span)
+        name = (F.when if name is None else name.when)(is_t, F.lit(t.name))
+    # One row per (window, keys) group; the newest event over them is one value.
+    cutoff = F.max("_newest").over(Window.partitionBy()) - F.make_dt_interval(
+        secs=F.lit(as_timedelta(delay).total_seconds())
+    )
+    closed = (
+        groups.select(name.alias("table_name"), start.alias("window_start"), end.alias("window_end"), cutoff.alias("_cut"))
+        .filter(F.col("window_end") <= F.col("_cut"))
+        .groupBy("table_name")
+        .agg(F.max("window_start").alias("latest_window"), F.count(F.lit(1)).alias("record_count"))
+    )
+    names = silver.sparkSession.createDataFrame([(t.name,) for t in tables], "table_name string")
+    return names.join(closed, "table_name", "left").select(
+        "table_name", "latest_window", F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count")
+    )
+
+
 def gold_freshness(golds: dict[str, DataFrame]) -> DataFrame:
     """Newest window start and row count of each gold table."""
     parts = [
@@ -127,8 +186,8 @@ def ingest_rate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
-    silver = common.silver(spark, folder)
-    return gold_freshness({t.name: gold_batch(silver, t) for t in GOLD_TABLES})
+    """Freshness of the five gold tables a finished stream over the log would hold."""
+    return gold_freshness_one_pass(common.silver(spark, folder))
 
 
 # --- DuckDB statements of the same queries (tests) ---------------------------

@@ -174,3 +174,15 @@ def test_filtered_events_slice_presets_lists_and_reset(spark):
     start, end = "2026-12-24T10:00:00", "2026-12-24T11:00:00"
     custom = filtered_events_slice(silver, (start, end))
     assert custom.agg(F.min("delivery_timestamp"), F.max("delivery_timestamp")).first()[1].hour == 10
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_one_pass_gold_freshness_matches_per_table(spark, name):
+    from sleighstream.operators.rollups import GOLD_TABLES, gold_batch
+    from sleighstream.plans.health import gold_freshness, gold_freshness_one_pass
+
+    silver = refine(read_table(spark, folder(name), "delivery_events"))
+    per_table = gold_freshness({t.name: gold_batch(silver, t) for t in GOLD_TABLES})
+    assert_same_rows(gold_freshness_one_pass(silver).toPandas(), per_table.toPandas())
+    empty = gold_freshness_one_pass(silver.limit(0)).collect()
+    assert len(empty) == 5 and all(r["record_count"] == 0 and r["latest_window"] is None for r in empty)
