@@ -16,6 +16,8 @@ nothing is written twice.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,35 +62,33 @@ def _alert_schema(group: str) -> StructType:
     )
 
 
-def start_delay_alerts(
-    spark: SparkSession,
+def define_alert_tables(spark: SparkSession, layout: Layout, group: str = "region") -> None:
+    """Create the history and alert tables of a layout (partitioned by micro-batch id)."""
+    ensure_schema(spark, layout.schema)
+    define_table(spark, layout.table(HISTORY), _history_schema(group), layout.path(HISTORY),
+                 "Closed delay windows already scored", {"quality": "gold"}, ["batch_id"])
+    define_table(spark, layout.table(ALERTS), _alert_schema(group), layout.path(ALERTS),
+                 "Windows with improbably many delays", {"quality": "gold"}, ["batch_id"])
+
+
+def alert_batch_writer(
     layout: Layout,
-    silver: DataFrame,
-    trigger: str = AVAILABLE_NOW,
     group: str = "region",
-    window: str = "5 minutes",
     z_threshold: float = 3.0,
     min_delayed: int = 3,
     prior_rows: float = 50.0,
     prior_rate: float | None = None,
-) -> StreamingQuery:
-    """Score closed windows of a streaming silver DataFrame and append alerts.
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: score one micro-batch of closed windows, exactly once.
 
     ``prior_rate`` defaults to the delay rate of all windows closed so far
     (history plus the current micro-batch).
     """
-    configure(spark)
-    ensure_schema(spark, layout.schema)
     history, alerts = layout.table(HISTORY), layout.table(ALERTS)
-    define_table(spark, history, _history_schema(group), layout.path(HISTORY),
-                 "Closed delay windows already scored", {"quality": "gold"}, ["batch_id"])
-    define_table(spark, alerts, _alert_schema(group), layout.path(ALERTS),
-                 "Windows with improbably many delays", {"quality": "gold"}, ["batch_id"])
 
     def write_partition(df: DataFrame, table: str, name: str, batch_id: int) -> None:
         df.drop("batch_id").write.mode("overwrite").parquet(f"{layout.path(name)}/batch_id={batch_id}")
         df.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
-    counts = window_delay_counts(silver.withWatermark(EVENT_TIME, WATERMARK_DELAY), group, window)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -125,6 +125,26 @@ def start_delay_alerts(
         finally:
             closed.unpersist()
 
+    return handle
+
+
+def start_delay_alerts(
+    spark: SparkSession,
+    layout: Layout,
+    silver: DataFrame,
+    trigger: str = AVAILABLE_NOW,
+    group: str = "region",
+    window: str = "5 minutes",
+    z_threshold: float = 3.0,
+    min_delayed: int = 3,
+    prior_rows: float = 50.0,
+    prior_rate: float | None = None,
+) -> StreamingQuery:
+    """Score closed windows of a streaming silver DataFrame and add alerts as they close."""
+    configure(spark)
+    define_alert_tables(spark, layout, group)
+    counts = window_delay_counts(silver.withWatermark(EVENT_TIME, WATERMARK_DELAY), group, window)
+    handle = alert_batch_writer(layout, group, z_threshold, min_delayed, prior_rows, prior_rate)
     writer = (
         counts.writeStream.outputMode("append")
         .option("checkpointLocation", layout.checkpoint(ALERTS))

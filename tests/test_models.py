@@ -184,3 +184,28 @@ def test_logistic_method_also_ranks_delays(spark):
         models.STOP_KEYS,
     )
     assert 0.5 < area_under_roc(scored) <= 1.0
+
+
+def test_replayed_alert_batch_writes_nothing_twice(spark):
+    from sleighstream.operators.models import window_delay_counts
+    from sleighstream.streaming import pipeline
+    from sleighstream.streaming.alerts import ALERTS, HISTORY, alert_batch_writer, define_alert_tables
+
+    from .rows import event, frame
+
+    # Made-up stops with a burst of delays at 10:30.
+    rows = [
+        event(timestamp=f"2026-12-24T10:{m:02d}:00", status="delayed" if (m >= 30 and i < 6) or i == 0 else "delivered", stop_index=i)
+        for m in range(0, 45)
+        for i in range(10)
+    ]
+    closed = window_delay_counts(refine(frame(spark, rows)))
+    layout = pipeline.new_layout(spark, "t-replay")
+    define_alert_tables(spark, layout)
+    handle = alert_batch_writer(layout, prior_rate=0.1)
+    handle(closed, 7)
+    first = (spark.table(layout.table(ALERTS)).count(), spark.table(layout.table(HISTORY)).count())
+    assert first[0] >= 1 and first[1] == closed.count()
+    # A restarted stream hands the same batch again: nothing is added.
+    handle(closed, 7)
+    assert (spark.table(layout.table(ALERTS)).count(), spark.table(layout.table(HISTORY)).count()) == first
