@@ -20,24 +20,29 @@ from .layer_sql import SILVER_SQL, silver_sql
 
 
 def duplicate_id_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery ids occurring in at least two raw rows."""
     return duplicate_id_report(common.source(spark, folder))
 
 
 def city_reference_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose place attributes disagree with the city directory."""
     return city_reference_mismatches(
         common.source(spark, folder), common.source(spark, folder, "city_directory")
     )
 
 
 def route_leg_distances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle length of every route leg from the stops' stored coordinates."""
     return route_leg_distances(common.source(spark, folder))
 
 
 def route_distance_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops whose reported distance differs from the recomputed leg by more than the tolerance."""
     return route_distance_mismatches(common.source(spark, folder))
 
 
 def late_arrival_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window, validated rows and those a commit-by-commit stream would drop as late."""
     return late_arrival_audit(validated(common.source(spark, folder)))
 
 
@@ -50,6 +55,7 @@ def status_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unique_deliveries_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct ``key`` values per window, from mergeable HLL sketches."""
     return approx_unique_per_window(common.silver(spark, folder))
 
 

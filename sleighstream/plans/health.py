@@ -166,22 +166,27 @@ def gold_freshness(golds: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each delivery table: the main log, the backlog and the city directory."""
     return row_counts({t: common.source(spark, folder, t) for t in DELIVERY_TABLES})
 
 
 def latest_layer_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` newest raw rows by their raw time text, compared byte-wise."""
     return latest_layer_rows(common.source(spark, folder))
 
 
 def status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time validated deliveries per status."""
     return status_counts(common.silver(spark, folder))
 
 
 def overall_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time totals over validated deliveries (one row, also on empty input)."""
     return overall_stats(common.silver(spark, folder))
 
 
 def ingest_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and gifts per event-time minute over the last five minutes, newest first."""
     return ingest_rate(common.silver(spark, folder))
 
 

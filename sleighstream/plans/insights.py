@@ -229,14 +229,17 @@ def gift_type_duration_extremes(silver: DataFrame) -> DataFrame:
 
 
 def cumulative_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals of deliveries, gifts and distance across one-minute windows."""
     return cumulative_totals(common.gold(spark, folder, SUMMARY_REALTIME))
 
 
 def kpi_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each progress KPI from the previous non-empty ten-minute window."""
     return kpi_deltas(common.gold(spark, folder, OVERALL_PROGRESS))
 
 
 def kpi_status_grades_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade the newest ten-minute window against colour bands and targets (NULL stays NULL)."""
     return kpi_status_grades(common.gold(spark, folder, OVERALL_PROGRESS))
 
 
@@ -246,19 +249,23 @@ def filtered_events_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """High regional delay rates and sharp magic-level drops in the closed gold windows."""
     silver = common.silver(spark, folder)
     return delay_alerts(gold_batch(silver, BY_REGION), gold_batch(silver, OVERALL_PROGRESS))
 
 
 def delay_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay rate by hour of day and exact weather text over validated deliveries."""
     return delay_drivers(common.silver(spark, folder))
 
 
 def rate_out_of_range_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute gold rows whose completion or delay percentage lies outside [lo, hi]."""
     return rate_out_of_range(common.gold(spark, folder, SUMMARY_REALTIME))
 
 
 def gift_type_duration_extremes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fastest and slowest gift type by mean duration (ties go to the first name)."""
     return gift_type_duration_extremes(common.silver(spark, folder))
 
 

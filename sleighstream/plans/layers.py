@@ -53,6 +53,7 @@ def refine_silver_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold_job(spark: SparkSession, folder: str, table: GoldTable) -> DataFrame:
+    """Stream the log through validation into one gold table, run to completion, return it."""
     layout = pipeline.new_layout(spark, "gold")
     query = pipeline.start_gold_from_source(spark, folder, layout, table, file_glob=EVENTS_FILE)
     pipeline.run_to_completion([query])
@@ -60,22 +61,27 @@ def _gold_job(spark: SparkSession, folder: str, table: GoldTable) -> DataFrame:
 
 
 def gold_summary_realtime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute delivery summary, written by a watermarked append-mode stream."""
     return _gold_job(spark, folder, SUMMARY_REALTIME)
 
 
 def gold_delivery_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute totals per region, written by a watermarked append-mode stream."""
     return _gold_job(spark, folder, BY_REGION)
 
 
 def gold_delivery_by_gift_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute totals per gift type, written by a watermarked append-mode stream."""
     return _gold_job(spark, folder, BY_GIFT_TYPE)
 
 
 def gold_overall_progress_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute overall progress, written by a watermarked append-mode stream."""
     return _gold_job(spark, folder, OVERALL_PROGRESS)
 
 
 def gold_top_cities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifteen-minute totals per city, written by a watermarked append-mode stream."""
     return _gold_job(spark, folder, TOP_CITIES)
 
 
