@@ -64,3 +64,32 @@ def test_alerts_thresholds_and_nulls(spark):
         ("magic_level_drop", _at(10), "overall"),
         ("magic_level_drop", _at(20), "overall"),
     ]
+
+
+def test_running_totals_skip_nulls(spark):
+    from sleighstream.plans.insights import cumulative_totals
+
+    g1 = spark.createDataFrame(
+        [(_at(2), 3, None, 1.5), (_at(0), 1, 10, None), (_at(1), 2, 5, 2.25)],
+        "window_start timestamp, total_deliveries long, total_gifts_delivered long, total_distance_traveled_km double",
+    )
+    got = [tuple(r)[1:] for r in cumulative_totals(g1).collect()]
+    assert got == [(1, 1, 10, 0.0), (2, 3, 15, 2.25), (3, 6, 15, 3.75)]
+
+
+def test_kpi_changes_are_null_where_either_side_is(spark):
+    from sleighstream.plans.insights import kpi_deltas
+
+    g4 = spark.createDataFrame(
+        [
+            (_at(0), 10, 50.0, 5.0, 1.0, 100.0, 900.0, 0.9),
+            (_at(20), 12, None, 6.0, 1.5, 90.0, 950.0, 0.8),
+        ],
+        "window_start timestamp, period_deliveries long, success_rate_percentage double, "
+        "delay_rate_percentage double, avg_time_to_delivery_minutes double, period_distance_km double, "
+        "avg_reindeer_speed double, avg_magic_level double",
+    )
+    first, second = kpi_deltas(g4).collect()
+    assert all(v is None for v in tuple(first)[1:])
+    assert second["deliveries_change"] == 2 and second["success_rate_change"] is None
+    assert abs(second["magic_pct_change"] + 10.0) < 1e-9 and second["distance_change"] == -10.0
