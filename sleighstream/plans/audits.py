@@ -65,13 +65,14 @@ _ALL_COLUMNS = ", ".join(f'"{c}"' for c in SOURCE_COLUMNS)
 
 DUPLICATE_ID_REPORT_SQL = f"""
 SELECT delivery_id, count(*) AS occurrences, count(DISTINCT ({_ALL_COLUMNS})) AS distinct_versions,
-  count(DISTINCT status) AS distinct_statuses, min(committed_at) AS first_committed_at,
-  max(committed_at) AS last_committed_at
+  count(DISTINCT status) AS distinct_statuses,
+  CAST(min(committed_at) AS TIMESTAMP) AS first_committed_at,
+  CAST(max(committed_at) AS TIMESTAMP) AS last_committed_at
 FROM delivery_events WHERE delivery_id IS NOT NULL GROUP BY delivery_id HAVING count(*) >= 2
 """
 
 CITY_REFERENCE_MISMATCHES_SQL = """
-SELECT e.route_id, e.stop_index, e.committed_at, e.city,
+SELECT e.route_id, e.stop_index, CAST(e.committed_at AS TIMESTAMP) AS committed_at, e.city,
   CASE WHEN d.city IS NULL THEN 'unknown_city'
        WHEN e.latitude IS NULL OR e.longitude IS NULL OR e.latitude <> d.latitude
             OR e.longitude <> d.longitude THEN 'coordinates_differ'

@@ -202,7 +202,8 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 LATEST_LAYER_ROWS_SQL = """
-SELECT * FROM delivery_events WHERE "timestamp" IS NOT NULL
+SELECT * REPLACE (CAST(committed_at AS TIMESTAMP) AS committed_at)
+FROM delivery_events WHERE "timestamp" IS NOT NULL
 ORDER BY "timestamp" COLLATE "C" DESC, committed_at DESC, delivery_id NULLS LAST LIMIT 20
 """
 
