@@ -45,6 +45,7 @@ def find_hot_keys(
     max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
     probe: DataFrame | None = None,
 ) -> HotKeys:
+    """Detect the hot keys of ``df`` for an ordering led by ``lead`` (see ``hot_key_stats``)."""
     return HotKeys(key, lead, hot_key_stats(df, key, lead, max_rows_per_group, probe))
 
 
