@@ -93,3 +93,24 @@ def test_kpi_changes_are_null_where_either_side_is(spark):
     assert all(v is None for v in tuple(first)[1:])
     assert second["deliveries_change"] == 2 and second["success_rate_change"] is None
     assert abs(second["magic_pct_change"] + 10.0) < 1e-9 and second["distance_change"] == -10.0
+
+
+def test_summary_card_and_tiles_on_large_and_null_values(spark):
+    from sleighstream.plans.dashboard import summary_card
+    from sleighstream.plans.widgets import kpi_tiles
+
+    g4 = spark.createDataFrame(
+        [
+            (_at(0), 7, 85.25, 0.745, 52431234.56, 1003.4, 0.8543),
+            (_at(-10), 3, None, None, None, None, None),
+        ],
+        "window_start timestamp, period_deliveries long, success_rate_percentage double, "
+        "avg_time_to_delivery_minutes double, period_distance_km double, avg_reindeer_speed double, "
+        "avg_magic_level double",
+    )
+    card = summary_card(g4).first()
+    assert tuple(card) == ("Overall Performance", "7", "85.3%", "0.7 min", "52431235.0 km", "1003.0 km/h")
+    tiles = kpi_tiles(g4).first()
+    assert tuple(tiles) == (85.3, 7, 0.7, 52431235.0, 1003.0, 85.4)
+    older = summary_card(g4.filter("period_deliveries = 3")).first()
+    assert tuple(older) == ("Overall Performance", "3", None, None, None, None)
