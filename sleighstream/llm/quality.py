@@ -40,11 +40,12 @@ def _shapes(data: np.ndarray) -> np.ndarray:
 
 def _repetition(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: the shares of words equal to the one before, and to the one two before."""
-    ends = np.flatnonzero(data <= 32)
+    ends = np.concatenate([[-1], np.flatnonzero(data <= 32)])
     out = np.zeros((2, len(offsets) - 1))
     if len(ends) > 3:
-        powers = np.cumsum(data * np.uint64(0x9E3779B97F4A7C15) ^ (data.astype(np.uint64) << np.uint64(40)), dtype=np.uint64)
-        words = np.diff(powers[ends]) * np.uint64(31) + np.diff(ends).astype(np.uint64)
+        mixed = data * np.uint64(0x9E3779B97F4A7C15) ^ (data.astype(np.uint64) << np.uint64(40))
+        total = np.concatenate([[np.uint64(0)], np.cumsum(mixed, dtype=np.uint64)])
+        words = (total[ends[1:]] - total[ends[:-1] + 1]) * np.uint64(31) + np.diff(ends).astype(np.uint64)
         of = np.searchsorted(offsets, ends[1:], side="right") - 1
         count = np.maximum(np.bincount(of, minlength=len(offsets) - 1), 1)
         for i in (1, 2):
