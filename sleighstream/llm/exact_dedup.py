@@ -33,17 +33,19 @@ def _hash(chunk: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(chunk), 64 - bits) if bits < 64 else F.xxhash64(chunk)
 
 
-def _conflicts(chunks: DataFrame) -> DataFrame:
-    """(hash, chunk, content): chunks that share a hash with other contents, numbered from 1.
+def _conflicts(chunks: DataFrame) -> DataFrame | None:
+    """(hash, chunk, content): chunks that share a hash with other contents, numbered from 1; None if there are none.
 
     ``chunks`` holds (hash, chunk) of every occurrence.  Occurrences are
     merged within each task before distinct chunks are exchanged, so a chunk
     that a third of all documents share costs one row per task.
     """
-    distinct = chunks.groupBy("hash", "chunk").agg(F.first(F.lit(1)).alias("one"))
-    shared = distinct.groupBy("hash").agg(F.sum("one").alias("contents")).where("contents > 1").select("hash")
-    of_hash = W.partitionBy("hash").orderBy("chunk")
-    return distinct.join(shared, "hash", "left_semi").select("hash", "chunk", F.row_number().over(of_hash).alias("content"))
+    contents = chunks.distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("contents"))
+    shared = cut_lineage(contents.where("contents > 1").select("hash"))
+    if shared.isEmpty():
+        return None
+    number = F.row_number().over(W.partitionBy("hash").orderBy("chunk"))
+    return cut_lineage(chunks.join(shared, "hash", "left_semi").distinct().select("hash", "chunk", number.alias("content")))
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", hash_bits: int = 64) -> DataFrame:
@@ -63,10 +65,10 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     chunked = text.withColumn("chunks", F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)))
     occurrences = chunked.select("id", F.posexplode("chunks").alias("at", "chunk")).withColumn("hash", _hash(F.col("chunk"), hash_bits))
 
-    conflicts = cut_lineage(_conflicts(occurrences.select("hash", "chunk")))
+    conflicts = _conflicts(occurrences.select("hash", "chunk"))
     recipes = chunked.select("id", F.sha2("text", 256).alias("sha256"), "chunks")
     identifiers = F.transform("chunks", lambda chunk: F.struct(_hash(chunk, hash_bits).alias("hash"), F.lit(0).alias("content")))
-    if conflicts.isEmpty():
+    if conflicts is None:
         recipes = recipes.select("id", "sha256", identifiers.alias("recipe"))
     else:
         recipes = _told_apart(recipes, conflicts, hash_bits)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sleighstream.llm import bpe, chat_template, exact_dedup, language_id, line_dedup, packing, quality, vector_search
+from sleighstream.llm import bpe, chat_template, exact_dedup, language_id, line_dedup, packing, quality, shingle_join, suffix_dedup, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +102,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer or word_vocabulary())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte passages that an earlier one holds."""
+    left = suffix_dedup.without_repeated_passages(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.similar_components(table(spark, folder, "documents"))
