@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 KEY_BITS = 48
 #: Key ranges are this many times fewer than runs.
-RUNS_PER_RANGE = 8
+RUNS_PER_RANGE = 2
 
 SENT = "run int, range int, keys binary, counts binary"
 

@@ -37,7 +37,7 @@ SIMILAR = 80
 #: Sets above this size are indexed by whole segments only.
 SMALL = 64
 #: Text that one run holds, about.
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 
 _NO_ID = 2**63 - 1
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)

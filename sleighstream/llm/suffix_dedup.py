@@ -37,7 +37,7 @@ from sleighstream.llm.text_bytes import joined
 WINDOW = 50
 ANCHOR = 24
 #: Text that one run holds, about.
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 #: Bytes that are hashed at a time.
 SLICE = 1 << 20
 #: An anchor with this many surroundings, besides one for every run, is spread out.
@@ -71,8 +71,9 @@ def _hashes(data: np.ndarray) -> np.ndarray:
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(first, last, anchor, key): windows first to last share the anchor at that place; key is its hash."""
-    tail = np.bincount(np.maximum(offsets[:-1], offsets[1:] - WINDOW + 1), minlength=len(data) + 1)
-    outside = np.cumsum(tail - np.bincount(offsets[1:], minlength=len(data) + 1)) > 0
+    outside = np.zeros(len(data), bool)
+    for begin, end in zip(np.maximum(offsets[:-1], offsets[1:] - WINDOW + 1).tolist(), offsets[1:].tolist()):
+        outside[begin:end] = True
     found = []
     for start in range(0, max(len(data) - WINDOW + 1, 0), SLICE):
         part = data[start : start + SLICE + WINDOW - 1]
