@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -55,23 +56,32 @@ def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _ODD), dtype=np.uint64)
 
 
-def shingle_set(text: np.ndarray) -> np.ndarray:
-    """The sorted distinct hashes of a text's shingles; fewer than five words give one hash, none give none."""
-    text = _LOWER[text]
-    inside = ~_SPACE[text]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    begin, end = edges[::2], edges[1::2]
-    if not len(begin):
-        return np.zeros(0, np.uint64)
-    length = end - begin
-    place = np.arange(len(text)) - np.repeat(begin, np.diff([*begin, len(text)])) if begin[0] == 0 else np.arange(len(text)) - np.repeat([0, *begin], np.diff([0, *begin, len(text)]))
-    values = np.where(inside, (text.astype(np.uint64) + np.uint64(1)) * _powers(int(place.max()) + 1)[place], np.uint64(0))
-    words = _mix(np.add.reduceat(values, begin) + length.astype(np.uint64))
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its shingles; fewer than five words give one hash, none give none."""
+    data, offsets = joined(pc.binary_join_element_wise(pc.fill_null(texts, ""), "\n", ""))
+    if not len(data):
+        return []
+    data = _LOWER[data]
+    inside = ~_SPACE[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    begin, length = edges[::2], edges[1::2] - edges[::2]
+    letters = data[inside].astype(np.uint64) + np.uint64(1)
+    first = np.cumsum(length) - length
+    letters *= _powers(int(length.max(initial=1)))[np.arange(len(letters)) - np.repeat(first, length)]
+    words = _mix(np.add.reduceat(letters, first) + length.astype(np.uint64)) if len(first) else np.zeros(0, np.uint64)
     steps = _powers(WORDS)
-    if len(words) < WORDS:
-        return _mix((words * steps[: len(words)]).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(words)))
-    many = len(words) - WORDS + 1
-    return np.unique(_mix(sum(words[i : i + many] * steps[i] for i in range(WORDS))))
+    many = max(len(words) - WORDS + 1, 0)
+    shingles = _mix(sum(words[i : i + many] * steps[i] for i in range(WORDS)))
+    bounds = np.searchsorted(begin, offsets).tolist()
+    sets = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        if b - a >= WORDS:
+            sets.append(np.unique(shingles[a : b - WORDS + 1]))
+        elif b > a:
+            sets.append(_mix((words[a:b] * steps[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a)))
+        else:
+            sets.append(np.zeros(0, np.uint64))
+    return sets
 
 
 @lru_cache(maxsize=1)
@@ -114,67 +124,68 @@ def _segment_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(spare)
 
 
-def _sets(table: pa.Table) -> tuple[list[int], list[np.ndarray]]:
-    data, offsets = joined(table["text"].combine_chunks())
-    return table["id"].to_pylist(), [shingle_set(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+def _name(hashes: np.ndarray) -> bytes:
+    return np.array([len(hashes), hashes.sum(dtype=np.uint64), _mix(hashes).sum(dtype=np.uint64)], np.uint64).tobytes()
 
 
-def _twins(ids: list[int], sets: list[np.ndarray]) -> dict[bytes, int]:
-    """The smallest id of each set in a run."""
+def _distinct(table: pa.Table, copies: pa.Table) -> tuple[list[int], list[int], list[np.ndarray], dict[bytes, int]]:
+    """Rows, ids and sets of a run's documents but for the given copies, and the smallest id of each set."""
+    if not table.num_rows:
+        return [], [], [], {}
+    left = table.filter(pc.invert(pc.is_in(table["row"], copies["row"].combine_chunks())))
+    ids, sets = left["id"].to_pylist(), shingle_sets(left["text"].combine_chunks())
     first: dict[bytes, int] = {}
     for id_, hashes in zip(ids, sets):
         if len(hashes):
             name = _name(hashes)
             first[name] = min(id_, first.get(name, id_))
-    return first
-
-
-def _name(hashes: np.ndarray) -> bytes:
-    return np.array([len(hashes), hashes.sum(dtype=np.uint64), _mix(hashes).sum(dtype=np.uint64)], np.uint64).tobytes()
+    return left["row"].to_pylist(), ids, sets, first
 
 
 def _send_keys(runs: int):
-    def send(table: pa.Table) -> pa.Table:
-        ids, sets = _sets(table)
-        # Copies count twice at most, as they will be indexed once.
-        seen: dict[bytes, int] = {}
-        keys = []
+    def send(key: tuple, table: pa.Table, copies: pa.Table) -> pa.Table:
+        _, _, sets, _ = _distinct(table, copies)
+        keys, seen = [np.zeros(0, np.uint64)], set()
         for hashes in sets:
-            if len(hashes) and seen.setdefault(name := _name(hashes), 0) < 1:
-                seen[name] += 1
+            if len(hashes) and (name := _name(hashes)) not in seen:
+                seen.add(name)
                 keys.append(np.unique(_segment_keys(hashes)[0]))
-        keys, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.uint64), return_counts=True)
-        return key_counts.send(table["run"][0].as_py(), keys, counts, runs)
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        return key_counts.send(key[0].as_py(), keys, counts, runs)
 
     return send
 
 
-INDEXED = "id long, size long, twin long, hashes binary, keys array<bigint>"
+INDEXED = "row long, id long, size long, twin long, hashes binary, keys array<bigint>"
 
 
-def _index(key: tuple, table: pa.Table, levels: pa.Table) -> pa.Table:
-    """One row per document; those that may have a partner carry their set and its shared keys."""
-    ids, sets = _sets(table) if table.num_rows else ([], [])
-    twins, found = _twins(ids, sets), key_counts.received(levels) if levels.num_rows else np.zeros(0, np.uint8)
+def _index(key: tuple, table: pa.Table, more: pa.Table) -> pa.Table:
+    """One row per document; those that may have a partner carry their set and its shared keys.
+
+    ``more`` holds the levels of the run's keys and, in other rows, its copies.
+    """
+    copies = more.filter(pc.is_valid(more["row"]))
+    found = key_counts.received(more.filter(pc.is_valid(more["levels"])))
+    names, ids, sets, twins = _distinct(table, copies)
     every = [_segment_keys(hashes) if len(hashes) and twins[_name(hashes)] == id_ else None for id_, hashes in zip(ids, sets)]
-    distinct = np.unique(np.concatenate([k for k, _ in filter(None, every)])) if twins else np.zeros(0, np.uint64)
+    distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in filter(None, every))]))
     rows = []
-    for id_, hashes, keyed in zip(ids, sets, every):
+    for row, id_, hashes, keyed in zip(names, ids, sets, every):
         twin, shared = None, np.zeros(0, np.uint64)
         if keyed:
             keys, spare = keyed
             level = found[np.searchsorted(distinct, keys)]
             keep = level > 0
-            for extra in np.unique(spare[spare >= 0]):
+            for extra in np.unique(spare[spare >= 0]) if keep.any() else ():
                 own = np.flatnonzero(spare == extra)
                 keep[own[np.lexsort([keys[own], level[own]])[len(own) - extra :]]] = False
             shared = np.unique(keys[keep])
         elif len(hashes):
             twin = twins[_name(hashes)]
-        rows.append((id_, len(hashes), twin, hashes.tobytes() if len(shared) else None, shared.astype(np.int64)))
-    columns = list(zip(*rows)) if rows else [[]] * 5
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "size", "twin", "hashes", "keys"])
+        rows.append((row, id_, len(hashes), twin, hashes.tobytes() if len(shared) else None, shared.astype(np.int64)))
+    columns = list(zip(*rows)) if rows else [[]] * 6
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "id", "size", "twin", "hashes", "keys"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,13 +220,28 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     docs = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).cast("long").alias("id"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     runs = size // run_bytes + 1
-    by_run = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(runs)).cast("int").alias("run"), "id", "text").groupBy("run")
-    levels = key_counts.levels(by_run.applyInArrow(_send_keys(runs), key_counts.SENT))
-    indexed = cut_lineage(by_run.cogroup(levels.groupBy("run")).applyInArrow(_index, INDEXED))
+    docs = docs.withColumn("row", F.xxhash64("id", "text"))
+    docs = docs.select(F.pmod("row", F.lit(runs)).cast("int").alias("run"), "row", "id", "text")
+
+    # Of equal texts one is compared; the others follow it.
+    named = cut_lineage(docs.select("run", "row", "id", F.sha2("text", 256).alias("name")))
+    first = named.groupBy("name").agg(F.min(F.struct("id", "row")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    copies = named.join(first, "name").where("id > first.id").select("run", "row", "id", F.col("first.row").alias("twin_row"), F.col("first.id").alias("twin"))
+    copies = cut_lineage(copies)
+
+    by_run = docs.groupBy("run")
+    # New names keep these columns apart from those of ``docs``, which they come from.
+    rows = copies.select("run", "row").distinct().select(F.col("run").alias("run"), F.col("row").alias("row"))
+    levels = key_counts.levels(by_run.cogroup(rows.groupBy("run")).applyInArrow(_send_keys(runs), key_counts.SENT))
+    more = levels.withColumn("row", F.lit(None).cast("long")).unionByName(rows, allowMissingColumns=True)
+    indexed = cut_lineage(by_run.cogroup(more.groupBy("run")).applyInArrow(_index, INDEXED))
 
     sets = indexed.where("hashes is not null").groupBy("id").agg(F.max_by("hashes", "size").alias("hashes"))
     members = indexed.where("hashes is not null").select(F.explode("keys").alias("key"), "id", "size")
-    links = indexed.where("twin is not null").select(F.col("id").alias("a"), F.col("twin").alias("b"))
+    sizes = indexed.groupBy(F.col("row").alias("twin_row")).agg(F.first("size").alias("size"))
+    copies = cut_lineage(copies.join(sizes, "twin_row").select("id", "size", "twin"))
+    follow = indexed.where("twin is not null").select("id", "twin").union(copies.where("size > 0").select("id", "twin"))
+    links = follow.toDF("a", "b")
     near = (F.col("size") * 100 >= F.col("other") * SIMILAR) & (F.col("other") * 100 >= F.col("size") * SIMILAR)
 
     # First each document is compared with the one that it meets most often among the smallest ids of its segments.
@@ -236,8 +262,8 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     rest = rest.select(F.col("id").alias("a"), "b").distinct().join(met, ["a", "b"], "left_anti")
     roots = components(links.union(_similar(rest, sets)))
 
-    found = indexed.join(roots, indexed["id"] == roots["node"], "left")
-    return found.select(
+    every = indexed.select("id", "size").union(copies.select("id", "size"))
+    return every.join(roots, every["id"] == roots["node"], "left").select(
         F.nullif("id", F.lit(_NO_ID)).alias(id_column),
         F.col("size").alias("n_shingles"),
         F.nullif(F.coalesce("root", "id"), F.lit(_NO_ID)).alias("component_id"),

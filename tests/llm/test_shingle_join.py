@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sleighstream.llm import shingle_join
@@ -82,6 +83,6 @@ def test_components_of_chains_stars_and_loops(spark):
 
 
 def test_shingles_of_short_texts():
-    count = lambda text: len(shingle_join.shingle_set(np.frombuffer(text.encode(), np.uint8)))
+    count = lambda text: len(shingle_join.shingle_sets(pa.array(["x", text, None]))[1])
     assert [count(t) for t in ["", " \n", "a", "a b c d", "a b c d e", " a b c d e f ", "a a a a a a a"]] == [0, 0, 1, 1, 1, 2, 1]
     assert count(sentence(1, 30)) == 26
