@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import as_timedelta, latest_micros
+from ..functions.timecols import as_timedelta
 from .rollups import EVENT_TIME, tumble
 
 # Facts known when a stop is reported.  Status, the status flags and the
@@ -47,9 +48,12 @@ def delay_risk_model(
     method: str = "naive_bayes",
     reg_param: float = 0.01,
     max_iter: int = 50,
-) -> PipelineModel:
+) -> PipelineModel | float:
     """Fit the delay-risk pipeline on validated rows (label: status is 'delayed').
 
+    Without delayed and other rows to tell apart there is nothing to fit; the
+    result is then the delay rate, smoothed by one row of each kind.
+
     ``naive_bayes`` (the default) is a Bernoulli naive Bayes over one-hot
     place, weather, gift type and hour: fitting it is one pass to index the
     categories and one aggregation pass over the data, whatever its size.
@@ -58,6 +62,9 @@ def delay_risk_model(
     Categories unseen in training fall into an extra index at scoring time.
     """
     labelled = _features(train).withColumn(LABEL, (F.col("status") == "delayed").cast("double"))
+    seen = labelled.agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("delayed")).first()
+    if not 0 < (seen["delayed"] or 0) < seen["rows"]:
+        return ((seen["delayed"] or 0) + 1) / (seen["rows"] + 2)
     indexed = [c + "_idx" for c in CATEGORICAL_FEATURES]
     vectors = [c + "_vec" for c in CATEGORICAL_FEATURES]
     indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep")
@@ -77,8 +84,10 @@ def delay_risk_model(
     return Pipeline(stages=[indexer, encoder, assembler, learner]).fit(labelled)
 
 
-def score_delay_risk(model: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:
+def score_delay_risk(model: PipelineModel | float, rows: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` plus ``delay_score``, the modelled probability that the stop ends delayed."""
+    if isinstance(model, float):
+        return rows.select(*keys, F.lit(model).alias("delay_score"))
     scored = model.transform(_features(rows))
     return scored.select(
         *keys, vector_to_array("probability").getItem(1).cast("double").alias("delay_score")
@@ -112,55 +121,51 @@ def forecast_gift_demand(
     silver: DataFrame,
     group: str = "region",
     window: str = "15 minutes",
-    lookback: int = 8,
+    half_life: int = 8,
     horizon: int = 4,
     settle: str = "30 minutes",
 ) -> DataFrame:
     """Forecast gifts per ``group`` for the ``horizon`` windows after the newest event.
 
-    History is the per-window gift totals of windows that ended at least
-    ``settle`` before the newest event time (later ones still receive late
-    rows).  For each group a least-squares line through its last ``lookback``
-    history windows is extended over the coming windows; forecasts are
-    floored at 0.  A group with a single history window is forecast flat.
+    History is the gift total of every window that ended at least ``settle``
+    before the newest event time (later ones still receive late rows), 0 where
+    a group had no delivery.  Each group's forecast extends a least-squares
+    line through its whole history, in which a window counts half as much as one
+    ``half_life`` windows later; forecasts are floored at 0.  With a single
+    history window the forecast is flat.
     """
     step = int(as_timedelta(window).total_seconds())
-    settle_s = int(as_timedelta(settle).total_seconds())
-    newest_micros = latest_micros(silver)
-    if newest_micros is None:
-        newest_micros = 0
-    newest = newest_micros // 1_000_000
+    seconds = F.unix_seconds("delivery_timestamp")
+    span = silver.agg(F.min(seconds).alias("oldest"), F.max(seconds).alias("newest")).first()
+    newest = span["newest"] or 0
+    last = (newest - int(as_timedelta(settle).total_seconds())) // step - 1
+    windows = max(last - (span["oldest"] or 0) // step + 1, 0)
+
+    # Sums over all windows, by age: empty windows add to these alone.
+    ages = np.arange(min(windows, 64 * half_life))  # older ones weigh less than a double resolves
+    weights = 0.5 ** (ages / half_life)
+    s0, s1, s2 = (float((weights * ages**i).sum()) for i in range(3))
     totals = tumble(silver, window, (group,), [F.sum("num_gifts").cast("long").alias("gifts")])
-    t = F.col("window_start").cast("long")
-    history = (
-        totals.filter(F.col("window_end").cast("long") <= F.lit(newest - settle_s))
-        .withColumn(
-            "_recency",
-            F.row_number().over(Window.partitionBy(group).orderBy(F.desc("window_start"))),
-        )
-        .filter(F.col("_recency") <= lookback)
-        .withColumn("_x", (t / step).cast("double"))
-    )
+    age = F.lit(last) - F.floor(F.col("window_start").cast("long") / step)
+    history = totals.withColumn("_age", age).filter("_age >= 0")
+    weighted = F.pow(F.lit(0.5), F.col("_age") / half_life) * F.col("gifts")
     fits = history.groupBy(group).agg(
-        F.regr_slope("gifts", "_x").alias("slope"),
-        F.regr_intercept("gifts", "_x").alias("intercept"),
-        F.avg("gifts").alias("mean_gifts"),
-        F.count(F.lit(1)).alias("basis_windows"),
-        F.max_by("gifts", "window_start").alias("last_settled_gifts"),
-    )
-    first_start = F.lit((newest // step + 1) * step)
-    future = fits.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "_start", first_start + (F.col("_ahead") - 1) * step
+        F.sum(weighted).alias("_y"),
+        F.sum(weighted * F.col("_age")).alias("_ay"),
+        F.coalesce(F.max(F.when(F.col("_age") == 0, F.col("gifts"))), F.lit(0)).alias("last_settled_gifts"),
     )
-    line = F.col("intercept") + F.col("slope") * (F.col("_start") / step)
-    estimate = F.when(F.col("slope").isNull(), F.col("mean_gifts")).otherwise(line)
+    spread = s0 * s2 - s1 * s1
+    slope = (F.col("_ay") * s0 - F.col("_y") * s1) / spread if spread > 0 else F.lit(0.0)
+    line = (F.col("_y") - slope * s1) / (s0 or 1.0) + slope * (F.lit(last) - F.col("_start") / step)
+    start = F.lit((newest // step + 1) * step) + (F.col("_ahead") - 1) * step
+    future = fits.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("_start", start)
     return future.select(
         group,
         F.timestamp_seconds("_start").alias("window_start"),
         F.timestamp_seconds(F.col("_start") + step).alias("window_end"),
         F.col("_ahead").cast("int").alias("steps_ahead"),
-        F.greatest(estimate, F.lit(0.0)).cast("double").alias("forecast_gifts"),
-        "basis_windows",
+        F.greatest(line, F.lit(0.0)).cast("double").alias("forecast_gifts"),
+        F.lit(windows).cast("long").alias("basis_windows"),
         "last_settled_gifts",
     )
 
@@ -183,7 +188,7 @@ def score_delay_windows(
     group: str,
     prior_delayed: Column,
     prior_deliveries: Column,
-    prior_rate: float,
+    prior_rate: Column | float,
     z_threshold: float = 3.0,
     min_delayed: int = 3,
     prior_rows: float = 50.0,
@@ -195,7 +200,7 @@ def score_delay_windows(
     A window is flagged when its binomial z-score exceeds ``z_threshold`` and
     it has at least ``min_delayed`` delays.
     """
-    expected = (F.coalesce(prior_delayed, F.lit(0)) + F.lit(prior_rate * prior_rows)) / (
+    expected = (F.coalesce(prior_delayed, F.lit(0)) + prior_rate * F.lit(prior_rows)) / (
         F.coalesce(prior_deliveries, F.lit(0)) + F.lit(prior_rows)
     )
     scored = counts.withColumn("expected_rate", expected)
@@ -226,6 +231,20 @@ def earlier_totals(counts: DataFrame, group: str) -> tuple[Column, Column]:
     return F.sum("delayed").over(earlier), F.sum("deliveries").over(earlier)
 
 
+def with_earlier_rate(counts: DataFrame, delayed: int = 0, deliveries: int = 0) -> DataFrame:
+    """``counts`` with ``_rate``: the delay rate of all groups' windows before each window.
+
+    ``delayed`` and ``deliveries`` are the totals of still earlier windows.
+    One row per window is ordered, whatever the number of groups; 0 where
+    nothing came before.
+    """
+    each = counts.groupBy("window_start").agg(F.sum("delayed").alias("_d"), F.sum("deliveries").alias("_n"))
+    earlier = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    d = F.coalesce(F.sum("_d").over(earlier), F.lit(0)) + delayed
+    n = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + deliveries
+    return counts.join(each.select("window_start", F.coalesce(F.try_divide(d, n), F.lit(0.0)).alias("_rate")), "window_start")
+
+
 def delay_anomalies(
     silver: DataFrame,
     group: str = "region",
@@ -239,14 +258,13 @@ def delay_anomalies(
 
     The expected rate of a window uses only earlier windows of its group
     (running sums over the per-window counts, one row per window and group),
-    shrunk toward ``prior_rate`` (by default the overall delay rate) by
+    shrunk toward ``prior_rate`` (by default the rate of all earlier windows) by
     ``prior_rows`` pseudo-rows, so a window is judged on what was known
     before it.
     """
     counts = window_delay_counts(silver, group, window)
     if prior_rate is None:
-        row = silver.agg((F.sum("is_delayed") / F.count(F.lit(1))).alias("r")).first()
-        prior_rate = float(row["r"] or 0.0) if row else 0.0
+        counts, prior_rate = with_earlier_rate(counts), F.col("_rate")
     before_delayed, before_deliveries = earlier_totals(counts, group)
     counts = counts.withColumns({"_pd": before_delayed, "_pn": before_deliveries})
     return score_delay_windows(

@@ -60,17 +60,20 @@ def expect_or_drop(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 
 def expect(
     df: DataFrame, rules: dict[str, Column], name: str = "quality"
-) -> tuple[DataFrame, Observation]:
+) -> tuple[DataFrame, Observation | None]:
     """Warn mode: keep every row and count, per rule, the rows that break it.
 
     The counts are recorded as observed job metrics; read them from the
-    returned ``Observation`` after an action on the returned DataFrame.
-    Works on streams too (``df.observe`` with a name).
+    returned ``Observation`` after an action on the returned DataFrame.  On a
+    stream there is none: each batch's counts stand in the query's progress,
+    under ``observedMetrics`` and ``name``.
     """
     metrics = [
         F.count_if(~passes(rule)).alias(rule_name) for rule_name, rule in rules.items()
     ]
     metrics.append(F.count(F.lit(1)).alias("rows"))
+    if df.isStreaming:
+        return df.observe(name, *metrics), None
     observation = Observation(name)
     return df.observe(observation, *metrics), observation
 

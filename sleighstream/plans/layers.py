@@ -41,21 +41,21 @@ HEALTH_LAYER_NAMES = {
 def ingest_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the source log into bronze with a streaming query and return the table."""
     layout = pipeline.new_layout(spark, "bronze")
-    pipeline.run_to_completion([pipeline.start_bronze(spark, folder, layout, file_glob=EVENTS_FILE)])
+    pipeline.run_to_completion([pipeline.start_bronze(spark, folder, layout, name_pattern=EVENTS_FILE)])
     return pipeline.read_layer(spark, layout, pipeline.BRONZE)
 
 
 def refine_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream source -> bronze -> silver and return the silver table."""
     layout = pipeline.new_layout(spark, "silver")
-    pipeline.run_bronze_silver(spark, folder, layout, file_glob=EVENTS_FILE)
+    pipeline.run_bronze_silver(spark, folder, layout, name_pattern=EVENTS_FILE)
     return pipeline.read_layer(spark, layout, pipeline.SILVER)
 
 
 def _gold_job(spark: SparkSession, folder: str, table: GoldTable) -> DataFrame:
     """Stream the log through validation into one gold table, run to completion, return it."""
     layout = pipeline.new_layout(spark, "gold")
-    query = pipeline.start_gold_from_source(spark, folder, layout, table, file_glob=EVENTS_FILE)
+    query = pipeline.start_gold_from_source(spark, folder, layout, table, name_pattern=EVENTS_FILE)
     pipeline.run_to_completion([query])
     return spark.table(layout.table(table.name))
 
@@ -88,21 +88,21 @@ def gold_top_cities_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_all_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     """All seven layers as one run-to-completion job; row count per table."""
     layout = pipeline.new_layout(spark, "layers")
-    return pipeline.run_all_layers(spark, folder, layout, file_glob=EVENTS_FILE)
+    return pipeline.run_all_layers(spark, folder, layout, name_pattern=EVENTS_FILE)
 
 
 def rebuild_all_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh from the whole log (main table and backlog) into new locations."""
     configure(spark)
     schema = pipeline.new_layout(spark, "rebuild").schema
-    _layout, counts = pipeline.rebuild_all_layers(spark, folder, schema, file_glob=WHOLE_LOG_FILES)
+    _layout, counts = pipeline.rebuild_all_layers(spark, folder, schema, name_pattern=WHOLE_LOG_FILES)
     return counts
 
 
 def layer_health_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run all layers, then check the source and each layer table."""
     layout = pipeline.new_layout(spark, "health")
-    pipeline.run_all_layers(spark, folder, layout, file_glob=EVENTS_FILE)
+    pipeline.run_all_layers(spark, folder, layout, name_pattern=EVENTS_FILE)
     layers = {"Source": lambda: read_table(spark, folder, "delivery_events")}
     for table, label in HEALTH_LAYER_NAMES.items():
         layers[label] = lambda t=table: spark.table(layout.table(t))
@@ -112,7 +112,7 @@ def layer_health_job(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_silver_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver by streaming, then rewrite a copy clustered by event time and region."""
     layout = pipeline.new_layout(spark, "cluster")
-    pipeline.run_bronze_silver(spark, folder, layout, file_glob=EVENTS_FILE)
+    pipeline.run_bronze_silver(spark, folder, layout, name_pattern=EVENTS_FILE)
     target = f"{run_dir(spark, 'clustered')}/silver_deliveries"
     silver = pipeline.read_layer(spark, layout, pipeline.SILVER)
     cluster_table(silver, ["delivery_timestamp", "region"], target)
@@ -122,7 +122,7 @@ def cluster_silver_layout_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_progress_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Start the layer streams always-on, let them take in the log, and report on them."""
     layout = pipeline.new_layout(spark, "live")
-    queries = pipeline.start_all_layers(spark, folder, layout, "2 seconds", file_glob=EVENTS_FILE)
+    queries = pipeline.start_all_layers(spark, folder, layout, "2 seconds", name_pattern=EVENTS_FILE)
     try:
         for q in queries:
             q.processAllAvailable()

@@ -36,7 +36,7 @@ def delay_anomaly_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     before it (see ``streaming.alerts``).
     """
     layout = pipeline.new_layout(spark, "alerts")
-    raw = stream_path(spark, folder, file_glob="delivery_events.parquet")
+    raw = stream_path(spark, folder, name_pattern="delivery_events.parquet")
     query = start_delay_alerts(spark, layout, refine(bronze(raw)))
     pipeline.run_to_completion([query])
     return spark.table(layout.table(ALERTS)).drop("batch_id")

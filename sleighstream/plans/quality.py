@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ..operators.enrich import refine_warn_only
 from ..operators.quality import delivery_rules, quality_report, quarantine, source_audit
@@ -38,9 +38,13 @@ def source_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refine_silver_warn_only_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Warn-mode silver: every row kept; per-rule failure counts observed on the job."""
-    df, _observation = refine_warn_only(common.source(spark, folder))
-    return df
+    """Warn-mode silver: every row kept."""
+    return refine_silver_counted(spark, folder)[0]
+
+
+def refine_silver_counted(spark: SparkSession, folder: str) -> tuple[DataFrame, Observation]:
+    """Warn-mode silver and, once it has run, how many rows break each rule (``observation.get``)."""
+    return refine_warn_only(common.source(spark, folder))
 
 
 # --- DuckDB statements of the same queries (tests) ---------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,10 +19,13 @@ def table_path(folder: str, table: str) -> str:
 DECLARED_SCHEMAS = {"delivery_events": SOURCE_SCHEMA, "delivery_backlog": SOURCE_SCHEMA}
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Snapshot scan of ``<folder>/<table>.parquet`` (under its declared schema, if fixed)."""
+def read_table(spark: SparkSession, folder: str, table: str, declared: bool = True) -> DataFrame:
+    """Snapshot scan of ``<folder>/<table>.parquet`` under its declared schema, if it has one.
+
+    With ``declared=False`` the columns are those that the files really have.
+    """
     reader = spark.read
-    if table in DECLARED_SCHEMAS:
+    if declared and table in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[table])
     return reader.parquet(table_path(folder, table))
 
@@ -45,17 +50,21 @@ def stream_path(
     path: str,
     schema: StructType = SOURCE_SCHEMA,
     fmt: str = "parquet",
-    file_glob: str | None = None,
+    name_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the files appended to a folder, under a declared schema.
 
-    ``file_glob`` restricts the stream to matching file names; with
+    ``name_pattern`` restricts the stream to matching names in the folder, each
+    a file or a table folder of part files; with
     ``max_files_per_trigger`` each micro-batch takes at most that many new files.
     """
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if name_pattern:
+        if not re.search(r"[*?\[{]", name_pattern):
+            # A stream takes a pattern, not a plain name, for either kind of entry.
+            name_pattern = f"{name_pattern[:-1]}[{name_pattern[-1]}]"
+        path = f"{path.rstrip('/')}/{name_pattern}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

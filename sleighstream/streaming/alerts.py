@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from ..operators.models import earlier_totals, score_delay_windows, window_delay_counts
+from ..operators.models import earlier_totals, score_delay_windows, window_delay_counts, with_earlier_rate
 from ..operators.rollups import EVENT_TIME, WATERMARK_DELAY
 from ..session import configure
 from ..sources.tables import define_table, ensure_schema
@@ -81,8 +81,8 @@ def alert_batch_writer(
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: score one micro-batch of closed windows, exactly once.
 
-    ``prior_rate`` defaults to the delay rate of all windows closed so far
-    (history plus the current micro-batch).
+    ``prior_rate`` defaults to the delay rate of all windows before the one judged.
+    A micro-batch that closes no window writes nothing.
     """
     history, alerts = layout.table(HISTORY), layout.table(ALERTS)
 
@@ -92,6 +92,8 @@ def alert_batch_writer(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if batch.isEmpty():
+            return
         past = session.table(history)
         if past.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
@@ -100,14 +102,13 @@ def alert_batch_writer(
             totals = past.groupBy(group).agg(
                 F.sum("delayed").alias("_hd"), F.sum("deliveries").alias("_hn")
             )
-            rate = prior_rate
+            counts, rate = closed, prior_rate
             if rate is None:
-                both = past.select("delayed", "deliveries").unionByName(closed.select("delayed", "deliveries"))
-                row = both.agg(F.sum("delayed").alias("d"), F.sum("deliveries").alias("n")).first()
-                rate = float(row["d"]) / float(row["n"]) if row and row["n"] else 0.0
-            before_delayed, before_deliveries = earlier_totals(closed, group)
+                before = past.agg(F.sum("delayed").alias("d"), F.sum("deliveries").alias("n")).first()
+                counts, rate = with_earlier_rate(closed, before["d"] or 0, before["n"] or 0), F.col("_rate")
+            before_delayed, before_deliveries = earlier_totals(counts, group)
             # One row per group value; Spark broadcasts it when its size estimate is small.
-            scored_input = closed.withColumns(
+            scored_input = counts.withColumns(
                 {"_bd": before_delayed, "_bn": before_deliveries}
             ).join(totals, group, "left")
             flagged = score_delay_windows(

@@ -131,13 +131,13 @@ def start_bronze(
     source: str,
     layout: Layout,
     trigger: str = AVAILABLE_NOW,
-    file_glob: str | None = None,
+    name_pattern: str | None = None,
     max_files_per_trigger: int | None = STATELESS_FILES_PER_TRIGGER,
     replace: bool = False,
 ) -> StreamingQuery:
     """Land every new source file, row for row, into the bronze table."""
     configure(spark)
-    raw = stream_path(spark, source, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    raw = stream_path(spark, source, name_pattern=name_pattern, max_files_per_trigger=max_files_per_trigger)
     return _write_stream(bronze(raw), layout, BRONZE, trigger, replace)
 
 
@@ -185,7 +185,7 @@ def start_gold_from_source(
     layout: Layout,
     table: GoldTable,
     trigger: str = AVAILABLE_NOW,
-    file_glob: str | None = None,
+    name_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """One streaming query from the source log straight to a gold table.
@@ -194,7 +194,7 @@ def start_gold_from_source(
     input stage, so no intermediate table is written.
     """
     configure(spark)
-    raw = stream_path(spark, source, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    raw = stream_path(spark, source, name_pattern=name_pattern, max_files_per_trigger=max_files_per_trigger)
     return start_gold(spark, layout, table, trigger, silver=refine(bronze(raw)))
 
 
@@ -207,10 +207,10 @@ def run_to_completion(queries: list[StreamingQuery]) -> None:
 
 
 def run_bronze_silver(
-    spark: SparkSession, source: str, layout: Layout, file_glob: str | None = None
+    spark: SparkSession, source: str, layout: Layout, name_pattern: str | None = None
 ) -> None:
     """Bring bronze, then silver, up to date with the source and stop."""
-    run_to_completion([start_bronze(spark, source, layout, file_glob=file_glob)])
+    run_to_completion([start_bronze(spark, source, layout, name_pattern=name_pattern)])
     run_to_completion([start_silver(spark, layout)])
 
 
@@ -218,7 +218,7 @@ def run_all_layers(
     spark: SparkSession,
     source: str,
     layout: Layout,
-    file_glob: str | None = None,
+    name_pattern: str | None = None,
     replace: bool = False,
 ) -> DataFrame:
     """Run bronze, silver and the five gold tables to completion; return row counts.
@@ -227,14 +227,14 @@ def run_all_layers(
     one micro-batch and no row is late.  Windows still open at the end of the
     input stay in the gold queries' state and are written by a later run.
     """
-    run_to_completion([start_bronze(spark, source, layout, file_glob=file_glob, replace=replace)])
+    run_to_completion([start_bronze(spark, source, layout, name_pattern=name_pattern, replace=replace)])
     run_to_completion([start_silver(spark, layout, replace=replace)])
     run_to_completion([start_gold(spark, layout, t, replace=replace) for t in GOLD_TABLES])
     return layer_counts(spark, layout)
 
 
 def rebuild_all_layers(
-    spark: SparkSession, source: str, schema: str, label: str = "rebuild", file_glob: str | None = None
+    spark: SparkSession, source: str, schema: str, label: str = "rebuild", name_pattern: str | None = None
 ) -> tuple[Layout, DataFrame]:
     """Full refresh: recreate all seven tables of ``schema`` from the whole source log.
 
@@ -242,7 +242,7 @@ def rebuild_all_layers(
     survives; the old folders are left where they are.
     """
     layout = Layout(run_dir(spark, label), schema)
-    return layout, run_all_layers(spark, source, layout, file_glob=file_glob, replace=True)
+    return layout, run_all_layers(spark, source, layout, name_pattern=name_pattern, replace=True)
 
 
 def start_all_layers(
@@ -250,10 +250,10 @@ def start_all_layers(
     source: str,
     layout: Layout,
     trigger: str = "10 seconds",
-    file_glob: str | None = None,
+    name_pattern: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the seven layer queries always-on; the caller stops them."""
-    queries = [start_bronze(spark, source, layout, trigger, file_glob=file_glob)]
+    queries = [start_bronze(spark, source, layout, trigger, name_pattern=name_pattern)]
     queries.append(start_silver(spark, layout, trigger))
     queries.extend(start_gold(spark, layout, t, trigger) for t in GOLD_TABLES)
     return queries

@@ -53,17 +53,21 @@ def test_delay_scores_rank_held_out_delays(spark):
 
 def test_forecast_matches_least_squares(spark):
     silver = refine(read_table(spark, folder("sf0.01"), "delivery_events"))
-    got = forecast_gift_demand(silver, "region", "15 minutes", lookback=8, horizon=4).toPandas()
+    got = forecast_gift_demand(silver, "region", "15 minutes", half_life=8, horizon=4).toPandas()
     rows = silver.select("region", "delivery_timestamp", "num_gifts").toPandas()
     newest = rows["delivery_timestamp"].max()
     rows["w"] = rows["delivery_timestamp"].dt.floor("15min")
     totals = rows.groupby(["region", "w"])["num_gifts"].sum().reset_index()
     totals = totals[totals["w"] + pd.Timedelta(minutes=15) <= newest - pd.Timedelta(minutes=30)]
     first = newest.floor("15min") + pd.Timedelta(minutes=15)
+    last = (newest - pd.Timedelta(minutes=30)).floor("15min") - pd.Timedelta(minutes=15)
+    every = pd.date_range(rows["w"].min(), last, freq="15min")
     for region, hist in totals.groupby("region"):
-        hist = hist.sort_values("w").tail(8)
-        x = (hist["w"] - pd.Timestamp("1970-01-01")).dt.total_seconds() / 900
-        slope, intercept = np.polyfit(x, hist["num_gifts"], 1)
+        hist = hist.set_index("w")["num_gifts"].reindex(every, fill_value=0)
+        x = np.arange(len(every)) + (every[0] - pd.Timestamp("1970-01-01")).total_seconds() / 900
+        weight = 0.5 ** ((len(every) - 1 - np.arange(len(every))) / 8)
+        slope, intercept = np.polyfit(x - x[0], hist, 1, w=np.sqrt(weight))
+        intercept -= slope * x[0]
         mine = got[got["region"] == region].sort_values("steps_ahead")
         for k, value in enumerate(mine["forecast_gifts"]):
             t = ((first - pd.Timestamp("1970-01-01")).total_seconds() / 900) + k
@@ -77,7 +81,7 @@ def test_forecast_held_out_error_is_moderate(spark):
     newest = silver.agg(F.max("delivery_timestamp")).first()[0]
     cut = pd.Timestamp(newest).floor("15min") - pd.Timedelta(hours=2)
     past = silver.filter(F.col("delivery_timestamp") < F.timestamp_micros(F.lit(to_micros(cut.to_pydatetime()))))
-    got = forecast_gift_demand(past, "region", "15 minutes", lookback=8, horizon=4, settle="0 minutes").toPandas()
+    got = forecast_gift_demand(past, "region", "15 minutes", half_life=8, horizon=4, settle="0 minutes").toPandas()
     actual = (
         silver.groupBy("region", F.window("delivery_timestamp", "15 minutes").start.alias("window_start"))
         .agg(F.sum("num_gifts").alias("actual"))

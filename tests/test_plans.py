@@ -42,7 +42,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_trailing_filter_prunes_stored_silver(spark):
     layout = pipeline.new_layout(spark, "t-plan")
-    pipeline.run_bronze_silver(spark, folder("sf0.001"), layout, file_glob="delivery_events.parquet")
+    pipeline.run_bronze_silver(spark, folder("sf0.001"), layout, name_pattern="delivery_events.parquet")
     silver = pipeline.read_layer(spark, layout, pipeline.SILVER)
     plan = _plan(dashboard.weather_impact(silver, "2026-12-24T20:00:00"))
     assert "PartitionFilters: [isnotnull(delivery_date" in plan

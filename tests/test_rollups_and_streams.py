@@ -54,7 +54,7 @@ def test_same_id_twice_counts_twice(spark):
 def test_stream_equals_batch_on_the_event_log(spark):
     path = folder("sf0.01")
     layout = pipeline.new_layout(spark, "t-stream")
-    pipeline.run_all_layers(spark, path, layout, file_glob="delivery_events.parquet")
+    pipeline.run_all_layers(spark, path, layout, name_pattern="delivery_events.parquet")
     silver = refine(read_table(spark, path, "delivery_events"))
     for table in GOLD_TABLES:
         streamed = spark.table(layout.table(table.name)).drop("calculated_at")
