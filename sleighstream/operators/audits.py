@@ -7,7 +7,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import SOURCE_COLUMNS
 from .rollups import EVENT_TIME, tumble
 from .sequence import previous_values
 
@@ -18,14 +17,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 def duplicate_id_report(raw: DataFrame) -> DataFrame:
     """Delivery ids occurring in at least two raw rows.
 
-    distinct_versions compares all source columns with NULLs equal to each
-    other; distinct_statuses counts non-NULL statuses.  Identical rows are
-    first collapsed by a grouping on all columns (map-side combined), so the
-    second grouping by id sees one row per version.
+    distinct_versions counts rows that differ in any column; distinct_statuses
+    counts non-NULL statuses.  A producer writes a stop of a route once per commit, so
+    rows that agree in route, stop and commit time are copies; only these
+    columns are grouped and exchanged.  Copies are collapsed first (map-side
+    combined), so the second grouping by id sees one row per version.
     """
     versions = (
         raw.filter(F.col("delivery_id").isNotNull())
-        .groupBy(*SOURCE_COLUMNS)
+        .groupBy("delivery_id", "status", "route_id", "stop_index", "committed_at")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     return (

@@ -16,11 +16,12 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import percent
-from ..functions.timecols import as_timedelta, micros_literal
+from ..functions.timecols import as_timedelta, latest_micros, micros_literal
+from ..session import cut_lineage
 
 EVENT_TIME = "delivery_timestamp"
 EXACT_DECIMAL = "decimal(38,12)"
@@ -223,14 +224,11 @@ def closed_windows(
 def gold_batch(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Batch equivalent of the finished gold stream: closed windows only, no row late.
 
-    The newest event time comes from the roll-up itself (a per-group maximum,
-    then a maximum over the already aggregated rows, one row per window and
-    key), so silver is read once.
+    The roll-up, one row per window and key, is written once; the newest event
+    time and everything that a query derives from the table come from that
+    copy, so silver is read once and no task sees all rows of the table.
     """
     measures = table.measures(False) + [F.max(EVENT_TIME).alias("_newest_event")]
-    newest = F.max("_newest_event").over(Window.partitionBy())
-    cutoff = newest - F.make_dt_interval(secs=F.lit(as_timedelta(delay).total_seconds()))
     stamp = F.current_timestamp().alias("calculated_at")
-    rolled = tumble(silver, table.size, table.keys, measures, extra=(stamp, cutoff.alias("_cutoff")))
-    kept = rolled.filter(F.col("window_end") <= F.col("_cutoff"))
-    return kept.select([c for c in kept.columns if c not in ("_newest_event", "_cutoff")])
+    rolled = cut_lineage(tumble(silver, table.size, table.keys, measures, extra=(stamp,)))
+    return closed_windows(rolled.drop("_newest_event"), latest_micros(rolled, "_newest_event"), delay)

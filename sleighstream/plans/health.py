@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import half_up, percent_of
-from ..functions.timecols import as_timedelta
-from ..operators.rollups import EVENT_TIME, GOLD_TABLES, WATERMARK_DELAY, GoldTable, exact_sum
+from ..functions.timecols import as_timedelta, latest_micros
+from ..operators.rollups import EVENT_TIME, GOLD_TABLES, WATERMARK_DELAY, GoldTable, closed_windows, exact_sum
 from ..schema import SOURCE_COLUMNS
+from ..session import cut_lineage
 from . import common
 from .dashboard import Moment, recent
 from .layer_sql import SILVER_SQL, r
@@ -116,8 +117,8 @@ def gold_freshness_one_pass(
         EVENT_TIME, *keys, *[window_start(z).alias(window_col[z]) for z in sizes]
     )
     sets = [[window_col[t.size], *t.keys] for t in tables]
-    groups = rows.groupingSets(sets, *columns).agg(
-        F.grouping_id(*columns).alias("_gid"), F.max(EVENT_TIME).alias("_newest")
+    groups = cut_lineage(
+        rows.groupingSets(sets, *columns).agg(F.grouping_id(*columns).alias("_gid"), F.max(EVENT_TIME).alias("_newest"))
     )
 
     def gid(table: GoldTable) -> int:
@@ -134,13 +135,9 @@ def gold_freshness_one_pass(
         start = (F.when if start is None else start.when)(is_t, w)
         end = (F.when if end is None else end.when)(is_t, w + span)
         name = (F.when if name is None else name.when)(is_t, F.lit(t.name))
-    # One row per (window, keys) group; the newest event over them is one value.
-    cutoff = F.max("_newest").over(Window.partitionBy()) - F.make_dt_interval(
-        secs=F.lit(as_timedelta(delay).total_seconds())
-    )
+    named = groups.select(name.alias("table_name"), start.alias("window_start"), end.alias("window_end"))
     closed = (
-        groups.select(name.alias("table_name"), start.alias("window_start"), end.alias("window_end"), cutoff.alias("_cut"))
-        .filter(F.col("window_end") <= F.col("_cut"))
+        closed_windows(named, latest_micros(groups, "_newest"), delay)
         .groupBy("table_name")
         .agg(F.max("window_start").alias("latest_window"), F.count(F.lit(1)).alias("record_count"))
     )

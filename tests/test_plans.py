@@ -47,3 +47,9 @@ def test_trailing_filter_prunes_stored_silver(spark):
     plan = _plan(dashboard.weather_impact(silver, "2026-12-24T20:00:00"))
     assert "PartitionFilters: [isnotnull(delivery_date" in plan
     assert "GreaterThanOrEqual(delivery_timestamp" in plan
+
+
+def test_newest_window_queries_scan_the_log_once(spark):
+    for job in [dashboard.regions_latest_job, dashboard.top_cities_job, widgets.gift_type_bars_job, health.gold_freshness_job]:
+        plan = _plan(job(spark, folder("sf0.001")))
+        assert "FileScan parquet" not in plan  # the roll-up was written before, from one scan
