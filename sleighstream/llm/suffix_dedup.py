@@ -23,6 +23,7 @@ all ranges.  Of equal suffixes a run sends the one of its smallest id only.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,6 +167,10 @@ def _send_suffixes(runs: int):
         sent = ids == smallest
         gone = _merged(first[~sent], last[~sent] + WINDOW)
         part, ids, first, length, left, suffix, before = (x[sent] for x in (part, ids, first, length, left, suffix, before))
+        again = ~differs[sent]  # in the same document, as all others have gone
+        starts, step, count = _progressions(first, again)
+        part, ids, first, length, left, suffix, before = (x[starts] for x in (part, ids, first, length, left, suffix, before))
+        places = np.stack([first, step, count], 1)
 
         same = np.zeros(len(part), np.int64)
         if len(part) > 1:
@@ -179,7 +184,7 @@ def _send_suffixes(runs: int):
         rows = []
         for a, b in zip(starts, [*starts[1:], len(part)]):
             cut = slice(a, b)
-            rows.append((int(part[a]), key[0].as_py(), ids[cut].tobytes(), first[cut].tobytes(), shape[cut].T.tobytes(), suffix[cut][fresh[cut]].tobytes(), before[cut][np.arange(_LEFT) >= _LEFT - left[cut, None]].tobytes(), b""))
+            rows.append((int(part[a]), key[0].as_py(), ids[cut].tobytes(), places[cut].tobytes(), shape[cut].T.tobytes(), suffix[cut][fresh[cut]].tobytes(), before[cut][np.arange(_LEFT) >= _LEFT - left[cut, None]].tobytes(), b""))
         if len(gone):
             rows.append((key[0].as_py() % parts, key[0].as_py(), b"", b"", b"", b"", b"", gone.tobytes()))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _schema())], schema=_schema()) if rows else _schema().empty_table()
@@ -187,6 +192,20 @@ def _send_suffixes(runs: int):
     return send
 
 
+def _progressions(places: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, step, count) of evenly spaced places; ``again`` marks those that may follow the one before.
+
+    Repeated words give one suffix at thousands of such places.
+    """
+    gap = np.diff(places, prepend=0)
+    follows = again.copy()
+    follows[1:] &= ~again[:-1] | (gap[1:] == gap[:-1])
+    starts = np.flatnonzero(~follows)
+    count = np.diff(np.append(starts, len(places)))
+    step = np.where(count > 1, gap[np.minimum(starts + 1, len(places) - 1)], 0) if len(places) else count
+    return starts, step, count
+
+
 def _schema() -> pa.Schema:
     numbers = [("range", pa.int32()), ("run", pa.int32())]
     return pa.schema(numbers + [(name, pa.binary()) for name in ["ids", "places", "shape", "text", "before", "gone"]])
@@ -211,16 +230,19 @@ def _merged(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([begin[new], end[np.append(new[1:], True)]], 1)
 
 
-def _decoded(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
-    """(prefix shared with the suffix before, suffix, (bytes before it, id, run, place)) in sorted order."""
-    shape = np.frombuffer(row["shape"], np.uint8).reshape(3, -1).tolist()
-    ids, places = np.frombuffer(row["ids"], np.int64).tolist(), np.frombuffer(row["places"], np.int64).tolist()
-    text, before, run, suffix, at, left_at = row["text"], row["before"], row["run"], b"", 0, 0
-    for same, length, left, id_, place in zip(*shape, ids, places):
-        end, left_end = at + length - same, left_at + left
-        suffix = suffix[:same] + text[at:end]
-        yield same, suffix, (before[left_at:left_end], id_, run, place)
-        at, left_at = end, left_end
+def _decoded(row: dict[str, pa.Scalar]) -> Iterator[tuple[int, bytes, tuple]]:
+    """(prefix shared with the suffix before, suffix, (bytes before it, id, run, places)) in sorted order."""
+    text, before = (memoryview(row[name].as_buffer()) for name in ("text", "before"))
+    ids, places = (np.frombuffer(row[name].as_buffer(), np.int64) for name in ("ids", "places"))
+    places, shape = places.reshape(-1, 3), np.frombuffer(row["shape"].as_buffer(), np.uint8).reshape(3, -1)
+    run, suffix, at, left_at = row["run"].as_py(), b"", 0, 0
+    for start in range(0, len(ids), 1000):
+        part = slice(start, start + 1000)
+        for same, length, left, id_, place in zip(*shape[:, part].tolist(), ids[part].tolist(), places[part].tolist()):
+            end, left_end = at + length - same, left_at + left
+            suffix = suffix[:same] + bytes(text[at:end])
+            yield same, suffix, (bytes(before[left_at:left_end]), id_, run, place)
+            at, left_at = end, left_end
 
 
 def merge(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple[int, bytes, tuple]]:
@@ -288,34 +310,45 @@ def _repeated(group: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, int]
     for text, (_, (_, id_, run, place)) in zip(texts, group):
         if len(smallest) == 1 or id_ > smallest[text]:
             if id_ > smallest[text]:
-                yield run, place, place + len(text)
+                yield from _spans(run, place, 0, len(text))
             continue
         for at in range(len(text) - WINDOW + 1):
             if windows[text[at : at + WINDOW]] < id_:
-                yield run, place + at, place + at + WINDOW
+                yield from _spans(run, place, at, WINDOW)
+
+
+def _spans(run: int, places: list[int], at: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """The span of that length, ``at`` bytes behind each of the places; one span where they touch."""
+    begin, step, count = places
+    begin += at
+    if step <= length:
+        yield run, begin, begin + (count - 1) * step + length
+    else:
+        for i in range(count):
+            yield run, begin + i * step, begin + i * step + length
 
 
 def _merge_range(parts: int):
     def merge_range(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        spans: dict[int, list] = {}
-        least = WINDOW if rows[0]["range"] >= parts else ANCHOR
+        rows = [dict(zip(table.column_names, values)) for values in zip(*table.columns)]
+        spans: dict[int, array] = {}
+        least = WINDOW if rows[0]["range"].as_py() >= parts else ANCHOR
         group: list[tuple[bytes, tuple]] = []
 
         def close() -> None:
             if len(group) > 1:
                 for run, begin, end in _repeated(group):
-                    spans.setdefault(run, []).append((begin, end))
+                    spans.setdefault(run, array("q")).extend((begin, end))
 
-        for same, suffix, where in merge([_decoded(row) for row in rows if row["ids"]]):
+        for same, suffix, where in merge([_decoded(row) for row in rows if len(row["ids"].as_buffer())]):
             if same < least:
                 close()
                 group = []
             group.append((suffix, where))
         close()
-        out = [(run, np.array(found, np.int64)) for run, found in spans.items()]
+        out = [(run, np.frombuffer(found, np.int64).reshape(-1, 2)) for run, found in spans.items()]
         out = [(run, _merged(found[:, 0], found[:, 1]).tobytes()) for run, found in out]
-        out += [(row["run"], row["gone"]) for row in rows if row["gone"]]
+        out += [(row["run"].as_py(), row["gone"].as_py()) for row in rows if len(row["gone"].as_buffer())]
         return pa.table({"run": pa.array([r for r, _ in out], pa.int32()), "spans": pa.array([s for _, s in out], pa.binary())})
 
     return merge_range

@@ -48,6 +48,7 @@ def near_copies(count, seed=3):
 @pytest.mark.parametrize("run_bytes", [suffix_dedup.RUN_BYTES, 9_000])
 def test_removed_bytes_match_brute_force(spark, run_bytes):
     rows = near_copies(60) + [(i, t and t[:3000]) for i, t in ODD if i != 8] + [(2000, "ab" * 90), (2001, "ab" * 40 + "c"), (2002, "\x00" * 70), (2003, "\x00" * 120)]
+    rows += [(2010, "is " * 200 + "end"), (2011, "so is " + "is " * 90 + sentence(1) + " is" * 60), (2012, sentence(2) * 3 + "x" + sentence(2) * 2), (2013, "x" + sentence(2) * 2)]
     assert found(spark, rows, run_bytes=run_bytes) == brute_force(rows)
 
 
