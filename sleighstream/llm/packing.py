@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sleighstream.llm import bpe
 from sleighstream.session import cut_lineage
@@ -38,6 +40,23 @@ RANK_GROUPS = 256
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
+class LibraryVocabulary(bpe.Vocabulary):
+    """Merges new words by the ``tokenizers`` library, which is faster and gives the same ids."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        self.tokenize = Tokenizer.from_str(content).model.tokenize
+        self.letters = bpe.byte_letters()
+
+    def encode_word(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenize("".join([self.letters[b] for b in word.encode()]))]
+
+
+@lru_cache(maxsize=2)
+def _vocabulary(content: str) -> LibraryVocabulary:
+    return LibraryVocabulary(content)
+
+
 def token_pieces(spark: SparkSession, text: Column, path: str, capacity: int = CAPACITY, end_id: int = 0) -> Column:
     """The pieces of each text's ids, ``end_id`` appended: number, start, length and checksum.
 
@@ -48,7 +67,7 @@ def token_pieces(spark: SparkSession, text: Column, path: str, capacity: int = C
     end, step = np.int32(end_id).tobytes(), 4 * capacity
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode = bpe.vocabulary(content.value).encode
+        encode = _vocabulary(content.value).encode
         rows = []
         for text in texts:
             ids = encode(text.as_py() or "") + end
