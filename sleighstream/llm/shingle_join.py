@@ -13,7 +13,9 @@ some segments:
 
 How frequent a segment is decides which ones are worth indexing, and segments
 that occur once are not indexed at all.  Sets that meet in a segment are then
-compared exactly.
+compared exactly, first with the most typical set there.  In segments of many
+sets, those that this leaves apart are told apart by how they differ from the
+typical set: only sets that share enough of their differences can be similar.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sleighstream.llm import key_counts
@@ -37,6 +38,8 @@ WORDS = 5
 SIMILAR = 80
 #: Sets above this size are indexed by whole segments only.
 SMALL = 64
+#: Up to so many sets in one segment are compared with each other directly.
+FEW = 8
 #: Text that one run holds, about.
 RUN_BYTES = 4_000_000
 
@@ -117,7 +120,7 @@ def _segment_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sums = total[bounds[1:]] - total[bounds[:-1]]
         salt = _mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
         key = sums + salt
-        if not whole:
+        if not whole and differ:
             key = np.concatenate([key, sums[of] - mixed + salt[of]])
         keys.append(_mix(key) >> np.uint64(64 - key_counts.KEY_BITS))
         spare.append(np.full(len(key), extra))
@@ -156,12 +159,13 @@ def _send_keys(runs: int):
     return send
 
 
-INDEXED = "row long, id long, size long, twin long, hashes binary, keys array<bigint>"
+INDEXED = "row long, id long, size long, twin long, hashes binary, keys array<bigint>, typical double"
 
 
 def _index(key: tuple, table: pa.Table, more: pa.Table) -> pa.Table:
     """One row per document; those that may have a partner carry their set and its shared keys.
 
+    ``typical`` is the higher, the more other documents hold the keys of a set.
     ``more`` holds the levels of the run's keys and, in other rows, its copies.
     """
     copies = more.filter(pc.is_valid(more["row"]))
@@ -171,10 +175,11 @@ def _index(key: tuple, table: pa.Table, more: pa.Table) -> pa.Table:
     distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in filter(None, every))]))
     rows = []
     for row, id_, hashes, keyed in zip(names, ids, sets, every):
-        twin, shared = None, np.zeros(0, np.uint64)
+        twin, shared, typical = None, np.zeros(0, np.uint64), 0.0
         if keyed:
             keys, spare = keyed
             level = found[np.searchsorted(distinct, keys)]
+            typical = float(level.mean())
             keep = level > 0
             for extra in np.unique(spare[spare >= 0]) if keep.any() else ():
                 own = np.flatnonzero(spare == extra)
@@ -182,10 +187,16 @@ def _index(key: tuple, table: pa.Table, more: pa.Table) -> pa.Table:
             shared = np.unique(keys[keep])
         elif len(hashes):
             twin = twins[_name(hashes)]
-        rows.append((row, id_, len(hashes), twin, hashes.tobytes() if len(shared) else None, shared.astype(np.int64)))
-    columns = list(zip(*rows)) if rows else [[]] * 6
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "id", "size", "twin", "hashes", "keys"])
+        rows.append((row, id_, len(hashes), twin, hashes.tobytes() if len(shared) else None, shared.astype(np.int64), typical))
+    columns = list(zip(*rows)) if rows else [[]] * 7
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.float64()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "id", "size", "twin", "hashes", "keys", "typical"])
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sets x of a and y of b."""
+    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a")
+    return pairs.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -200,12 +211,53 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good.append(100 * shared >= SIMILAR * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a")
-    pairs = pairs.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
-    return pairs.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return _with_sets(pairs, sets).select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+
+
+def _differences(size: int, centre_size: int, differ: int) -> tuple[int, int]:
+    """How many of a set's ``differ`` differences from a centre to index: for any partner, and for one not similar to the centre.
 
+    Similar sets of sizes r and s differ in at most (r + s) / 9 shingles.  So a
+    set shares all but a quarter of its size of its differences with a similar
+    set, and more than half of them, but for the sizes, if that set is not similar to the centre.
+    Of any fixed order of differences, both then hold a shared one this early.
+    """
+    share = max(1, differ - size // 4)
+    share_outer = max(share, (9 * differ + centre_size - size) // 18 + 1)
+    return max(differ - share + 1, 0), max(differ - share_outer + 1, 0)
+
+
+def _from_centre(batches):
+    """For sets x of a and y of their centre b, the differences to index; a NULL shingle says that both are similar.
 
-def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", run_bytes: int = RUN_BYTES) -> DataFrame:
+    Shingles that the centre lacks come first, as fewer sets share them.
+    """
+    for batch in batches:
+        rows, shingles, outer, early = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(0, bool)]
+        similar = []
+        for n, (x, y) in enumerate(zip(batch["x"].to_pylist(), batch["y"].to_pylist())):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            differ = np.concatenate([np.setdiff1d(x, y, True), np.setdiff1d(y, x, True)])
+            is_outer = 9 * len(differ) > len(x) + len(y)
+            most, some = _differences(len(x), len(y), len(differ))
+            count = most if is_outer else some
+            if not is_outer:
+                similar.append(n)
+            rows.append(np.full(count, n))
+            shingles.append(differ[:count])
+            outer.append(np.full(count, is_outer))
+            early.append(np.arange(count) < some)
+        rows = np.concatenate([*rows, np.array(similar, np.int64)])
+        nulls = pa.nulls(len(similar))
+        columns = [
+            pa.concat_arrays([pa.array(np.concatenate(part)), nulls.cast(kind)])
+            for part, kind in (([s.view(np.int64) for s in shingles], pa.int64()), (outer, pa.bool_()), (early, pa.bool_()))
+        ]
+        taken = batch.select(["a", "b", "root"]).take(pa.array(rows))
+        yield pa.RecordBatch.from_arrays([*taken.columns, *columns], ["a", "b", "root", "shingle", "outer", "early"])
+
+
+def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", run_bytes: int = RUN_BYTES, few: int = FEW) -> DataFrame:
     """(id, n_shingles, component_id) for each document.
 
     Documents link when they share at least 80 percent of their distinct
@@ -214,7 +266,7 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts and texts without words have no shingle and no link.  Rows that
     share an id each give a row, and their links count for the id.  Rows
     without an id come after all others and count as one document.  An empty table
-    gives an empty table.
+    gives an empty table.  Results do not depend on ``run_bytes`` and ``few``.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).cast("long").alias("id"), text.alias("text"))
@@ -237,29 +289,46 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     indexed = cut_lineage(by_run.cogroup(more.groupBy("run")).applyInArrow(_index, INDEXED))
 
     sets = indexed.where("hashes is not null").groupBy("id").agg(F.max_by("hashes", "size").alias("hashes"))
-    members = indexed.where("hashes is not null").select(F.explode("keys").alias("key"), "id", "size")
+    members = indexed.where("hashes is not null").select(F.explode("keys").alias("key"), "id", "size", "typical")
     sizes = indexed.groupBy(F.col("row").alias("twin_row")).agg(F.first("size").alias("size"))
     copies = cut_lineage(copies.join(sizes, "twin_row").select("id", "size", "twin"))
     follow = indexed.where("twin is not null").select("id", "twin").union(copies.where("size > 0").select("id", "twin"))
     links = follow.toDF("a", "b")
     near = (F.col("size") * 100 >= F.col("other") * SIMILAR) & (F.col("other") * 100 >= F.col("size") * SIMILAR)
 
-    # First each document is compared with the one that it meets most often among the smallest ids of its segments.
-    first = members.groupBy("key").agg(F.min(F.struct("id", "size")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    met = members.join(first.select("key", F.col("first.id").alias("b"), F.col("first.size").alias("other")), "key").where(near & (F.col("id") > F.col("b")))
-    met = cut_lineage(met.groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times")))
-    best = F.row_number().over(W.partitionBy("a").orderBy(F.desc("times"), "b"))
-    tried = met.withColumn("place", best)
-    links = cut_lineage(links.union(_similar(tried.where("place = 1").select("a", "b"), sets)))
-    # Then with the others, and last with everything else in its segments, unless links lead there already.
-    links = cut_lineage(links.union(_similar(_apart(met.select("a", "b"), components(links)), sets)))
+    # First each document is compared with the most typical one that it meets.
+    best = F.max(F.struct("typical", (-F.col("id")).alias("minus_id"), "size"))
+    centres = members.groupBy("key").agg(best.alias("best"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    centres = cut_lineage(centres.select("key", (-F.col("best.minus_id")).alias("b"), F.col("best.size").alias("other"), F.col("best.typical").alias("rank")))
+    met = members.join(centres, "key").where(near & (F.col("id") != F.col("b")))
+    tried = met.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("rank", -F.col("b"))).alias("b"))
+    tried = cut_lineage(tried)
+    typical = cut_lineage(_similar(tried, sets))
+    links = links.union(typical)
+
+    # What is left are segments whose documents are not all linked yet.
     roots = components(links)
     root = members.join(roots, members["id"] == roots["node"], "left").select("key", "id", "size", F.coalesce("root", "id").alias("root"))
-    split = root.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    root = cut_lineage(root.join(split, "key", "left_semi"))
-    others = root.select("key", F.col("id").alias("b"), F.col("size").alias("other"), F.col("root").alias("other_root"))
-    rest = root.join(others, "key").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("other_root")) & near)
-    rest = rest.select(F.col("id").alias("a"), "b").distinct().join(met, ["a", "b"], "left_anti")
+    split = root.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("sets")).where("low < high")
+    root = cut_lineage(root.join(split.select("key", "sets"), "key"))
+    small = root.where(F.col("sets") <= few)
+    others = small.select("key", F.col("id").alias("b"), F.col("size").alias("other"), F.col("root").alias("other_root"))
+    direct = small.join(others, "key").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("other_root")) & near)
+    direct = direct.select(F.col("id").alias("a"), "b")
+
+    # Centres that are similar to a more typical one give way to it, so that most documents have one or two.
+    instead = typical.toDF("b", "instead")
+    around = root.where(F.col("sets") > few).join(centres.select("key", "b"), "key").join(instead, "b", "left")
+    around = around.select(F.col("id").alias("a"), F.coalesce("instead", "b").alias("b"), "root").distinct()
+    differences = _with_sets(around, sets).select("a", "b", "root", "x", "y")
+    differences = cut_lineage(differences.mapInArrow(_from_centre, "a long, b long, root long, shingle long, outer boolean, early boolean"))
+    links = links.union(differences.where("shingle is null").select("a", "b"))
+    early = differences.where("early").select("b", "shingle", F.col("a").alias("other"), F.col("root").alias("other_root"))
+    apart = differences.where("outer").join(early, ["b", "shingle"]).where("root <> other_root")
+    apart = apart.select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b"))
+
+    done = tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    rest = direct.union(apart).distinct().join(done, ["a", "b"], "left_anti")
     roots = components(links.union(_similar(rest, sets)))
 
     every = indexed.select("id", "size").union(copies.select("id", "size"))
@@ -268,11 +337,3 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.col("size").alias("n_shingles"),
         F.nullif(F.coalesce("root", "id"), F.lit(_NO_ID)).alias("component_id"),
     )
-
-
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose two sides are in different components."""
-    for side in ("a", "b"):
-        root = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(root, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    return pairs.where("root_a <> root_b").select("a", "b")

@@ -50,10 +50,10 @@ def near_copies(count, seed=5):
     return rows
 
 
-@pytest.mark.parametrize("run_bytes", [shingle_join.RUN_BYTES, 20_000])
-def test_components_match_brute_force(spark, run_bytes):
+@pytest.mark.parametrize("run_bytes, few", [(shingle_join.RUN_BYTES, shingle_join.FEW), (20_000, 0)])
+def test_components_match_brute_force(spark, run_bytes, few):
     rows = near_copies(400) + [(None if i is None else i + 1000, t) for i, t in ODD]
-    found = shingle_join.similar_components(documents(spark, rows), run_bytes=run_bytes).collect()
+    found = shingle_join.similar_components(documents(spark, rows), run_bytes=run_bytes, few=few).collect()
     assert sorted((tuple(r) for r in found), key=repr) == brute_force(rows)
 
 
@@ -61,6 +61,24 @@ def test_empty_table(spark):
     assert shingle_join.similar_components(documents(spark, [])).count() == 0
 
 
+def test_similar_sets_share_an_indexed_difference():
+    rng = np.random.default_rng(3)
+    found = 0
+    for _ in range(3000):
+        size = int(rng.integers(5, 200))
+        base = rng.permutation(2**20)[:size].astype(np.uint64)
+        x, y, centre = (np.unique(np.concatenate([base[rng.integers(0, max(size // 6, 1)) :], rng.integers(0, 2**20, rng.integers(0, size // 8 + 1), np.uint64)])) for _ in range(3))
+        similar = lambda a, b: 9 * len(np.setxor1d(a, b)) <= len(a) + len(b)
+        if not similar(x, y) or similar(x, centre):
+            continue
+        found += 1
+        batch = pa.RecordBatch.from_pydict({"a": [1, 2], "b": [0, 0], "root": [1, 2], "x": [x.tobytes(), y.tobytes()], "y": [centre.tobytes()] * 2})
+        rows = next(shingle_join._from_centre([batch])).to_pylist()
+        outer = {r["shingle"] for r in rows if r["a"] == 1 and r["outer"]}
+        assert outer & {r["shingle"] for r in rows if r["a"] == 2 and r["early"]}
+    assert found > 50
+
+
 def test_sets_at_the_limit_always_share_a_key():
     rng = np.random.default_rng(2)
     for _ in range(400):
