@@ -28,3 +28,22 @@ def components(links: DataFrame) -> DataFrame:
         nodes = links.agg(F.count(F.lit(1)).alias("links"), F.countDistinct("a").alias("nodes")).first()
         if nodes["links"] == nodes["nodes"] and links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+#: Classes that may be sent to every task, at most.
+MOST_SENT = 4096
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of their class; ``classes`` has one row for each value of ``key``.
+
+    ``n`` is the number of rows in each class.  Classes with more than one in
+    ``MOST_SENT`` of all rows can't be many; they go to every task, so that their rows
+    stay where they are.  The others are joined by a shuffle.  Both
+    tables are read twice, so they should be checkpointed or written ones.
+    """
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") * MOST_SENT > total
+    sent, rest = F.broadcast(classes.where(large).drop("n")), classes.where(~large).drop("n")
+    spread = rows.join(F.broadcast(classes.where(large).select(key)), key, "left_anti")
+    return rows.join(sent, key).unionByName(spread.join(rest, key))

@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sleighstream.llm import bpe, chat_template, exact_dedup, language_id, line_dedup, packing, quality, shingle_join, suffix_dedup, vector_search
+from sleighstream.llm import (
+    bpe, chat_template, exact_dedup, filter_audit, language_id, line_dedup, packing, quality, shingle_join, simhash, suffix_dedup,
+    vector_search, whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +119,46 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.similar_components(table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's 64-bit fingerprint and the group of near copies that it belongs to."""
+    return simhash.similar_components(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they can run in.
+
+    A: fewer than 50 words; B: under 65 % distinct words; C: over 5 % capital letters;
+    D: markup characters; E: the text of a document with a smaller id.
+    """
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    words = F.filter(F.split("text", r"[ \t-\r]+"), lambda word: word != "")
+    docs = docs.withColumn("words", words).select(
+        "doc_id",
+        "part",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        (F.size("words") < 50).alias("short"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("repetitive"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text")).alias("shouting"),
+        F.col("text").rlike("[#$%&*|]").alias("markup"),
+    )
+    docs = filter_audit.with_copies_marked(docs, "digest", "doc_id", "copied")
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failures = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("shouting"), "D": F.col("markup"), "E": F.col("copied")}
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    found = filter_audit.audit(docs.join(labels, "doc_id", "left"), failures, F.col("part"), losses)
+    return found.drop("filter")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four directions in which the embeddings deviate most, scaled to unit variance."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding"), 256).alias("vector"))
+    model = whitening.fit(vectors, components=4)
+    explained = F.element_at(F.array(*[F.lit(float(e / model.total_variance)) for e in model.variances] or [F.lit(0.0)]), F.col("component"))
+    return whitening.whiten(vectors, model, "vec_id").select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
