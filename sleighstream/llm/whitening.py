@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from sleighstream.session import cut_lineage
 
+#: Components in a part of the table that one task works through, 16 MB of them.
+PART = 1 << 21
+
 #: Deviations below this part of the largest one are rounding errors, not directions.
 SMALLEST = 1e-9
 
@@ -131,9 +134,12 @@ def fit(vectors: DataFrame, components: int = 4, steps: int | None = None) -> Wh
     the vectors; the default, one for each dimension, is always exact.  Fewer do for wide
     vectors whose largest deviations are well apart.
     """
-    rows = cut_lineage(vectors.select("vector").dropna().distinct())
+    rows = vectors.select("vector").dropna()
     size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("dimensions")).first()
-    n, dimensions = size["n"], size["dimensions"] or 0
+    dimensions = size["dimensions"] or 0
+    # Every pass runs a task for each part of the table, so small tables have few.
+    rows = cut_lineage(rows.distinct().coalesce(max(size["n"] * dimensions // PART, 1)))
+    n = rows.count()
     if not dimensions:
         return Whitening(n, [], np.zeros((0, 0)), np.zeros(0), 0.0)
     sums = rows.select(F.posexplode("vector").alias("place", "x")).groupBy("place").agg(F.sum(F.col("x").cast("decimal(38,0)")).alias("x"))
