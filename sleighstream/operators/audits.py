@@ -7,7 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rollups import EVENT_TIME, tumble
+from ..session import cut_lineage
+from .rollups import EVENT_TIME, WATERMARK_DELAY, tumble
 from .sequence import previous_values
 
 # Largest directory that is broadcast to every task; a larger one is shuffled.
@@ -193,3 +194,23 @@ def approx_unique_per_window(
             .alias("distinct_ids_estimate"),
         ],
     )
+
+
+def late_drops_by_window(valid: DataFrame, window: str = "1 minute", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Rows per event-time window, and those that a stream fed commit hour by commit hour drops as late.
+
+    A row is dropped when its window ends at or before the newest event time of all
+    earlier hours minus ``delay``.  Only one row per hour and window is left when
+    the hours are put in order.
+    """
+    hour = F.date_trunc("hour", "committed_at").alias("_hour")
+    counts = cut_lineage(
+        valid.groupBy(hour, F.window(EVENT_TIME, window).alias("_window")).agg(F.count(F.lit(1)).alias("_n"), F.max(EVENT_TIME).alias("_newest"))
+    )
+    hours = counts.groupBy("_hour").agg(F.max("_newest").alias("_newest"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)  # one row per hour of the log
+    marks = hours.select("_hour", (F.max("_newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("_mark"))
+    dropped = F.when(F.col("_window.end") <= F.col("_mark"), F.col("_n")).otherwise(0)
+    return counts.join(marks, "_hour").groupBy(F.col("_window.start").alias("window_start")).agg(
+        F.sum("_n").cast("long").alias("total_rows"), F.sum(dropped).cast("long").alias("dropped_rows")
+    )

@@ -49,6 +49,19 @@ WHERE delivery_id IS NOT NULL AND delivery_timestamp IS NOT NULL
 """
 
 
+def valid_sql(table: str) -> str:
+    """All source columns and the event time of a source-log table's rows that pass the silver rules."""
+    return f"""
+SELECT * REPLACE (CAST(committed_at AS TIMESTAMP) AS committed_at),
+  CAST(replace("timestamp", 'T', ' ') AS TIMESTAMP) AS delivery_timestamp
+FROM {table}
+WHERE delivery_id IS NOT NULL AND regexp_full_match("timestamp", '{ISO_EVENT_TIME_RE2}')
+  AND TRY_CAST(replace("timestamp", 'T', ' ') AS TIMESTAMP) IS NOT NULL
+  AND status IN ('en_route', 'delivered', 'delayed')
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND num_gifts > 0
+"""
+
+
 SILVER_SQL = silver_sql("delivery_events")
 
 _SUMMARY_MEASURES = """

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def ensure_schema(spark: SparkSession, name: str, comment: str | None = None) -> None:
-    """Create the schema (database) if it is missing."""
+def ensure_schema(spark: SparkSession, name: str, comment: str | None = None, catalog: str | None = None) -> None:
+    """Create the schema (database) if it is missing, in the current catalog unless one is named."""
     text = f" COMMENT '{_quote(comment)}'" if comment else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}`{text}")
+    place = f"`{catalog}`." if catalog else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {place}`{name}`{text}")
 
 
 def use_schema(spark: SparkSession, name: str) -> None:
@@ -35,7 +36,8 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _ddl_columns(schema: StructType) -> str:
+def ddl_columns(schema: StructType) -> str:
+    """Names and types of a schema as they stand in table definitions."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
@@ -57,7 +59,7 @@ def define_table(
     """
     if replace:
         _drop_external(spark, name)
-    parts = [f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING parquet"]
+    parts = [f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(schema)}) USING parquet"]
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")")
     parts.append(f"LOCATION '{_quote(path)}'")
@@ -91,6 +93,43 @@ def write_table(
     return spark.table(name)
 
 
+def overwrite_table(
+    df: DataFrame, name: str, path: str, comment: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Replace the rows of an external Parquet table, which is defined at ``path`` if it is missing.
+
+    The table's definition and place stay, so readers by name are not disturbed.
+    """
+    define_table(df.sparkSession, name, df.schema, path, comment, properties)
+    df.write.insertInto(name, overwrite=True)
+    return df.sparkSession.table(name)
+
+
+def write_version(
+    df: DataFrame, name: str, path: str, keys: list[str], buckets: int, comment: str | None = None
+) -> DataFrame:
+    """Write a new version of an external table to ``path``, then point ``name`` at it.
+
+    Rows are bucketed and sorted by ``keys``, so that a later join on them leaves
+    the table where it is and moves only the other side.  Until the last step readers
+    see the old version, whose files stay where they are; a run that fails before it
+    changes nothing.
+    """
+    spark, staging = df.sparkSession, name[:-1] + "__next`"
+    _drop_external(spark, staging)
+    writer = df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path)
+    writer.saveAsTable(staging.replace("`", ""))
+    if spark.catalog.tableExists(name.replace("`", "")):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
+        spark.catalog.refreshTable(name)
+        _drop_external(spark, staging)
+    else:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        if comment:
+            spark.sql(f"COMMENT ON TABLE {name} IS '{_quote(comment)}'")
+    return spark.table(name)
+
+
 def cluster_table(
     df: DataFrame,
     order_by: list[str],

@@ -64,7 +64,7 @@ def _alert_schema(group: str) -> StructType:
 
 def define_alert_tables(spark: SparkSession, layout: Layout, group: str = "region") -> None:
     """Create the history and alert tables of a layout (partitioned by micro-batch id)."""
-    ensure_schema(spark, layout.schema)
+    ensure_schema(spark, layout.schema, catalog=layout.catalog)
     define_table(spark, layout.table(HISTORY), _history_schema(group), layout.path(HISTORY),
                  "Closed delay windows already scored", {"quality": "gold"}, ["batch_id"])
     define_table(spark, layout.table(ALERTS), _alert_schema(group), layout.path(ALERTS),

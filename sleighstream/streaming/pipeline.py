@@ -55,7 +55,7 @@ STATELESS_FILES_PER_TRIGGER = 10_000
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a pipeline keeps its tables: a catalog schema and a base folder.
+    """Where a pipeline keeps its tables: a schema, in a catalog if one is named, and a base folder.
 
     Table data lives in ``<base>/tables/<name>`` and streaming checkpoints in
     ``<base>/checkpoints/<name>``, one per table.
@@ -63,9 +63,14 @@ class Layout:
 
     base: str
     schema: str
+    catalog: str | None = None
+
+    @property
+    def namespace(self) -> str:
+        return f"`{self.catalog}`.`{self.schema}`" if self.catalog else f"`{self.schema}`"
 
     def table(self, name: str) -> str:
-        return f"`{self.schema}`.`{name}`"
+        return f"{self.namespace}.`{name}`"
 
     def path(self, name: str) -> str:
         return f"{self.base}/tables/{name}"
@@ -77,11 +82,13 @@ class Layout:
         return f"{self.schema}__{name}"
 
 
-def new_layout(spark: SparkSession, label: str = "deliveries", schema: str | None = None) -> Layout:
+def new_layout(
+    spark: SparkSession, label: str = "deliveries", schema: str | None = None, catalog: str | None = None
+) -> Layout:
     """A layout in a fresh folder below the working folder (new tables, new checkpoints)."""
     base = run_dir(spark, label)
     safe = re.sub(r"[^0-9A-Za-z_]", "_", label)
-    return Layout(base, schema or f"{safe}_{uuid.uuid4().hex[:10]}")
+    return Layout(base, schema or f"{safe}_{uuid.uuid4().hex[:10]}", catalog)
 
 
 def _write_stream(
@@ -94,7 +101,7 @@ def _write_stream(
 ) -> StreamingQuery:
     spark = df.sparkSession
     comment, quality, partition_by = TABLE_INFO[name]
-    ensure_schema(spark, layout.schema)
+    ensure_schema(spark, layout.schema, catalog=layout.catalog)
     define_table(
         spark,
         layout.table(name),

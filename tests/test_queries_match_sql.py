@@ -2,7 +2,7 @@
 
 import pytest
 
-from sleighstream.plans import audits, dashboard, health, insights, quality, widgets
+from sleighstream.plans import audits, dashboard, health, insights, quality, tracking, widgets
 
 from .conftest import assert_same_rows, duck, folder
 
@@ -50,6 +50,13 @@ PAIRS = [
     (audits, "route_distance_mismatches_job", "ROUTE_DISTANCE_MISMATCHES_SQL"),
     (audits, "late_arrival_audit_job", "LATE_ARRIVAL_AUDIT_SQL"),
     (audits, "status_transitions_job", "STATUS_TRANSITIONS_SQL"),
+    (tracking, "apply_delivery_changes_job", "APPLY_DELIVERY_CHANGES_SQL"),
+    (tracking, "track_sleighs_job", "TRACK_SLEIGHS_SQL"),
+    (tracking, "city_gift_coverage_job", "CITY_GIFT_COVERAGE_SQL"),
+    (tracking, "late_drops_by_window_job", "LATE_DROPS_BY_WINDOW_SQL"),
+    (tracking, "fill_missing_weather_job", "FILL_MISSING_WEATHER_SQL"),
+    (tracking, "stream_quality_metrics_job", "STREAM_QUALITY_METRICS_SQL"),
+    (tracking, "sleigh_work_sessions_job", "SLEIGH_WORK_SESSIONS_SQL"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
