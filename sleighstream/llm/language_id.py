@@ -27,28 +27,38 @@ TRAINING_TEXTS = 3_000
 #: N-grams of each language that its filter holds, most frequent first.
 NGRAMS = 12_000
 UNKNOWN = "und"
+#: Bytes of text that are looked up at a time.
+SLICE = 1 << 19
 
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram that begins at each byte as a number, whether it counts, and where texts begin.
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, whether the n-gram that begins at each of them counts, and where texts begin.
 
     Letters are lower-cased, and other ASCII characters read as spaces.
     N-grams that begin with two spaces or run past their text don't count.
     """
     data, offsets = joined(pc.utf8_lower(texts))
     data = _LETTERS[data]
-    padded = np.concatenate([data, np.zeros(NGRAM_BYTES, np.uint8)]).astype(np.uint64)
-    grams = np.zeros(len(data), np.uint64)
-    for i in range(NGRAM_BYTES):
-        grams <<= np.uint64(8)
-        grams |= padded[i : i + len(data)]
-    counts = (data != 32) | (padded[1 : len(data) + 1] != 32)
+    counts = data != 32
+    counts[:-1] |= counts[1:].copy()
     for i in range(1, NGRAM_BYTES):
         at = offsets[1:] - i
         counts[at[at >= offsets[:-1]]] = False
-    return grams, counts, offsets
+    return data, counts, offsets
+
+
+def _ngrams(data: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """The n-grams that begin at these places, as numbers."""
+    padded = np.zeros(end - begin + NGRAM_BYTES, np.uint64)
+    part = data[begin : end + NGRAM_BYTES]
+    padded[: len(part)] = part
+    grams = np.zeros(end - begin, np.uint64)
+    for i in range(NGRAM_BYTES):
+        grams <<= np.uint64(8)
+        grams |= padded[i : i + end - begin]
+    return grams
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
@@ -60,61 +70,81 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """The masks of all slots; ``languages`` gives the language of each bit, up to 64."""
+    """The masks of all slots, in as many words of 64 bits as the languages need.
+
+    The language at place i of ``languages`` has bit i % 64 of word i // 64.
+    """
 
     languages: list[str]
     masks: np.ndarray
 
     def false_positives(self) -> np.ndarray:
         """How often each language's filter claims an n-gram that it doesn't hold."""
-        return np.array([(self.masks >> np.uint64(i) & np.uint64(1)).mean() ** HASHES for i in range(len(self.languages))])
+        return np.array([(self.masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)).mean() ** HASHES for i in range(len(self.languages))])
+
+    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each text's n-grams every language's filter claims, and how many there are.
+
+        Bytes are worked through in slices, so long texts and large batches take little more memory.
+        """
+        data, counts, offsets = _letters(texts)
+        hits = np.zeros((len(self.languages), len(texts)))
+        for at in range(0, len(data), SLICE):
+            end = min(at + SLICE, len(data))
+            first, last = np.searchsorted(offsets, at, side="right") - 1, np.searchsorted(offsets, end)
+            within = np.clip(offsets[first : last + 1], at, end) - at
+            slots = _slots(_ngrams(data, at, end))
+            for word, masks in enumerate(self.masks):
+                found = masks[slots[0]]
+                for slot in slots[1:]:
+                    found &= masks[slot]
+                found[~counts[at:end]] = 0
+                for i in range(64 * word, min(64 * word + 64, len(self.languages))):
+                    hits[i, first:last] += sums((found >> np.uint64(i % 64) & np.uint64(1)).astype(np.uint8), within)
+        return hits, sums(counts, offsets)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        grams, counts, offsets = _ngrams(texts)
-        slots = _slots(grams)
-        found = self.masks[slots[0]]
-        for slot in slots[1:]:
-            found &= self.masks[slot]
-        found[~counts] = 0
-        total = np.maximum(sums(counts, offsets), 1)
-        share = np.zeros((len(self.languages), len(texts)))
-        for i, false in enumerate(self.false_positives()):
-            hits = sums(found >> np.uint64(i) & np.uint64(1), offsets) / total
-            share[i] = np.maximum(hits - false, 0) / (1 - false)
-        best = share.argmax(0)
-        score = share.max(0) ** 2 / np.maximum((share**2).sum(0), 1e-12)
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        language = np.where(letters, np.array(self.languages, object)[best], UNKNOWN)
-        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(np.where(letters, score, 0.0))], ["language", "score"])
+        if self.languages:
+            hits, total = self.hits(texts)
+            false = self.false_positives()[:, None]
+            share = np.maximum(hits / np.maximum(total, 1) - false, 0) / (1 - false)
+            score = np.where(letters, share.max(0) ** 2 / np.maximum((share**2).sum(0), 1e-12), 0.0)
+            language = np.where(letters, np.array(self.languages, object)[share.argmax(0)], UNKNOWN)
+        else:
+            language, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score)], ["language", "score"])
 
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS) -> LanguageFilters:
-    """Filters for every language in ``language_column``, at most 64; rows without a text or language are left out.
+    """Filters for every language in ``language_column``; rows without a text or language are left out.
 
-    Each language is fitted on about ``texts`` of its rows, picked by a hash
-    of the text, and within one task.  The driver gets the chosen n-grams only.
+    Each language is fitted on about ``texts`` of its different texts, picked by a hash
+    of the text, and within one task.  The driver gets the chosen n-grams only.  Without
+    labelled text there are no filters, and every text is ``und``.
     """
     rows = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
-    known = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).limit(65).collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    known = {r["language"]: max(r["n"], 1) for r in rows.groupBy("language").agg(different.alias("n")).collect()}
     if not known:
-        raise ValueError("no labelled text to learn languages from")
-    if len(known) > 64:
-        raise ValueError("filters hold up to 64 languages")
+        return LanguageFilters([], np.zeros((0, 2**SLOT_BITS), np.uint64))
     share = F.create_map(*[F.lit(x) for name, n in known.items() for x in (name, min(1.0, texts / n))])
     picked = F.pmod(F.xxhash64("text", F.lit("pick")), F.lit(1_000_000)) < F.lit(1_000_000) * share[F.col("language")]
 
     def frequent(table: pa.Table) -> pa.Table:
-        grams, counts, _ = _ngrams(table["text"].combine_chunks())
-        values, n = np.unique(grams[counts], return_counts=True)
+        data, counts, _ = _letters(table["text"].combine_chunks())
+        values, n = np.unique(_ngrams(data, 0, len(data))[counts], return_counts=True)
         top = np.lexsort((values, -n))[:NGRAMS]
         return pa.table({"language": table["language"][:1], "grams": pa.array([values[top].tobytes()], pa.binary())})
 
-    chosen = rows.where(picked).groupBy("language").applyInArrow(frequent, "language string, grams binary").collect()
-    filters = LanguageFilters(sorted(r["language"] for r in chosen), np.zeros(2**SLOT_BITS, np.uint64))
+    once = rows.where(picked).dropDuplicates(["language", "text"])
+    chosen = once.groupBy("language").applyInArrow(frequent, "language string, grams binary").collect()
+    languages = sorted(r["language"] for r in chosen)
+    filters = LanguageFilters(languages, np.zeros((-(-len(languages) // 64), 2**SLOT_BITS), np.uint64))
     for row in chosen:
-        bit = np.uint64(1 << filters.languages.index(row["language"]))
+        place = languages.index(row["language"])
         for slot in _slots(np.frombuffer(row["grams"], np.uint64)):
-            filters.masks[slot] |= bit
+            filters.masks[place // 64][slot] |= np.uint64(1 << place % 64)
     return filters
 
 

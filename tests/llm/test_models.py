@@ -36,11 +36,35 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["doc_id"]: r["found"]["language"] for r in found if r["doc_id"] in (21, 22)} == {21: "en", 22: "de"}
 
 
-def test_learning_needs_labelled_text(spark):
-    with pytest.raises(ValueError):
-        language_id.fit(spark.createDataFrame([(None, "en")], "text string, lang string"))
-    with pytest.raises(ValueError):
-        quality.fit(spark.createDataFrame([], "text string, good boolean"), spark.createDataFrame([("a",)], "text string"))
+def test_without_labelled_text_no_language_is_known(spark):
+    filters = language_id.fit(spark.createDataFrame([(None, "en"), ("x", None)], "text string, lang string"))
+    assert filters.predict(pa.array(["some words", None])).to_pylist() == [{"language": "und", "score": 0.0}] * 2
+
+
+def test_more_languages_than_one_word_has_bits(spark):
+    """Made-up languages, each with a word of its own."""
+    words = {f"l{i:03}": "".join(chr(97 + i // 10**k % 10) for k in range(3)) * 2 for i in range(150)}
+    taught = spark.createDataFrame([(f"{w} {w}", name) for name, w in words.items()], "text string, lang string")
+    filters = language_id.fit(taught)
+    found = filters.predict(pa.array(list(words.values()))).field("language").to_pylist()
+    assert filters.masks.shape[0] == 3 and found == list(words)
+
+
+def test_ngram_hits_match_plain_look_ups(monkeypatch):
+    texts = ["Der Fluss, der Garten", None, "", "ab", "the river  and the garden " * 9, "é" * 7, "  x"]
+    grams = {"de": {b"der g", b"fluss"}, "en": {b"river", b"the g", b"garde"}}
+    filters = language_id.LanguageFilters(sorted(grams), np.zeros((1, 2**language_id.SLOT_BITS), np.uint64))
+    for i, known in enumerate(grams.values()):
+        for slot in language_id._slots(np.array([int.from_bytes(g, "big") for g in known], np.uint64)):
+            filters.masks[0][slot] |= np.uint64(1 << i)
+    for size in (3, 50, 1 << 19):
+        monkeypatch.setattr(language_id, "SLICE", size)
+        hits, total = filters.hits(pa.array(texts))
+        for at, text in enumerate(texts):
+            plain = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in (text or "").lower().encode())
+            found = [g for i in range(len(plain) - 4) if (g := plain[i : i + 5])[:2] != b"  "]
+            assert total[at] == len(found)
+            assert hits[:, at].tolist() == [sum(g in known for g in found) for known in grams.values()]
 
 
 def test_held_out_quality(spark):
