@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import heapq
 import json
+import string
 import unicodedata
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,13 @@ CACHED_WORDS = 1_000_000
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+#: ASCII punctuation, any of which is a word of its own behind letters.
+MARKS = frozenset(string.punctuation)
+
+#: Texts that are encoded or decoded at a time, so that large batches take bounded memory.
+SLICE = 256
+
+
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in vocabulary strings.
 
@@ -49,8 +58,12 @@ class _Words(dict):
         self.find_words, self.encode_word = find_words, encode_word
 
     def __missing__(self, text: str) -> bytes:
-        words = self.find_words(text)
-        if words == [text]:
+        # Letters only, or letters and one mark behind them, are most of what is new; they need no pattern.
+        if text.isalpha():
+            ids = array("i", self.encode_word(text)).tobytes()
+        elif text[:-1].isalpha() and text[-1] in MARKS:
+            ids = self[text[:-1]] + self[text[-1]]
+        elif (words := self.find_words(text)) == [text]:
             ids = array("i", self.encode_word(text)).tobytes()
         else:
             ids = b"".join([self[word] for word in words])
@@ -69,9 +82,10 @@ class Vocabulary:
         self.end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = model["vocab"] | self.special
-        self.strings = [""] * (max(self.ids.values()) + 1)
-        for string, i in self.ids.items():
-            self.strings[i] = string
+        strings = [""] * (max(self.ids.values()) + 1)
+        for token, i in self.ids.items():
+            strings[i] = token
+        self.strings = pa.array(strings)
         self.merges = {}  # (left id, right id) as one number: (rank, merged id) as one number
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
@@ -130,9 +144,20 @@ class Vocabulary:
             for part in self.split_special(text)
         )
 
-    def decode(self, ids: list[int]) -> str:
-        """The ids' vocabulary strings, joined by spaces."""
-        return " ".join(map(self.strings.__getitem__, ids))
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text; NULL and empty texts have none."""
+        parts = [id_lists([self.encode(t or "") for t in texts[at : at + SLICE].to_pylist()]) for at in range(0, len(texts), SLICE)]
+        return pa.concat_arrays(parts) if parts else id_lists([])
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """For each list of ids their vocabulary strings, joined by spaces; NULL stays NULL."""
+        parts = []
+        for at in range(0, len(lists), SLICE):
+            part = lists[at : at + SLICE]
+            offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(pc.fill_null(pc.list_value_length(part), 0))])
+            strings = pa.ListArray.from_arrays(offsets, self.strings.take(part.flatten()), mask=part.is_null())
+            parts.append(pc.binary_join(strings, " "))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -156,20 +181,21 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
 def encode(spark: SparkSession, text: Column, path: str) -> Column:
     """The ids of each whole text as an array of integers; NULL and empty texts give an empty array."""
     content = ship(spark, path)
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        one = vocabulary(content.value).encode
-        return id_lists([one(t or "") for t in texts.to_pylist()])
-
-    return F.arrow_udf(encoded, "array<int>")(text)
+    return F.arrow_udf(lambda texts: vocabulary(content.value).encode_all(texts), "array<int>")(text)
 
 
 def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     """The text of each array of ids; NULL gives NULL, an empty array an empty text."""
     content = ship(spark, path)
+    return F.arrow_udf(lambda lists: vocabulary(content.value).decode_all(lists), "string")(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, path: str) -> Column:
+    """Struct (ids, text) of each text's ids and the text decoded from them; each text is encoded once."""
+    content = ship(spark, path)
 
-    def decoded(lists: pa.Array) -> pa.Array:
-        one = vocabulary(content.value).decode
-        return pa.array((None if x is None else one(x) for x in lists.to_pylist()), pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary(content.value).encode_all(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary(content.value).decode_all(ids)], ["ids", "text"])
 
-    return F.arrow_udf(decoded, "string")(ids)
+    return F.arrow_udf(both, "struct<ids: array<int>, text: string>")(text)

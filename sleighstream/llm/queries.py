@@ -46,12 +46,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     path = tokenizer or word_vocabulary()
-    docs = table(spark, folder, "documents").select("doc_id", bpe.encode(spark, F.col("text"), path).alias("ids"))
-    return docs.select(
+    done = table(spark, folder, "documents").select("doc_id", bpe.round_trip(spark, F.col("text"), path).alias("done"))
+    return done.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("done.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("done.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("done.text", 256).alias("decoded_sha256"),
     )
 
 

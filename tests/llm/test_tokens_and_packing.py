@@ -1,3 +1,4 @@
+import hashlib
 import os
 import zlib
 
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sleighstream.llm import bpe, packing
+from sleighstream.llm import bpe, packing, queries
 from tests.llm.rows import ODD, documents, sentence
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -33,6 +34,17 @@ def test_ids_and_decoded_text_equal_the_library(spark, library):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_of_every_document(spark, library, tmp_path, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE", 4)
+    documents(spark, list(enumerate(TEXTS))).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.token_round_trip(spark, str(tmp_path), PATH).collect()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        ids = library.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids
+        texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        assert tuple(row)[1:] == (len(ids), *[hashlib.sha256(t.encode()).hexdigest() for t in texts])
+
+
 def test_decoding_null_gives_null(spark):
     ids = spark.createDataFrame([(None,), ([],)], "ids array<int>")
     assert [r[0] for r in ids.select(bpe.decode(spark, F.col("ids"), PATH)).collect()] == [None, ""]
