@@ -49,7 +49,9 @@ class LibraryVocabulary(bpe.Vocabulary):
         self.letters = bpe.byte_letters()
 
     def encode_word(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenize("".join([self.letters[b] for b in word.encode()]))]
+        # Printable ASCII stands for itself.
+        letters = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
+        return [token.id for token in self.tokenize(letters)]
 
 
 @lru_cache(maxsize=2)
