@@ -2,9 +2,10 @@
 
 A linear model over the look of a text (punctuation, capitals, repetition) is
 fitted by minimising the non-negative unbiased risk: trusted good texts are the
-positives, any text is unlabelled, and the share of good texts among all is
-estimated beforehand.  No text has to be labelled as bad for that; where some
-are, they only set the scale of the score.
+positives, and any text is unlabelled.  No text has to be labelled as bad.  The
+class prior, the share of good texts among all, is estimated from the same two samples: among
+the texts with the highest scores nearly all are good, so there the unlabelled texts
+are as many as the positives times the prior.
 """
 
 from __future__ import annotations
@@ -113,46 +114,73 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return QualityModel(weights, w[-1] - float(mean @ weights), prior)
 
 
-def calibrate(model: QualityModel, x: np.ndarray, good: np.ndarray) -> None:
-    """Sets the score's scale so that it reads as the chance of being good, by a logistic fit on labelled rows."""
-    margin = model.margin(x)
-    a, b = 1 / max(float(margin.std()), 1e-3), 0.0
-    target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from the margins of texts that the model hasn't seen.
+
+    Above any margin that share is at most the ratio of unlabelled to positive texts there.
+    The smallest ratio counts, with an allowance for chance where few texts are left.
+    """
+    at = np.unique(np.quantile(positive, np.linspace(0, 0.95, 200)))
+    above = [1 - np.searchsorted(np.sort(margins), at) / len(margins) for margins in (unlabelled, positive)]
+    chance = sum(np.sqrt(np.log(40) / 2 / len(margins)) for margins in (unlabelled, positive))
+    best = np.argmin((above[0] + chance) / above[1])
+    return float(np.clip(above[0][best] / above[1][best], 0.001, 0.999))
+
+
+def calibrate(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray) -> None:
+    """Sets the score's scale so that it reads as the chance of being good.
+
+    Under the logistic loss the unbiased risk is convex in scale and shift, and its minimum is found by
+    Newton's method.
+    """
+    p, u = (np.column_stack([model.margin(x), np.ones(len(x))]) for x in (positive, unlabelled))
+    scale = np.array([1 / max(float(u[:, 0].std()), 1e-3), 0.0])
+    wanted, ridge = model.prior * p.mean(0), np.array([1e-3, 1e-4])
     for _ in range(50):
-        s = _sigmoid(a * margin + b)
-        h, r = s * (1 - s) + 1e-9, s - target
-        hessian = np.array([[(h * margin**2).sum() + 1e-3, (h * margin).sum()], [(h * margin).sum(), h.sum() + 1e-3]])
-        a, b = np.array([a, b]) - np.clip(np.linalg.solve(hessian, [(r * margin).sum(), r.sum()]), -2, 2)
-    model.scale = (max(float(a), 1e-3), float(b))
+        s = _sigmoid(u @ scale)
+        hessian = (u * (s * (1 - s) + 1e-9)[:, None]).T @ u / len(u) + np.diag(ridge)
+        scale = scale - np.clip(np.linalg.solve(hessian, (u * s[:, None]).mean(0) - wanted + ridge * scale), -2, 2)
+    model.scale = (max(float(scale[0]), 1e-3), float(scale[1]))
 
 
-def fit(labelled: DataFrame, unlabelled: DataFrame, texts: int = TRAINING_TEXTS) -> QualityModel:
-    """A model from ``labelled`` (text, good: boolean) and ``unlabelled`` (text); NULL texts count as empty.
+def fit_samples(positive: np.ndarray, unlabelled: np.ndarray, rounds: int = 4) -> QualityModel:
+    """A model from the features of good and of any texts.
 
-    About ``texts`` rows of either, picked by a hash of the text, are turned
-    into features by the executors and fitted on the driver.  The prior is the
-    share of good rows among all labelled ones.  Without labelled rows of both
-    kinds the score keeps the scale of the risk.
+    Prior and weights are found in turns: one half of the texts fits a model under the prior
+    known so far, and the other half corrects the prior.
     """
-    def sample(rows: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        share = min(1.0, texts / max(rows.count(), 1))
-        picked = rows.where(F.pmod(F.xxhash64("text", F.lit("pick")), F.lit(1_000_000)) < 1_000_000 * share)
-        look = F.arrow_udf(lambda t: pa.array([f.tobytes() for f in features(t)], pa.binary()), "binary")("text")
-        got = picked.select(look.alias("look"), *columns).collect()
-        return np.array([np.frombuffer(r["look"], np.float32) for r in got]).reshape(-1, SHAPES + 2), np.array([r[-1] for r in got])
-
-    shares = labelled.agg(F.avg(F.col("good").cast("int")).alias("prior")).first()
-    if shares["prior"] is None or not shares["prior"]:
-        raise ValueError("no good text to learn from")
-    prior = min(shares["prior"], 0.99)
-    x, good = sample(labelled, ["good"])
-    good = good.astype(bool)
-    model = minimise_risk(x[good], sample(unlabelled.select("text"), [])[0], prior)
-    if good.any() and not good.all():
-        calibrate(model, x, good)
+    prior = 0.5
+    if min(len(positive), len(unlabelled)) > 1:
+        for _ in range(rounds):
+            half = minimise_risk(positive[::2], unlabelled[::2], prior)
+            prior = estimated_prior(half.margin(positive[1::2]), half.margin(unlabelled[1::2]))
+    model = minimise_risk(positive, unlabelled, prior)
+    calibrate(model, positive, unlabelled)
     return model
 
 
+def fit(good: DataFrame, unlabelled: DataFrame, texts: int = TRAINING_TEXTS) -> QualityModel:
+    """A model from trusted good texts and unlabelled ones, both in a column ``text``; NULL counts as empty.
+
+    About ``texts`` different texts of either, picked by a hash of the text, are turned
+    into features by the executors and fitted on the driver.  Without any good or unlabelled text
+    nothing is learned, and every text has the score 0.5.
+    """
+    def sample(rows: DataFrame) -> np.ndarray:
+        rows = rows.select(F.coalesce("text", F.lit("")).alias("text"))
+        different = rows.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+        picked = rows.where(F.pmod(F.xxhash64("text", F.lit("pick")), F.lit(1_000_000)) < 1_000_000 * min(1.0, texts / max(different, 1)))
+        look = F.arrow_udf(lambda t: pa.array([f.tobytes() for f in features(t)], pa.binary()), "binary")("text")
+        found = picked.distinct().select(F.xxhash64("text").alias("place"), look.alias("look")).collect()
+        found = [np.frombuffer(r["look"], np.float32) for r in sorted(found, key=lambda r: r["place"])]
+        return np.array(found).reshape(-1, SHAPES + 2)
+
+    positive, any_text = sample(good), sample(unlabelled)
+    if not len(positive) or not len(any_text):
+        return QualityModel(np.zeros(SHAPES + 2), 0.0, 0.5)
+    return fit_samples(positive, any_text)
+
+
 def score(docs: DataFrame, model: QualityModel, text: Column) -> Column:
     """The chance, 0 to 1, that each whole text is good; NULL counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

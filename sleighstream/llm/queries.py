@@ -56,11 +56,14 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being good text; a quarter of the ids is held out from learning."""
+    """Each document's chance of being good text; a quarter of the ids is held out from learning.
+
+    Only labels of good documents are used.  Without any, all scores are 0.5.
+    """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    labels = table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good")).dropna()
-    model = quality.fit(docs.where(~held_out).join(labels, "doc_id").select("text", "good"), docs)
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    model = quality.fit(docs.where(~held_out).join(good, "doc_id", "left_semi"), docs)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -85,7 +88,10 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language; a third of the ids is held out from learning."""
+    """Each document's language; a third of the ids is held out from learning.
+
+    Without labelled documents to learn from, all are ``und`` with score 0.
+    """
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     filters = language_id.fit(docs.where(~held_out))

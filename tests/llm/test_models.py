@@ -77,6 +77,60 @@ def test_held_out_quality(spark):
     assert found["score"].between(0, 1).all()
 
 
+def test_good_and_unlabelled_texts_suffice(spark):
+    """Without any text labelled as bad, the share of good texts is found and bad ones are told apart."""
+    docs = queries.table(spark, DATA, "documents").select("doc_id", "text")
+    labels = queries.table(spark, DATA, "labels").where("quality is not null")
+    held_out = queries.fold("doc_id", 4) == 2
+    model = quality.fit(docs.where(~held_out).join(labels.where("quality = 1"), "doc_id", "left_semi"), docs.where(~held_out))
+    share = labels.agg(F.avg("quality")).first()[0]
+    assert abs(model.prior - share) < 0.05
+    found = docs.where(held_out).join(labels, "doc_id").select("quality", quality.score(docs, model, F.col("text")).alias("score")).toPandas()
+    good, bad = (found[found["quality"] == q]["score"].to_numpy() for q in (1, 0))
+    assert (good[:, None] > bad).mean() > 0.95
+    assert abs(found["score"].mean() - share) < 0.05
+
+
+def test_nothing_to_learn_from(spark):
+    nothing, some = spark.createDataFrame([], "text string"), spark.createDataFrame([("a",), (None,)], "text string")
+    for good, any_text in [(nothing, some), (some, nothing)]:
+        model = quality.fit(good, any_text)
+        assert [r[0] for r in some.select(quality.score(some, model, F.col("text"))).collect()] == [0.5, 0.5]
+    assert 0 <= quality.fit(some, some).score(pa.array(["b"]))[0] <= 1
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    for name, columns in [("documents", "doc_id long, text string, lang string"), ("labels", "doc_id long, quality int")]:
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert queries.quality_scores(spark, str(tmp_path)).count() == queries.document_languages(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("prior", [0.1, 0.5, 0.9])
+def test_the_prior_is_found_for_any_share(prior):
+    rng = np.random.default_rng(2)
+    positive, n = rng.normal(2, 1, (3000, 4)), int(3000 * prior)
+    unlabelled = np.vstack([rng.normal(2, 1, (n, 4)), rng.normal(-2, 1, (3000 - n, 4))])
+    assert abs(quality.fit_samples(positive, rng.permutation(unlabelled)).prior - prior) < 0.05
+
+
+def test_a_step_follows_the_gradient_of_the_risk():
+    """The first step moves every weight against the slope of the risk, as plain differences give it."""
+    rng = np.random.default_rng(3)
+    p, u, prior = rng.normal(0.5, 1, (40, 3)), rng.normal(0, 1, (60, 3)), 0.4
+    x = np.vstack([p, u])
+    mean, spread = x.mean(0), x.std(0) + 0.02
+
+    def risk(w):
+        margin = [((rows - mean) / spread) @ w[:3] + w[3] for rows in (p, u)]
+        minus = [1 / (1 + np.exp(-m)) for m in margin]  # the loss of calling a text good when it is bad
+        return prior * (1 - minus[0]).mean() + max(0, minus[1].mean() - prior * minus[0].mean())
+
+    slope = np.array([(risk(d) - risk(-d)) / 2e-5 for d in np.eye(4) * 1e-5])
+    one = quality.minimise_risk(p, u, prior, steps=1)
+    moved = one.weights * spread
+    assert (np.sign(moved) == -np.sign(slope[:3])).all()
+
+
 def test_the_risk_of_bad_text_never_turns_negative():
     rng = np.random.default_rng(1)
     good, bad = rng.normal(1, 1, (400, 5)), rng.normal(-1, 1, (400, 5))
