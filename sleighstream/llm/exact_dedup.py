@@ -100,6 +100,9 @@ def _told_apart(recipes: DataFrame, conflicts: DataFrame, hash_bits: int) -> Dat
 
 
 def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; see ``duplicate_classes``."""
-    kept = duplicate_classes(docs, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """One document of each distinct text, with all its columns; see ``duplicate_classes`` for which one."""
+    kept = duplicate_classes(docs, id_column, text_column).where("kept")
+    kept = kept.select(F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
+    marked = docs.withColumn("_text", F.sha2(normalised(F.col(text_column)), 256))
+    same = marked[id_column].eqNullSafe(kept["_kept_id"]) & (marked["_text"] == kept["_kept_text"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, "_text"]).select(*docs.columns)

@@ -109,11 +109,12 @@ class LanguageFilters:
             hits, total = self.hits(texts)
             false = self.false_positives()[:, None]
             share = np.maximum(hits / np.maximum(total, 1) - false, 0) / (1 - false)
+            known = np.where(letters, share.max(0), 0.0)
             score = np.where(letters, share.max(0) ** 2 / np.maximum((share**2).sum(0), 1e-12), 0.0)
             language = np.where(letters, np.array(self.languages, object)[share.argmax(0)], UNKNOWN)
         else:
-            language, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score)], ["language", "score"])
+            language, score, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
+        return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score), pa.array(known)], ["language", "score", "known"])
 
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS) -> LanguageFilters:
@@ -149,11 +150,12 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, text: Column) -> Column:
-    """Struct (language, score) for each whole text.
+    """Struct (language, score, known) for each whole text.
 
-    ``score`` is the winner's part of all languages' squared shares, 0 to 1.
+    ``score`` is the winner's part of all languages' squared shares, 0 to 1, and ``known`` the share of
+    the text's n-grams that the winner has; it is small in languages that no filter was fitted for.
     Texts that are NULL or have no letter are ``und`` with score 0; a text
     without any known n-gram gets the first language with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)  # 2 MB, whatever the data
-    return F.arrow_udf(lambda texts: shared.value.predict(texts), "struct<language: string, score: double>")(text)
+    return F.arrow_udf(lambda texts: shared.value.predict(texts), "struct<language: string, score: double, known: double>")(text)

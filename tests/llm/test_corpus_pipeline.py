@@ -31,3 +31,19 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_only_known_languages_stay(spark, tmp_path):
+    taught = [(i, sentence(i, 30), "en") for i in range(40)] + [(i, sentence(i, 30)[::-1], "ne") for i in range(40, 80)]
+    other = [(90, "Шла Саша по шоссе и сосала сушку, а потом пошла домой", None), (91, "qzxjv wqkzx jjqxv " * 5, None), (92, "Ok.", None)]
+    docs = spark.createDataFrame(taught + other, "doc_id long, text string, lang string")
+    left = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()}
+    assert left == {*range(80), 92}
+    left = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path), ["ne"]).collect()}
+    assert left - {92} == {*range(40, 80)}
+
+
+def test_one_of_several_equal_rows_stays(spark, tmp_path):
+    docs = documents(spark, [(1, "a  b"), (1, "a b"), (1, "other"), (None, "a b"), (None, "c"), (None, "c"), (2, "a\nb")])
+    left = corpus_pipeline.exact_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted((str(r["doc_id"]), r["text"].split()[0]) for r in left) == [("1", "a"), ("1", "other"), ("None", "c")]

@@ -30,7 +30,7 @@ def test_texts_without_letters_have_no_language(spark):
     found = docs.select("doc_id", "text", language_id.identify(docs, filters, F.col("text")).alias("found")).collect()
     for row in found:
         if row["text"] is None or not any(c.isalpha() for c in row["text"]):
-            assert row["found"] == ("und", 0.0)
+            assert row["found"] == ("und", 0.0, 0.0)
         else:
             assert row["found"]["language"] in ("de", "en")
     assert {r["doc_id"]: r["found"]["language"] for r in found if r["doc_id"] in (21, 22)} == {21: "en", 22: "de"}
@@ -38,7 +38,7 @@ def test_texts_without_letters_have_no_language(spark):
 
 def test_without_labelled_text_no_language_is_known(spark):
     filters = language_id.fit(spark.createDataFrame([(None, "en"), ("x", None)], "text string, lang string"))
-    assert filters.predict(pa.array(["some words", None])).to_pylist() == [{"language": "und", "score": 0.0}] * 2
+    assert filters.predict(pa.array(["some words", None])).to_pylist() == [{"language": "und", "score": 0.0, "known": 0.0}] * 2
 
 
 def test_more_languages_than_one_word_has_bits(spark):
