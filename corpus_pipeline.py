@@ -15,12 +15,25 @@ from sleighstream.llm import exact_dedup, language_id, packing, queries, shingle
 from sleighstream.session import run_dir
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a recognisable language; those without text or without any letter go."""
-    if docs.select("text", "lang").dropna().isEmpty():
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+#: A document stays if its language has this share of its five-letter sequences.  Ordinary text has
+#: over 0.8 of them, text in a language that the corpus doesn't teach next to none.
+KNOWN = 0.15
+#: Shorter documents have too few of them to tell.
+SHORT = 20
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: list[str] | None = None) -> DataFrame:
+    """Documents in ``languages``, by default all that the corpus has labels for.
+
+    Those without text or any letter go, and so do those in other languages and in none.
+    """
     filters = language_id.fit(docs)
-    return docs.where(language_id.identify(docs, filters, F.col("text"))["language"] != language_id.UNKNOWN)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, filters, F.col("text"))
+    told = (found["known"] >= KNOWN) | (F.length("text") < SHORT)
+    wanted = found["language"].isin(languages) if languages else found["language"] != language_id.UNKNOWN
+    return docs.where(told & wanted)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
