@@ -114,6 +114,7 @@ def late_arrival_audit(
     groups = validated.groupBy("committed_at", F.window(EVENT_TIME, window).alias("_w")).agg(
         F.count(F.lit(1)).alias("_n"), F.max(EVENT_TIME).alias("_newest")
     )
+    groups = cut_lineage(groups)  # the quantiles and both branches below read it
     commits = groups.groupBy("committed_at").agg(F.max("_newest").alias("_newest"))
     commits = commits.withColumn("_t", F.unix_micros("committed_at").cast("double"))
     probabilities = [i / commit_buckets for i in range(1, commit_buckets)]

@@ -221,14 +221,20 @@ def closed_windows(
     return rolled.filter(F.col("window_end") <= micros_literal(cutoff))
 
 
-def gold_batch(silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY) -> DataFrame:
+def gold_batch(
+    silver: DataFrame, table: GoldTable, delay: str = WATERMARK_DELAY, columns: list[str] | None = None
+) -> DataFrame:
     """Batch equivalent of the finished gold stream: closed windows only, no row late.
 
     The roll-up, one row per window and key, is written once; the newest event
     time and everything that a query derives from the table come from that
     copy, so silver is read once and no task sees all rows of the table.
+    ``columns`` names the measures that are wanted; others are not computed.
     """
     measures = table.measures(False) + [F.max(EVENT_TIME).alias("_newest_event")]
     stamp = F.current_timestamp().alias("calculated_at")
-    rolled = cut_lineage(tumble(silver, table.size, table.keys, measures, extra=(stamp,)))
+    rolled = tumble(silver, table.size, table.keys, measures, extra=(stamp,))
+    if columns is not None:
+        rolled = rolled.select("window_start", "window_end", *table.keys, *columns, "_newest_event")
+    rolled = cut_lineage(rolled)
     return closed_windows(rolled.drop("_newest_event"), latest_micros(rolled, "_newest_event"), delay)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km
@@ -132,41 +132,46 @@ def optimize_route_order(raw: DataFrame, directory: DataFrame, order: int = 10)
             F.coalesce("_dlon", "longitude").alias("lon"),
         )
     )
-    firsts = located.groupBy("route_id").agg(F.min("stop_index").alias("_first"))
     gridded = located.withColumns(
         {
             "_gx": _grid(F.col("lon"), -180.0, 180.0, order),
             "_gy": _grid(F.col("lat"), -90.0, 90.0, order),
         }
     )
-    curved = with_hilbert_index(gridded, "_gx", "_gy", "_curve", order)
-    keyed = curved.join(firsts, "route_id").withColumn(
-        "_rank",
-        F.when(F.col("stop_index") == F.col("_first"), F.lit(-1).cast("long"))
-        .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit(1 << (2 * order)).cast("long"))
-        .otherwise(F.col("_curve")),
-    ).drop("_gx", "_gy", "_curve", "_first")
-    # Four branches read the keyed stops; compute them once.
-    keyed = cut_lineage(keyed)
-
-    # Hot routes, found once per ordering and shared by its two operators.
-    by_index = find_hot_keys(keyed, "route_id", "stop_index")
-    by_curve = find_hot_keys(keyed, "route_id", "_rank")
-
-    def tour_length(order_cols: list[str], label: str, hot: HotKeys) -> DataFrame:
-        paired = previous_values(keyed, "route_id", order_cols, ["lat", "lon"], prefix="_p_", hot=hot)
-        leg = F.coalesce(
-            haversine_km(F.col("_p_lat"), F.col("_p_lon"), F.col("lat"), F.col("lon")), F.lit(0.0)
+    # The stops are read again for each ordering; compute them once.
+    stops = cut_lineage(with_hilbert_index(gridded, "_gx", "_gy", "_curve", order).drop("_gx", "_gy"))
+    nowhere = F.col("lat").isNull() | F.col("lon").isNull()
+    curve = F.when(nowhere, F.lit(1 << (2 * order)).cast("long")).otherwise(F.col("_curve"))
+
+    by_index = find_hot_keys(stops, "route_id", "stop_index")
+    if by_index.stats is None:
+        # Every route fits in one task: all windows below share a single exchange.
+        route = Window.partitionBy("route_id")
+        first = F.col("stop_index") == F.min("stop_index").over(route)
+        keyed = stops.withColumn("_rank", F.when(first, -1).otherwise(curve))
+        for name, columns in (("original", ["stop_index"]), ("candidate", ["_rank", "stop_index"])):
+            ordered = route.orderBy(*columns)
+            leg = haversine_km(F.lag("lat").over(ordered), F.lag("lon").over(ordered), F.col("lat"), F.col("lon"))
+            keyed = keyed.withColumns({f"_{name}_leg": F.coalesce(leg, F.lit(0.0)), f"_{name}_pos": F.row_number().over(ordered)})
+        positioned = keyed.withColumns({f"{name}_km": F.sum(f"_{name}_leg").over(route) for name in ("original", "candidate")})
+    else:
+        firsts = stops.groupBy("route_id").agg(F.min("stop_index").alias("_first"))
+        ranked = stops.join(firsts, "route_id")
+        keyed = cut_lineage(ranked.withColumn("_rank", F.when(F.col("stop_index") == F.col("_first"), -1).otherwise(curve)).drop("_first"))
+        by_curve = find_hot_keys(keyed, "route_id", "_rank")
+
+        def tour_length(order_cols: list[str], label: str, hot: HotKeys) -> DataFrame:
+            paired = previous_values(keyed, "route_id", order_cols, ["lat", "lon"], prefix="_p_", hot=hot)
+            leg = F.coalesce(haversine_km(F.col("_p_lat"), F.col("_p_lon"), F.col("lat"), F.col("lon")), F.lit(0.0))
+            return paired.groupBy("route_id").agg(F.sum(leg).alias(label))
+
+        totals = tour_length(["stop_index"], "original_km", by_index).join(
+            tour_length(["_rank", "stop_index"], "candidate_km", by_curve), "route_id"
         )
-        return paired.groupBy("route_id").agg(F.sum(leg).alias(label))
-
-    totals = tour_length(["stop_index"], "original_km", by_index).join(
-        tour_length(["_rank", "stop_index"], "candidate_km", by_curve), "route_id"
-    )
-    positioned = row_positions(keyed, "route_id", ["_rank", "stop_index"], "_candidate_pos", hot=by_curve)
-    positioned = row_positions(positioned, "route_id", ["stop_index"], "_original_pos", hot=by_index)
+        positioned = row_positions(keyed, "route_id", ["_rank", "stop_index"], "_candidate_pos", hot=by_curve)
+        positioned = row_positions(positioned, "route_id", ["stop_index"], "_original_pos", hot=by_index).join(totals, "route_id")
     use_candidate = F.col("candidate_km") < F.col("original_km")
-    return positioned.join(totals, "route_id").select(
+    return positioned.select(
         "route_id",
         "stop_index",
         (F.when(use_candidate, F.col("_candidate_pos")).otherwise(F.col("_original_pos")) - 1)

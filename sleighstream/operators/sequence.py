@@ -21,15 +21,18 @@ DEFAULT_MAX_ROWS_PER_GROUP = 2_000_000
 # Smallest support Spark's frequent-items sketch accepts.
 MIN_SKETCH_SUPPORT = 1e-4
 
-_HELPERS = ["_rows", "_lo", "_hi", "_pieces", "_lead", "_piece"]
+# Pieces that one key is cut into, at most.
+MAX_PIECES = 4096
+
+_HELPERS = ["_rows", "_cuts", "_lead", "_piece"]
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """Result of hot-key detection for one key and leading order column.
 
-    ``stats`` holds one row per hot key (row count and range of the lead),
-    or is None when no key is hot.  Detect once with ``find_hot_keys`` and
+    ``stats`` holds one row per hot key (row count and the lead's values
+    where its pieces begin), or is None when no key is hot.  Detect once with ``find_hot_keys`` and
     pass it to several operators over the same rows and ordering.
     """
 
@@ -72,7 +75,10 @@ def hot_key_stats(
     max_rows_per_group: int,
     probe: DataFrame | None = None,
 ) -> DataFrame | None:
-    """Row count and range of ``lead`` for each key holding more than ``max_rows_per_group`` rows.
+    """Row count and cuts of ``lead`` for each key holding more than ``max_rows_per_group`` rows.
+
+    The cuts are approximate quantiles, so each piece has about as many rows, however the
+    values lie; rows with equal leads stay together.
 
     ``probe`` may name a cheaper frame whose rows per key are at least those
     of ``df`` (such as the raw rows ``df`` was aggregated or filtered from);
@@ -102,16 +108,15 @@ def hot_key_stats(
     spark = df.sparkSession
     picked = spark.createDataFrame([(k,) for k in candidates], df.select(key).schema)
     lead_num = _lead_number(df, lead)
+    # Enough cuts for the largest possible key; a smaller one has more pieces than it needs.
+    pieces = min(-(-total // max_rows_per_group), MAX_PIECES)
+    shares = [i / pieces for i in range(1, pieces)]
+    accuracy = max(10_000, 4 * pieces)
     return (
         df.join(F.broadcast(picked), on=key, how="left_semi")
         .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min(lead_num).alias("_lo"),
-            F.max(lead_num).alias("_hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("_rows"), F.percentile_approx(lead_num, shares, accuracy).alias("_cuts"))
         .filter(F.col("_rows") > max_rows_per_group)
-        .withColumn("_pieces", F.ceil(F.col("_rows") / F.lit(max_rows_per_group)))
     )
 
 
@@ -124,14 +129,13 @@ def _split(df: DataFrame, key: str, lead: str, stats: DataFrame) -> DataFrame:
     """
     # At most rows / max_rows_per_group keys qualify, so this side is small.
     tagged = df.join(F.broadcast(stats), on=key, how="left").withColumn("_lead", _lead_number(df, lead))
-    width = (F.col("_hi") - F.col("_lo")) / F.col("_pieces")
-    piece = (
-        F.when(F.col("_rows").isNull(), F.lit(0))
-        .when(F.col("_lead").isNull() | (width <= 0), F.lit(0))
-        .otherwise(F.least(F.floor((F.col("_lead") - F.col("_lo")) / width) + 1, F.col("_pieces")))
-        .cast("long")
-    )
-    return tagged.withColumn("_piece", piece)
+    # How many cuts are smaller, by binary search: one projection per halving.
+    tagged, step = tagged.withColumn("_piece", F.lit(0)), MAX_PIECES // 2
+    while step:
+        further = F.get("_cuts", F.col("_piece") + step - 1) < F.col("_lead")
+        tagged, step = tagged.withColumn("_piece", F.col("_piece") + F.when(further, step).otherwise(0)), step // 2
+    whole = F.col("_rows").isNull() | F.col("_lead").isNull()
+    return tagged.withColumn("_piece", F.when(whole, 0).otherwise(F.col("_piece") + 1).cast("long"))
 
 
 def previous_values(

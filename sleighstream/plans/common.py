@@ -21,6 +21,6 @@ def silver(spark: SparkSession, folder: str, table: str = "delivery_events") ->
     return refine(source(spark, folder, table))
 
 
-def gold(spark: SparkSession, folder: str, table: GoldTable) -> DataFrame:
-    """A gold roll-up as the finished stream leaves it (closed windows only)."""
-    return gold_batch(silver(spark, folder), table)
+def gold(spark: SparkSession, folder: str, table: GoldTable, *columns: str) -> DataFrame:
+    """A gold roll-up as the finished stream leaves it (closed windows only), with all or just some measures."""
+    return gold_batch(silver(spark, folder), table, columns=list(columns) or None)

@@ -293,12 +293,18 @@ def status_breakdown(silver: DataFrame, now: Moment = None) -> DataFrame:
 
 def progress_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs of the newest ten-minute progress window."""
-    return progress_kpis(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = [
+        "period_deliveries", "period_gifts", "period_successful", "period_delayed",
+        "success_rate_percentage", "delay_rate_percentage", "avg_time_to_delivery_minutes",
+        "period_distance_km", "avg_reindeer_speed", "avg_magic_level",
+    ]
+    return progress_kpis(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 def completion_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Completion rate and status counts of the newest one-minute windows, newest first."""
-    return completion_trend(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = ["completion_percentage", "total_deliveries", "successful_deliveries", "delayed_deliveries"]
+    return completion_trend(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def regions_latest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +314,11 @@ def regions_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gift_types_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gift types of the newest five-minute window, busiest first."""
-    return gift_types_latest(common.gold(spark, folder, BY_GIFT_TYPE))
+    measures = [
+        "total_deliveries", "total_gifts", "avg_delivery_time", "avg_adjusted_delivery_time",
+        "success_rate_percentage",
+    ]
+    return gift_types_latest(common.gold(spark, folder, BY_GIFT_TYPE, *measures))
 
 
 def top_cities_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,17 +343,23 @@ def weather_impact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def distance_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-window distance, deliveries and mean leg; the oldest windows unless ``newest``."""
-    return distance_trend(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = ["total_distance_traveled_km", "total_deliveries", "avg_distance_km"]
+    return distance_trend(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def fleet_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Speed, magic level and distance of the newest one-minute window."""
-    return fleet_performance(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = [
+        "avg_reindeer_speed_kmh", "avg_magic_level", "total_distance_traveled_km",
+        "avg_delivery_time_seconds",
+    ]
+    return fleet_performance(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def success_delay_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Success and delay rates of the newest ten-minute windows, newest first."""
-    return success_delay_trend(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = ["success_rate_percentage", "delay_rate_percentage", "period_deliveries"]
+    return success_delay_trend(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 def geo_heatmap_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +374,11 @@ def status_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_card_job(spark: SparkSession, folder: str) -> DataFrame:
     """The newest ten-minute window as text with units."""
-    return summary_card(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = [
+        "period_deliveries", "success_rate_percentage", "avg_time_to_delivery_minutes",
+        "period_distance_km", "avg_reindeer_speed",
+    ]
+    return summary_card(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 # --- DuckDB statements of the same queries (tests) ---------------------------

@@ -99,9 +99,9 @@ def gold_freshness_one_pass(
     """Newest closed window and row count of every gold table, from one scan of silver.
 
     Each gold table's rows are the (window, keys) groups with rows whose
-    window has closed.  All of them come out of one grouping-sets
-    aggregation (rows are expanded in memory and combined before the
-    shuffle), so silver is read once instead of once per table.
+    window has closed.  Silver is read once and reduced to the smallest
+    windows; all tables' groups then come out of one grouping-sets
+    aggregation over those.  The sizes must be multiples of the smallest.
     """
     sizes = sorted({t.size for t in tables}, key=lambda z: as_timedelta(z))
     window_col = {size: f"_w{i}" for i, size in enumerate(sizes)}
@@ -113,9 +113,9 @@ def gold_freshness_one_pass(
         micros = F.unix_micros(EVENT_TIME)
         return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
-    rows = silver.select(
-        EVENT_TIME, *keys, *[window_start(z).alias(window_col[z]) for z in sizes]
-    )
+    # First one row per smallest window and keys, so that few rows are expanded.
+    first = silver.groupBy(*keys, window_start(sizes[0]).alias("_first")).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
+    rows = first.select(EVENT_TIME, *keys, *[window_start(z).alias(window_col[z]) for z in sizes])
     sets = [[window_col[t.size], *t.keys] for t in tables]
     groups = cut_lineage(
         rows.groupingSets(sets, *columns).agg(F.grouping_id(*columns).alias("_gid"), F.max(EVENT_TIME).alias("_newest"))

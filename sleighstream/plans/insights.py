@@ -230,17 +230,25 @@ def gift_type_duration_extremes(silver: DataFrame) -> DataFrame:
 
 def cumulative_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals of deliveries, gifts and distance across one-minute windows."""
-    return cumulative_totals(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = ["total_deliveries", "total_gifts_delivered", "total_distance_traveled_km"]
+    return cumulative_totals(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def kpi_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each progress KPI from the previous non-empty ten-minute window."""
-    return kpi_deltas(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = [
+        "period_deliveries", "success_rate_percentage", "delay_rate_percentage",
+        "avg_time_to_delivery_minutes", "period_distance_km", "avg_reindeer_speed", "avg_magic_level",
+    ]
+    return kpi_deltas(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 def kpi_status_grades_job(spark: SparkSession, folder: str) -> DataFrame:
     """Grade the newest ten-minute window against colour bands and targets (NULL stays NULL)."""
-    return kpi_status_grades(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = [
+        "success_rate_percentage", "avg_time_to_delivery_minutes", "avg_reindeer_speed", "avg_magic_level",
+    ]
+    return kpi_status_grades(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 def filtered_events_slice_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +259,8 @@ def filtered_events_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 def delay_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """High regional delay rates and sharp magic-level drops in the closed gold windows."""
     silver = common.silver(spark, folder)
-    return delay_alerts(gold_batch(silver, BY_REGION), gold_batch(silver, OVERALL_PROGRESS))
+    regions = gold_batch(silver, BY_REGION, columns=["delayed_deliveries", "total_deliveries"])
+    return delay_alerts(regions, gold_batch(silver, OVERALL_PROGRESS, columns=["avg_magic_level"]))
 
 
 def delay_drivers_job(spark: SparkSession, folder: str) -> DataFrame:

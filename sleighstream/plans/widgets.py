@@ -175,27 +175,35 @@ def map_points(silver: DataFrame, now: Moment = None) -> DataFrame:
 
 def kpi_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """The six single-number tiles of the newest ten-minute window."""
-    return kpi_tiles(common.gold(spark, folder, OVERALL_PROGRESS))
+    measures = [
+        "success_rate_percentage", "period_deliveries", "avg_time_to_delivery_minutes",
+        "period_distance_km", "avg_reindeer_speed", "avg_magic_level",
+    ]
+    return kpi_tiles(common.gold(spark, folder, OVERALL_PROGRESS, *measures))
 
 
 def rate_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Success and delay rate per one-minute window; the oldest windows unless ``newest``."""
-    return rate_trend(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = ["completion_percentage", "delayed_deliveries", "total_deliveries"]
+    return rate_trend(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def region_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, gifts and success rate per region in the newest five-minute window."""
-    return region_bars(common.gold(spark, folder, BY_REGION))
+    measures = ["total_deliveries", "total_gifts", "success_rate_percentage"]
+    return region_bars(common.gold(spark, folder, BY_REGION, *measures))
 
 
 def gift_type_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries and mean duration per gift type in the newest five-minute window."""
-    return gift_type_bars(common.gold(spark, folder, BY_GIFT_TYPE))
+    measures = ["total_deliveries", "avg_delivery_time"]
+    return gift_type_bars(common.gold(spark, folder, BY_GIFT_TYPE, *measures))
 
 
 def city_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked top ``k`` cities of the newest fifteen-minute window."""
-    return city_leaderboard(common.gold(spark, folder, TOP_CITIES))
+    measures = ["total_deliveries", "total_gifts", "avg_delivery_time"]
+    return city_leaderboard(common.gold(spark, folder, TOP_CITIES, *measures))
 
 
 def live_feed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +223,8 @@ def weather_pie_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def distance_area_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distance and deliveries per one-minute window; the oldest windows unless ``newest``."""
-    return distance_area(common.gold(spark, folder, SUMMARY_REALTIME))
+    measures = ["total_distance_traveled_km", "total_deliveries"]
+    return distance_area(common.gold(spark, folder, SUMMARY_REALTIME, *measures))
 
 
 def map_points_job(spark: SparkSession, folder: str) -> DataFrame:

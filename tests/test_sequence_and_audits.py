@@ -186,3 +186,26 @@ def test_one_pass_gold_freshness_matches_per_table(spark, name):
     assert_same_rows(gold_freshness_one_pass(silver).toPandas(), per_table.toPandas())
     empty = gold_freshness_one_pass(silver.limit(0)).collect()
     assert len(empty) == 5 and all(r["record_count"] == 0 and r["latest_window"] is None for r in empty)
+
+
+def test_hot_keys_split_evenly_despite_stray_values(spark):
+    from sleighstream.operators.sequence import _split, hot_key_stats
+
+    rows = [("hot", i) for i in range(1000)] + [("hot", -(10**12)), ("hot", 10**12), ("hot", None), ("cold", 5)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    pieces = _split(df, "k", "t", hot_key_stats(df, "k", "t", 100)).where("k = 'hot'").groupBy("_piece").agg(F.count("t").alias("n"), F.min("t").alias("t"))
+    sizes = {r["_piece"]: r for r in pieces.collect()}
+    assert len(sizes) >= 10 and max(r["n"] for r in sizes.values()) <= 120
+    ordered = [sizes[p]["t"] for p in sorted(sizes) if sizes[p]["t"] is not None]
+    assert ordered == sorted(ordered)
+
+
+def test_split_routes_are_reordered_like_whole_ones(spark, monkeypatch):
+    from functools import partial
+
+    from sleighstream.operators import routes
+
+    raw, directory = (read_table(spark, folder("sf0.001"), t) for t in ("delivery_events", "city_directory"))
+    whole = routes.optimize_route_order(raw, directory).toPandas()
+    monkeypatch.setattr(routes, "find_hot_keys", partial(routes.find_hot_keys, max_rows_per_group=25))
+    assert_same_rows(routes.optimize_route_order(raw, directory).toPandas(), whole)
