@@ -159,20 +159,26 @@ def fit_samples(positive: np.ndarray, unlabelled: np.ndarray, rounds: int = 4) -
     return model
 
 
+def hashed(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` with the hash that ``fit`` picks texts by; add it before joining labels, so that few texts move."""
+    return docs.withColumn("text_hash", F.xxhash64(F.coalesce(text_column, F.lit(""))))
+
+
 def fit(good: DataFrame, unlabelled: DataFrame, texts: int = TRAINING_TEXTS) -> QualityModel:
-    """A model from trusted good texts and unlabelled ones, both in a column ``text``; NULL counts as empty.
+    """A model from trusted good texts and unlabelled ones, both with the columns ``text`` and ``text_hash``.
 
-    About ``texts`` different texts of either, picked by a hash of the text, are turned
+    NULL counts as empty.  About ``texts`` different texts of either, picked by their hash, are turned
     into features by the executors and fitted on the driver.  Without any good or unlabelled text
     nothing is learned, and every text has the score 0.5.
     """
     def sample(rows: DataFrame) -> np.ndarray:
-        rows = rows.select(F.coalesce("text", F.lit("")).alias("text"))
-        different = rows.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-        picked = rows.where(F.pmod(F.xxhash64("text", F.lit("pick")), F.lit(1_000_000)) < 1_000_000 * min(1.0, texts / max(different, 1)))
+        different = rows.agg(F.approx_count_distinct("text_hash")).first()[0]
+        share = min(1.0, texts / max(different, 1))
+        picked = rows.where(F.pmod(F.xxhash64("text_hash"), F.lit(1_000_000)) < 1_000_000 * share)
         look = F.arrow_udf(lambda t: pa.array([f.tobytes() for f in features(t)], pa.binary()), "binary")("text")
-        found = picked.distinct().select(F.xxhash64("text").alias("place"), look.alias("look")).collect()
-        found = [np.frombuffer(r["look"], np.float32) for r in sorted(found, key=lambda r: r["place"])]
+        picked = picked.select("text_hash", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["text_hash"])
+        found = picked.select("text_hash", look.alias("look")).collect()
+        found = [np.frombuffer(r["look"], np.float32) for r in sorted(found, key=lambda r: r["text_hash"])]
         return np.array(found).reshape(-1, SHAPES + 2)
 
     positive, any_text = sample(good), sample(unlabelled)

@@ -60,7 +60,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Only labels of good documents are used.  Without any, all scores are 0.5.
     """
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = quality.hashed(table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
     model = quality.fit(docs.where(~held_out).join(good, "doc_id", "left_semi"), docs)

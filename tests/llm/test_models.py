@@ -79,7 +79,7 @@ def test_held_out_quality(spark):
 
 def test_good_and_unlabelled_texts_suffice(spark):
     """Without any text labelled as bad, the share of good texts is found and bad ones are told apart."""
-    docs = queries.table(spark, DATA, "documents").select("doc_id", "text")
+    docs = quality.hashed(queries.table(spark, DATA, "documents").select("doc_id", "text"))
     labels = queries.table(spark, DATA, "labels").where("quality is not null")
     held_out = queries.fold("doc_id", 4) == 2
     model = quality.fit(docs.where(~held_out).join(labels.where("quality = 1"), "doc_id", "left_semi"), docs.where(~held_out))
@@ -92,7 +92,7 @@ def test_good_and_unlabelled_texts_suffice(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    nothing, some = spark.createDataFrame([], "text string"), spark.createDataFrame([("a",), (None,)], "text string")
+    nothing, some = (quality.hashed(spark.createDataFrame(rows, "text string")) for rows in ([], [("a",), (None,)]))
     for good, any_text in [(nothing, some), (some, nothing)]:
         model = quality.fit(good, any_text)
         assert [r[0] for r in some.select(quality.score(some, model, F.col("text"))).collect()] == [0.5, 0.5]
