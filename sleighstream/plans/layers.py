@@ -22,6 +22,7 @@ from ..sources.log import read_table
 from ..sources.tables import cluster_table
 from ..streaming import pipeline
 from ..streaming.monitor import layer_health, stream_progress
+from ..streaming.regions import run_regional_pipelines
 
 EVENTS_FILE = "delivery_events.parquet"
 WHOLE_LOG_FILES = "delivery_{events,backlog}.parquet"
@@ -91,6 +92,14 @@ def run_all_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.run_all_layers(spark, folder, layout, name_pattern=EVENTS_FILE)
 
 
+def run_regional_pipelines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All seven layers of every region that the log names, apart from each other; row count per region and table."""
+    configure(spark)
+    named = read_table(spark, folder, "delivery_events").select("region").distinct().collect()  # a row for each region
+    regions = sorted(r["region"] for r in named if r["region"] is not None)
+    return run_regional_pipelines(spark, folder, pipeline.new_layout(spark, "regions"), regions, EVENTS_FILE)
+
+
 def rebuild_all_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh from the whole log (main table and backlog) into new locations."""
     configure(spark)

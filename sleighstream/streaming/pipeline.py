@@ -18,7 +18,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.enrich import bronze, refine
@@ -141,10 +141,12 @@ def start_bronze(
     name_pattern: str | None = None,
     max_files_per_trigger: int | None = STATELESS_FILES_PER_TRIGGER,
     replace: bool = False,
+    only: Column | None = None,
 ) -> StreamingQuery:
-    """Land every new source file, row for row, into the bronze table."""
+    """Land every new source file, row for row, into the bronze table; with ``only`` just the rows for which it is TRUE."""
     configure(spark)
     raw = stream_path(spark, source, name_pattern=name_pattern, max_files_per_trigger=max_files_per_trigger)
+    raw = raw if only is None else raw.where(only)
     return _write_stream(bronze(raw), layout, BRONZE, trigger, replace)
 
 

@@ -130,3 +130,40 @@ def test_panels_of_empty_tables_are_empty(spark):
     pipeline.run_all_layers(spark, log, layers)
     report = panels.refresh_dashboard(spark, layers, layers).collect()
     assert [(r["row_count"], r["data_as_of"]) for r in report] == [(0, None)] * 14
+
+
+def test_regions_have_tables_of_their_own(spark):
+    from sleighstream.streaming.regions import region_layout, run_regional_pipelines
+
+    base, log = pipeline.new_layout(spark, "t-regions"), run_dir(spark, "t-region-log")
+    regions = ["Asia", "asia "]
+    assert region_layout(base, regions[0]) != region_layout(base, regions[1])
+    rows = [event(region="Asia", timestamp=f"2026-12-24T10:{m:02d}:00") for m in (0, 0, 30)] + [event(region="asia ", num_gifts=0)]
+    append_events(frame(spark, rows), log)
+    first = {(r["region"], r["table_name"]): r["row_count"] for r in run_regional_pipelines(spark, log, base, regions).collect()}
+    assert len(first) == 14
+    assert [first["Asia", t] for t in pipeline.LAYER_TABLES] == [3, 3, 1, 1, 1, 1, 1]
+    assert [first["asia ", t] for t in pipeline.LAYER_TABLES] == [1, 0, 0, 0, 0, 0, 0]
+    append_events(frame(spark, [event(region="asia ")]), log)
+    again = {(r["region"], r["table_name"]): r["row_count"] for r in run_regional_pipelines(spark, log, base, regions).collect()}
+    assert {k: n for k, n in again.items() if first[k] != n} == {("asia ", "bronze_deliveries"): 2, ("asia ", "silver_deliveries"): 1}
+
+
+def test_repairs_touch_only_windows_with_late_rows(spark):
+    from sleighstream.operators.enrich import refine
+    from sleighstream.operators.repair import repaired_windows
+    from sleighstream.operators.rollups import SUMMARY_REALTIME, gold_batch
+
+    early = [report(1, i, i, 0) for i in (0, 1, 1, 2, 20)]
+    late = [report(1, 50, 1, 60, num_gifts=9, city="Rom"), report(1, 51, 10, 60), report(1, 52, 30, 60)]
+    stored = gold_batch(refine(frame(spark, early)), SUMMARY_REALTIME)
+    everything = refine(frame(spark, early + late))
+    repaired = repaired_windows(stored, everything, SUMMARY_REALTIME)
+    found = {r["window_start"].minute: (r["stored_deliveries"], r["total_deliveries"], r["change"]) for r in repaired.collect()}
+    assert found == {0: (1, 1, "unchanged"), 1: (2, 3, "corrected"), 2: (1, 1, "unchanged"), 10: (0, 1, "added"), 20: (0, 1, "added")}
+    right = gold_batch(everything, SUMMARY_REALTIME).drop("calculated_at")
+    assert_same_rows(repaired.select(*right.columns).toPandas(), right.toPandas())
+    again = repaired_windows(repaired.select(*stored.columns), everything, SUMMARY_REALTIME)
+    assert {r["change"] for r in again.collect()} == {"unchanged"}
+    kept = repaired.where("change = 'unchanged'").select("window_start", "calculated_at")
+    assert kept.exceptAll(stored.select("window_start", "calculated_at")).count() == 0
