@@ -93,7 +93,10 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         inside = anchor[first] >= 0
         first, last = first[inside], last[inside]
         at = anchor[first]
-        found.append((first + start, last + start, at + start, hashed[at] >> np.uint64(64 - key_counts.KEY_BITS)))
+        # Anchors have small hashes; mixed once more, they spread evenly over the key ranges.
+        keys = hashed[at] * np.uint64(0x9E3779B97F4A7C15)
+        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        found.append((first + start, last + start, at + start, keys >> np.uint64(64 - key_counts.KEY_BITS)))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
 
 

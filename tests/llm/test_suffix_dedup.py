@@ -1,10 +1,12 @@
+import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sleighstream.llm import suffix_dedup
+from sleighstream.llm import queries, suffix_dedup
 from tests.llm.rows import ODD, documents, sentence
 
 
@@ -75,3 +77,22 @@ def test_merging_sorts_and_gives_common_prefixes(lists):
     strings = [s for _, s, _ in merged]
     assert strings == sorted(s for r in runs for s in r)
     assert [same for same, _, _ in merged] == [common(strings[i - 1], strings[i]) if i else 0 for i in range(len(strings))]
+
+
+def test_keys_spread_evenly_over_ranges():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randrange(2, 9))) for _ in range(3000)]
+    text = " ".join(rng.choices(words, k=150_000)).encode()
+    *_, keys = suffix_dedup._windows(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    sizes = np.bincount((np.unique(keys) * np.uint64(64) >> np.uint64(48)).astype(int), minlength=64)
+    assert sizes.min() > 0.5 * sizes.mean() and sizes.max() < 2 * sizes.mean()
+
+
+def test_digests_of_what_is_left(spark, tmp_path):
+    rows = near_copies(30) + [(5000, None), (5001, "é" * 90), (5002, "é" * 60)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {
+        i: (size, sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in brute_force(rows)
+    }
+    columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert {r["doc_id"]: tuple(r[c] for c in columns) for r in queries.repeated_passages(spark, str(tmp_path)).collect()} == expected
