@@ -73,8 +73,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     candidate_blocks = -(-size["n"] // BLOCK) or 1
     query_blocks = -(-queries.count() // BLOCK) or 1
 
-    candidates = _packed(vectors, candidate_blocks, dimensions, "c", [])
-    candidates = cut_lineage(candidates.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    # Written once, before each block is handed to all blocks of queries.
+    candidates = cut_lineage(_packed(vectors, candidate_blocks, dimensions, "c", []))
+    candidates = candidates.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     width = 1
     while width * BINS <= 2 * bound:
         width *= BINS

@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -6,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sleighstream.llm import chat_template, queries, vector_search
+from tests.conftest import folder
 
 # Made-up chat turns, some with the format's own control strings.
 CHAT = [
@@ -80,3 +82,23 @@ def test_vectors_with_missing_or_infinite_components_take_no_part(spark):
     assert found == {1: [32, -1], 2: None, 3: None, 4: None, 5: None, 6: []}
     empty = table.select("id", vector_search.quantised(table["v"]).alias("vector")).limit(0)
     assert vector_search.top_k(empty, empty).count() == 0
+
+
+def test_digests_of_formatted_conversations(spark):
+    found = {r["conv_id"]: r for r in queries.formatted_conversations(spark.createDataFrame(CHAT, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in (1, 2, 3, None):
+        turns = sorted(((-1 if n is None else n), role or "", text or "") for c, n, role, text in CHAT if c == conv)
+        said = "".join(text for _, role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        row = found[conv]
+        assert (row["n_turns"], row["loss_chars"]) == (len(turns), len(said))
+        assert row["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+        assert row["formatted_chars"] >= len(whole) - 2 * len(turns)
+
+
+def test_best_matches_of_stored_embeddings(spark):
+    rows = queries.table(spark, folder("sf0.001"), "embeddings").select("vec_id", "embedding").collect()
+    vectors = [(r["vec_id"], np.floor(64 * np.array(r["embedding"], float)).astype(int).tolist()) for r in rows]
+    found = queries.nearest_vectors(spark, folder("sf0.001")).select("query_id", "rank", "vec_id", "score").collect()
+    assert sorted(tuple(r) for r in found) == brute_force(vectors, 20)
