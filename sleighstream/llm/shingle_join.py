@@ -135,7 +135,9 @@ def _distinct(table: pa.Table, copies: pa.Table) -> tuple[list[int], list[int],
     """Rows, ids and sets of a run's documents but for the given copies, and the smallest id of each set."""
     if not table.num_rows:
         return [], [], [], {}
-    left = table.filter(pc.invert(pc.is_in(table["row"], copies["row"].combine_chunks())))
+    # The hash alone may be another document's too; its id then isn't that of a copy.
+    copied = pc.and_(*[pc.is_in(table[name], copies[name].combine_chunks()) for name in ("row", "id")])
+    left = table.filter(pc.invert(copied))
     ids, sets = left["id"].to_pylist(), shingle_sets(left["text"].combine_chunks())
     first: dict[bytes, int] = {}
     for id_, hashes in zip(ids, sets):
@@ -283,15 +285,15 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     by_run = docs.groupBy("run")
     # New names keep these columns apart from those of ``docs``, which they come from.
-    rows = copies.select("run", "row").distinct().select(F.col("run").alias("run"), F.col("row").alias("row"))
+    rows = copies.select("run", "row", "id").distinct().select(*[F.col(name).alias(name) for name in ("run", "row", "id")])
     levels = key_counts.levels(by_run.cogroup(rows.groupBy("run")).applyInArrow(_send_keys(runs), key_counts.SENT))
-    more = levels.withColumn("row", F.lit(None).cast("long")).unionByName(rows, allowMissingColumns=True)
+    more = levels.withColumns({name: F.lit(None).cast("long") for name in ("row", "id")}).unionByName(rows, allowMissingColumns=True)
     indexed = cut_lineage(by_run.cogroup(more.groupBy("run")).applyInArrow(_index, INDEXED))
 
     sets = indexed.where("hashes is not null").groupBy("id").agg(F.max_by("hashes", "size").alias("hashes"))
     members = indexed.where("hashes is not null").select(F.explode("keys").alias("key"), "id", "size", "typical")
-    sizes = indexed.groupBy(F.col("row").alias("twin_row")).agg(F.first("size").alias("size"))
-    copies = cut_lineage(copies.join(sizes, "twin_row").select("id", "size", "twin"))
+    sizes = indexed.groupBy(F.col("row").alias("twin_row"), F.col("id").alias("twin")).agg(F.first("size").alias("size"))
+    copies = cut_lineage(copies.join(sizes, ["twin_row", "twin"]).select("id", "size", "twin"))
     follow = indexed.where("twin is not null").select("id", "twin").union(copies.where("size > 0").select("id", "twin"))
     links = follow.toDF("a", "b")
     near = (F.col("size") * 100 >= F.col("other") * SIMILAR) & (F.col("other") * 100 >= F.col("size") * SIMILAR)
