@@ -27,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Words whose ids a worker keeps; the table starts anew when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 #: The vocabulary's word pattern: common endings, letters, single digits, other marks.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

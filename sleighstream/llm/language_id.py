@@ -27,7 +27,8 @@ TRAINING_TEXTS = 3_000
 #: N-grams of each language that its filter holds, most frequent first.
 NGRAMS = 12_000
 UNKNOWN = "und"
-#: Bytes of text that are looked up at a time.
+#: Texts that are prepared at a time, and bytes of them that are looked up at a time.
+TEXTS = 256
 SLICE = 1 << 19
 
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
@@ -104,6 +105,10 @@ class LanguageFilters:
         return hits, sums(counts, offsets)
 
     def predict(self, texts: pa.Array) -> pa.Array:
+        """Struct (language, score, known) for each text; see ``identify``."""
+        return pa.concat_arrays([self._predict(texts[at : at + TEXTS]) for at in range(0, max(len(texts), 1), TEXTS)])
+
+    def _predict(self, texts: pa.Array) -> pa.Array:
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if self.languages:
             hits, total = self.hits(texts)
