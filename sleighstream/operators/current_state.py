@@ -43,8 +43,8 @@ def merge_deliveries(
     """Merge valid report rows into the stored state ``table``, which is made if it is missing.
 
     The new version is written to ``path``, a new folder, and replaces the old one in a single
-    step.  ``buckets`` should stay the same from version to version; by default there are as many as
-    the session's shuffle partitions, so that grouped reports lie in buckets already.
+    step.  ``buckets`` counts when the table is made; by default there are as many as the session's
+    shuffle partitions, so that grouped reports lie in buckets already.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     state = spark.table(table) if spark.catalog.tableExists(table.replace("`", "")) else None

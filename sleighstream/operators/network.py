@@ -19,7 +19,7 @@ def city_legs(raw: DataFrame, directory: DataFrame) -> DataFrame:
     Stops in unknown cities are skipped: a leg leads to the route's next stop in a known one.
     Legs within a city don't count.
     """
-    stops = with_known_city(route_stops(raw), directory).where(F.col("known_city").isNotNull())
+    stops = with_known_city(cut_lineage(route_stops(raw)), directory).where(F.col("known_city").isNotNull())
     stops = stops.select("route_id", "stop_index", F.col("known_city").alias("city"))
     legs = previous_values(stops, "route_id", ["stop_index"], ["city"])
     legs = legs.where(F.col("prev_city") != F.col("city"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .places import with_known_city
 from .rollups import EVENT_TIME, EXACT_DECIMAL
 
@@ -106,7 +107,7 @@ def gift_coverage(current: DataFrame, directory: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(s) for s in ("delivered", "delayed", "en_route")],
         F.sum(F.when(F.col("status") == "delivered", F.col("num_gifts"))).alias("gifts"),
     )
-    counted = with_known_city(reported, directory).groupBy(F.col("known_city").alias("city")).agg(
+    counted = with_known_city(cut_lineage(reported), directory).groupBy(F.col("known_city").alias("city")).agg(
         *[F.sum(c).alias(c) for c in ("delivered", "delayed", "en_route", "gifts")]
     )
     joined = directory.select("city", "population").join(counted, "city", "left")

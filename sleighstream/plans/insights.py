@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import half_up, percent_of
-from ..functions.timecols import as_timedelta, micros_literal, to_micros
+from ..functions.timecols import micros_literal, to_micros, trailing
 from ..operators.relational import change_from_previous, running_totals
 from ..operators.rollups import BY_REGION, OVERALL_PROGRESS, SUMMARY_REALTIME, gold_batch
 from . import common
@@ -122,18 +122,17 @@ def filtered_events_slice(
     if time_range is None:
         kept = silver
     elif isinstance(time_range, tuple):
-        start, end = time_range
-        kept = silver.filter(
-            (ts >= micros_literal(to_micros(start))) & (ts < micros_literal(to_micros(end)))
-        )
+        start, end = (micros_literal(to_micros(t)) for t in time_range)
+        kept = silver.filter((ts >= start) & (ts < end))
+        if "delivery_date" in silver.columns:  # the same bounds on the date prune a stored table's partitions
+            kept = kept.filter(F.col("delivery_date").between(F.to_date(start), F.to_date(end)))
     else:
         if time_range not in PRESET_RANGES:
             raise ValueError(f"unknown range {time_range!r}; use one of {sorted(PRESET_RANGES)}")
         moment = resolve_now(silver, now)
         if moment is None:
             return silver.filter(F.lit(False))
-        span = int(as_timedelta(time_range).total_seconds() * 1_000_000)
-        kept = silver.filter(ts >= micros_literal(moment - span))
+        kept = trailing(silver, time_range, moment)
     if regions is not None:
         kept = kept.filter(F.col("region").isin(list(regions)) if regions else F.lit(False))
     if statuses is not None:

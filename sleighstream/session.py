@@ -36,13 +36,15 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``, which a cluster points
     at storage every executor can reach (HDFS, S3, ...).  Without that
-    setting, a ``sleighstream`` folder below the configured table warehouse
-    (``spark.sql.warehouse.dir``) is used.
+    setting, a session on one machine uses a ``sleighstream`` folder below the configured
+    table warehouse (``spark.sql.warehouse.dir``), and one on a cluster raises ``ValueError``.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sleighstream"
     return folder.rstrip("/")
 

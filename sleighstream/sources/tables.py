@@ -113,13 +113,17 @@ def write_version(
     Rows are bucketed and sorted by ``keys``, so that a later join on them leaves
     the table where it is and moves only the other side.  Until the last step readers
     see the old version, whose files stay where they are; a run that fails before it
-    changes nothing.
+    changes nothing.  A table keeps the number of buckets that it was made with.
     """
-    spark, staging = df.sparkSession, name[:-1] + "__next`"
+    spark, staging = df.sparkSession, f"{name}__next" if not name.endswith("`") else f"{name[:-1]}__next`"
+    exists = spark.catalog.tableExists(name.replace("`", ""))
+    if exists:
+        made_with = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Num Buckets'").first()
+        buckets = int(made_with["data_type"])
     _drop_external(spark, staging)
     writer = df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", path)
     writer.saveAsTable(staging.replace("`", ""))
-    if spark.catalog.tableExists(name.replace("`", "")):
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
         spark.catalog.refreshTable(name)
         _drop_external(spark, staging)

@@ -44,7 +44,7 @@ def test_merging_keeps_the_newest_report_and_can_be_repeated(spark):
     ]
 
     def merge(rows, version):
-        state = merge_deliveries(spark, validated(frame(spark, rows)), layout.table("state"), f"{layout.path('state')}/{version}", buckets=3)
+        state = merge_deliveries(spark, validated(frame(spark, rows)), layout.table("state"), f"{layout.path('state')}/{version}", buckets=3 + version)
         return {(r["route_id"], r["stop_index"]): (r["status"], len(r["commits"]), r["change"]) for r in state.collect()}
 
     assert merge(first, 0) == {(1, 0): ("en_route", 1, "inserted"), (1, 1): ("delivered", 1, "inserted")}
