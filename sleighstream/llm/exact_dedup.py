@@ -102,7 +102,15 @@ def _told_apart(recipes: DataFrame, conflicts: DataFrame, hash_bits: int) -> Dat
 def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each distinct text, with all its columns; see ``duplicate_classes`` for which one."""
     kept = duplicate_classes(docs, id_column, text_column).where("kept")
-    kept = kept.select(F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
+    kept = kept.groupBy(F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).agg(F.count(F.lit(1)).alias("_rows"))
+    kept = cut_lineage(kept)
     marked = docs.withColumn("_text", F.sha2(normalised(F.col(text_column)), 256))
-    same = marked[id_column].eqNullSafe(kept["_kept_id"]) & (marked["_text"] == kept["_kept_text"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, "_text"]).select(*docs.columns)
+
+    def among(keys: DataFrame) -> DataFrame:
+        same = marked[id_column].eqNullSafe(keys["_kept_id"]) & (marked["_text"] == keys["_kept_text"])
+        return marked.join(keys, same, "left_semi")
+
+    once, repeated = among(kept.where("_rows = 1")), kept.where("_rows > 1")
+    if not repeated.isEmpty():  # whole texts move once more only where rows are stored several times
+        once = once.unionByName(among(repeated).dropDuplicates([id_column, "_text"]))
+    return once.select(*docs.columns)
