@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +55,11 @@ AVAILABLE_NOW = "available_now"
 STATELESS_FILES_PER_TRIGGER = 10_000
 
 
+# State stores of a gold table.  They get rows that every task has already rolled
+# up by window and key, and each costs an open, a commit and files in every micro-batch.
+STATE_STORES = 8
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a pipeline keeps its tables: a schema, in a catalog if one is named, and a base folder.
@@ -91,6 +98,18 @@ def new_layout(
     return Layout(base, schema or f"{safe}_{uuid.uuid4().hex[:10]}", catalog)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Streams started within have at most so many shuffle partitions, and so state stores."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if most:
+        spark.conf.set("spark.sql.shuffle.partitions", str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _write_stream(
     df: DataFrame,
     layout: Layout,
@@ -98,6 +117,7 @@ def _write_stream(
     trigger: str,
     replace: bool = False,
     output_mode: str = "append",
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     spark = df.sparkSession
     comment, quality, partition_by = TABLE_INFO[name]
@@ -125,12 +145,15 @@ def _write_stream(
         # Complete mode re-emits every window each batch; the table is replaced
         # by each batch's result instead of appended to.
         target = layout.table(name)
-        return writer.foreachBatch(
+        writer = writer.foreachBatch(
             lambda batch, _epoch: batch.write.mode("overwrite").insertInto(target, overwrite=True)
-        ).start()
+        )
+        with _shuffle_partitions(spark, state_stores):
+            return writer.start()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.toTable(layout.table(name))
+    with _shuffle_partitions(spark, state_stores):
+        return writer.toTable(layout.table(name))
 
 
 def start_bronze(
@@ -174,6 +197,7 @@ def start_gold(
     silver: DataFrame | None = None,
     replace: bool = False,
     output_mode: str = "append",
+    state_stores: int = STATE_STORES,
 ) -> StreamingQuery:
     """Roll new silver rows into a gold table (5-minute watermark).
 
@@ -181,11 +205,12 @@ def start_gold(
     closes.  ``complete`` mode rewrites the whole table every micro-batch,
     open windows included; its state is never evicted, so it suits short
     runs only.  ``silver`` may pass another streaming silver DataFrame; by
-    default the silver table is streamed.
+    default the silver table is streamed.  A table keeps the number of
+    ``state_stores`` that its first run had.
     """
     configure(spark)
     rows = silver if silver is not None else spark.readStream.table(layout.table(SILVER))
-    return _write_stream(gold(rows, table), layout, table.name, trigger, replace, output_mode)
+    return _write_stream(gold(rows, table), layout, table.name, trigger, replace, output_mode, state_stores)
 
 
 def start_gold_from_source(

@@ -17,6 +17,10 @@ from ..session import configure
 from .pipeline import Layout, layer_counts, run_to_completion, start_bronze, start_gold, start_silver
 
 
+# State stores of each region's gold tables.  A region has a part of the rows only, and all regions run at once.
+STATE_STORES = 2
+
+
 def region_layout(base: Layout, region: str) -> Layout:
     """Where a region keeps its tables.  Regions that differ in case or spaces only have different places."""
     name = "".join(c if c.isascii() and c.isalnum() else "_" for c in region.lower())
@@ -37,7 +41,7 @@ def run_regional_pipelines(
         start_bronze(spark, source, layout, name_pattern=name_pattern, only=F.col("region") == region) for region, layout in layouts.items()
     ])
     run_to_completion([start_silver(spark, layout) for layout in layouts.values()])
-    run_to_completion([start_gold(spark, layout, table) for layout in layouts.values() for table in GOLD_TABLES])
+    run_to_completion([start_gold(spark, layout, table, state_stores=STATE_STORES) for layout in layouts.values() for table in GOLD_TABLES])
     counts = [layer_counts(spark, layout).select(F.lit(region).alias("region"), "*") for region, layout in layouts.items()]
     empty = spark.createDataFrame([], "region string, table_name string, row_count bigint")
     return reduce(DataFrame.unionByName, counts, empty)

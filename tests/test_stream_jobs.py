@@ -167,3 +167,18 @@ def test_repairs_touch_only_windows_with_late_rows(spark):
     assert {r["change"] for r in again.collect()} == {"unchanged"}
     kept = repaired.where("change = 'unchanged'").select("window_start", "calculated_at")
     assert kept.exceptAll(stored.select("window_start", "calculated_at")).count() == 0
+
+
+def test_gold_tables_need_few_state_stores(spark):
+    from sleighstream.streaming.regions import region_layout, run_regional_pipelines
+
+    base, log, before = pipeline.new_layout(spark, "t-stores"), run_dir(spark, "t-store-log"), spark.conf.get("spark.sql.shuffle.partitions")
+    append_events(frame(spark, [event(region="Asia")]), log)
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        run_regional_pipelines(spark, log, base, ["Asia"]).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = spark.read.format("state-metadata").load(region_layout(base, "Asia").checkpoint("gold_top_cities"))
+    assert [r["numPartitions"] for r in state.collect()] == [2]
