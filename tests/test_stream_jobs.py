@@ -182,3 +182,8 @@ def test_gold_tables_need_few_state_stores(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     state = spark.read.format("state-metadata").load(region_layout(base, "Asia").checkpoint("gold_top_cities"))
     assert [r["numPartitions"] for r in state.collect()] == [2]
+
+
+def test_stored_reports_have_short_digests(spark):
+    found = frame(spark, [report(1, 0, 0, 0)]).select(F.octet_length(dedup.report_key()).alias("n")).first()
+    assert found["n"] == 16
