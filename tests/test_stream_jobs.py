@@ -187,3 +187,11 @@ def test_gold_tables_need_few_state_stores(spark):
 def test_stored_reports_have_short_digests(spark):
     found = frame(spark, [report(1, 0, 0, 0)]).select(F.octet_length(dedup.report_key()).alias("n")).first()
     assert found["n"] == 16
+
+
+def test_rows_are_not_sorted_to_write_a_table_of_few_dates(spark):
+    layout = pipeline.new_layout(spark, "t-dates")
+    pipeline.ensure_schema(spark, layout.schema)
+    pipeline.define_table(spark, layout.table("t"), spark.sql("SELECT 1L AS id, current_date() AS day").schema, layout.path("t"), partition_by=["day"])
+    plan = spark.sql(f"EXPLAIN INSERT INTO {layout.table('t')} SELECT id, date_add(current_date(), CAST(id % 2 AS INT)) FROM range(9)").first()[0]
+    assert "InsertInto" in plan and "Sort" not in plan
