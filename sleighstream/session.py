@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 # state of the gold streams lives in RocksDB (off the JVM heap) with
 # changelog checkpoints, so large state does not pressure executor memory.
 # A task that writes few partitions of a table keeps a file open for each; with
-# more, it has to sort the rest of its rows by partition first.
+# more, it has to sort the rest of its rows by partition first.  Rows take many
+# times their compressed size in a task's memory, so tasks read small pieces of files
+# and shuffles.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -195,3 +195,8 @@ def test_rows_are_not_sorted_to_write_a_table_of_few_dates(spark):
     pipeline.define_table(spark, layout.table("t"), spark.sql("SELECT 1L AS id, current_date() AS day").schema, layout.path("t"), partition_by=["day"])
     plan = spark.sql(f"EXPLAIN INSERT INTO {layout.table('t')} SELECT id, date_add(current_date(), CAST(id % 2 AS INT)) FROM range(9)").first()[0]
     assert "InsertInto" in plan and "Sort" not in plan
+
+
+def test_tasks_read_small_pieces_of_shuffles(spark):
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
