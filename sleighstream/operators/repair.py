@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import latest_micros
 from ..session import cut_lineage
+from .audits import broadcast_if_small
 from .rollups import EVENT_TIME, GoldTable, closed_windows, gold
 
 
@@ -26,6 +27,7 @@ def repaired_windows(stored: DataFrame, silver: DataFrame, table: GoldTable) ->
     wrong = closed.join(before, "window_start", "left").where(F.coalesce("_before", F.lit(0)) < F.col("_now"))
     wrong = cut_lineage(wrong.select("window_start", F.coalesce("_before", F.lit(0)).alias("stored_deliveries")))
 
+    wrong = broadcast_if_small(wrong)  # a row for each window, so silver's rows stay where they are
     affected = silver.withColumn("window_start", window).join(wrong, "window_start", "left_semi").drop("window_start")
     change = F.when(F.col("stored_deliveries") == 0, "added").otherwise("corrected")
     corrected = gold(affected, table).join(wrong, "window_start").withColumn("change", change)

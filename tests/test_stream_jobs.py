@@ -200,3 +200,13 @@ def test_rows_are_not_sorted_to_write_a_table_of_few_dates(spark):
 def test_tasks_read_small_pieces_of_shuffles(spark):
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
+def test_repairs_leave_silver_rows_where_they_are(spark):
+    from sleighstream.operators.enrich import refine
+    from sleighstream.operators.repair import repaired_windows
+    from sleighstream.operators.rollups import SUMMARY_REALTIME, gold_batch
+
+    rows = refine(frame(spark, [report(1, i, i, 0) for i in (0, 20)]))
+    plan = repaired_windows(gold_batch(rows, SUMMARY_REALTIME), rows, SUMMARY_REALTIME)._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi, BuildRight" in plan
