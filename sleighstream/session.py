@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 # A task that writes few partitions of a table keeps a file open for each; with
 # more, it has to sort the rest of its rows by partition first.  Rows take many
 # times their compressed size in a task's memory, so tasks read small pieces of files
-# and shuffles.
+# and shuffles.  Gold tables group by more windows than the 128 beyond which Spark
+# sorts all further rows to collect distinct places.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -24,6 +25,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
