@@ -51,6 +51,14 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def normalised(text: str) -> str:
+    """The text NFC-normalised and lower-cased, with spaces for line feeds."""
+    if not text.isascii():
+        # One code point at a time, without the word-final form of sigma.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    return text.lower().replace("\n", " ")
+
+
 class _Words(dict):
     """Ids of text between spaces, as 32-bit integers, worked out when first asked for."""
 
@@ -130,10 +138,7 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
     def _plain(self, text: str) -> bytes:
-        if not text.isascii():
-            # One code point at a time, without the word-final form of sigma.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        return b"".join(map(self.words.__getitem__, normalised(text).split(" ")))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers; special tokens' strings become their ids."""

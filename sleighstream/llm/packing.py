@@ -20,7 +20,6 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from sleighstream.llm import bpe
+from sleighstream.llm import block_bpe, bpe
 from sleighstream.session import cut_lineage
 
 CAPACITY = 2048
@@ -40,25 +38,6 @@ RANK_GROUPS = 256
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
-class LibraryVocabulary(bpe.Vocabulary):
-    """Merges new words by the ``tokenizers`` library, which is faster and gives the same ids."""
-
-    def __init__(self, content: str):
-        super().__init__(content)
-        self.tokenize = Tokenizer.from_str(content).model.tokenize
-        self.letters = bpe.byte_letters()
-
-    def encode_word(self, word: str) -> list[int]:
-        # Printable ASCII stands for itself.
-        letters = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
-        return [token.id for token in self.tokenize(letters)]
-
-
-@lru_cache(maxsize=2)
-def _vocabulary(content: str) -> LibraryVocabulary:
-    return LibraryVocabulary(content)
-
-
 def token_pieces(spark: SparkSession, text: Column, path: str, capacity: int = CAPACITY, end_id: int = 0) -> Column:
     """The pieces of each text's ids, ``end_id`` appended: number, start, length and checksum.
 
@@ -69,14 +48,15 @@ def token_pieces(spark: SparkSession, text: Column, path: str, capacity: int = C
     end, step = np.int32(end_id).tobytes(), 4 * capacity
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode = _vocabulary(content.value).encode
         rows = []
-        for text in texts:
-            ids = encode(text.as_py() or "") + end
-            rows.append([
-                {"piece": n, "start": at // 4, "length": min(step, len(ids) - at) // 4, "ids_crc32": zlib.crc32(ids[at : at + step])}
-                for n, at in enumerate(range(0, len(ids), step))
-            ])
+        for block in block_bpe.encoder(content.value).encode_blocks(texts):
+            values, bounds = block.values.to_numpy(), block.offsets.to_pylist()
+            for first, last in zip(bounds, bounds[1:]):
+                ids = values[first:last].tobytes() + end
+                rows.append([
+                    {"piece": n, "start": at // 4, "length": min(step, len(ids) - at) // 4, "ids_crc32": zlib.crc32(ids[at : at + step])}
+                    for n, at in enumerate(range(0, len(ids), step))
+                ])
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         return pa.array(rows, pa.list_(kind))
 

@@ -3,13 +3,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sleighstream.llm import bpe, packing, queries
+from sleighstream.llm import block_bpe, bpe, packing, queries
 from tests.llm.rows import ODD, documents, sentence
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -57,6 +58,22 @@ def test_any_text_is_encoded_as_by_the_library(text):
         own = bpe.vocabulary(file.read())
     library = test_any_text_is_encoded_as_by_the_library.__dict__.setdefault("library", Tokenizer.from_file(PATH))
     assert np.frombuffer(own.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+    with open(PATH, encoding="utf-8") as file:
+        blocks = block_bpe.encoder(file.read()).encode_blocks(pa.array([text]))
+    assert [ids for block in blocks for ids in block.to_pylist()] == [library.encode(text, add_special_tokens=False).ids]
+
+
+@pytest.mark.parametrize("size", [1, 100, 1 << 20])
+def test_blocks_of_texts_are_encoded_as_by_the_library_and_leave_nothing_behind(library, monkeypatch, size):
+    monkeypatch.setattr(block_bpe, "BLOCK", size)
+    monkeypatch.setattr(block_bpe, "WORDS", 3)
+    texts = [*TEXTS, None, "", "\n", "aaaaaaa " + "ab" * 50 + " don't, stop'", "<|ENDOFTEXT|> <|endoftext|>"]
+    with open(PATH, encoding="utf-8") as file:
+        encoder = block_bpe.BlockEncoder(file.read())
+    found = [ids for block in encoder.encode_blocks(pa.array(texts)) for ids in block.to_pylist()]
+    assert found == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert not encoder.words
+    assert not list(encoder.encode_blocks(pa.array([], pa.string())))
 
 
 def assert_packed(rows, capacity):
