@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Rows that a task sorts at most, about, when a table is clustered.
+ROWS_PER_RANGE = 250_000
+
 
 def ensure_schema(spark: SparkSession, name: str, comment: str | None = None, catalog: str | None = None) -> None:
     """Create the schema (database) if it is missing, in the current catalog unless one is named."""
@@ -147,9 +150,13 @@ def cluster_table(
     leading columns, so Parquet min/max statistics let filters on them skip
     whole files and row groups.  Without ``partitions`` the number of ranges
     follows the session's shuffle-partition setting, coalesced by adaptive
-    execution to its advisory partition size; files are capped at
+    execution to its advisory partition size, or the number of rows, if they
+    are too many for that setting; files are capped at
     ``max_records_per_file`` rows.  The source table is not touched.
     """
+    if partitions is None:
+        ranges = -(-df.count() // ROWS_PER_RANGE)
+        partitions = ranges if ranges > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
     ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     (
         ranged.sortWithinPartitions(*order_by)

@@ -210,3 +210,15 @@ def test_repairs_leave_silver_rows_where_they_are(spark):
     rows = refine(frame(spark, [report(1, i, i, 0) for i in (0, 20)]))
     plan = repaired_windows(gold_batch(rows, SUMMARY_REALTIME), rows, SUMMARY_REALTIME)._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_clustering_sorts_few_rows_in_a_task_however_many_there_are(spark, monkeypatch):
+    from sleighstream.sources import tables
+
+    monkeypatch.setattr(tables, "ROWS_PER_RANGE", 50)
+    path = run_dir(spark, "t-ranges")
+    tables.cluster_table(spark.range(2000).select((-F.col("id")).alias("id")), ["id"], path)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.count("id").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).collect()
+    assert sum(f["n"] for f in files) == 2000 and max(f["n"] for f in files) < 200
+    ordered = sorted(files, key=lambda f: f["first"])
+    assert all(a["last"] < b["first"] for a, b in zip(ordered, ordered[1:]))
