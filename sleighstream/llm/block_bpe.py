@@ -9,7 +9,7 @@ words it has met.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,19 +18,35 @@ import pyarrow.compute as pc
 
 from sleighstream.llm import bpe
 
-#: Bytes of text that are encoded at a time, and words of one length that are merged at a time.
+#: Bytes of text whose distinct words are encoded together, bytes that are split into words
+#: at a time, and words of one length that are merged at a time.
 BLOCK = 16 << 20
+SLICE = 1 << 20
 WORDS = 1 << 13
 #: Longer words are merged one by one.
 LONGEST = 40
 SLOT_BITS = 20
 
 
-def _looked_up(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of all strings of each list in a row; ``encode`` gets every distinct string once."""
-    coded = lists.flatten().dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+def _looked_up(slices: Iterable[pa.ListArray], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+    """The ids of all strings of each list in a row, slice by slice; ``encode`` gets every distinct string once.
+
+    Only the distinct strings of all slices are in memory together, and a number for each string.
+    """
+    coded, offsets = [], []
+    for lists in slices:
+        coded.append(lists.flatten().dictionary_encode())
+        offsets.append(lists.offsets)
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    ids = encode(coded[0].dictionary)
+    for words, bounds in zip(coded, offsets):
+        found = ids.take(words.indices)
+        yield pa.ListArray.from_arrays(found.offsets.take(bounds), found.values)
+
+
+def _begins(sizes: np.ndarray, most: int) -> list[int]:
+    """Where to cut a row of texts, so that each part has about ``most`` bytes or a single text."""
+    return np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most, prepend=-1)).tolist()
 
 
 class PairRanks:
@@ -128,7 +144,7 @@ class BlockEncoder(bpe.Vocabulary):
         other = pc.invert(pc.match_substring_regex(spaced, r"^(\pL+( [[:punct:]])?|\n.*)$"))
         found = [" ".join(self.words.find_words(part)) for part in spaced.filter(other).to_pylist()]
         words = pc.split_pattern(pc.replace_with_mask(spaced, other, pa.array(found, pa.string())), " ")
-        return _looked_up(words, self._encode_words)
+        return next(_looked_up([words], self._encode_words))
 
     def _spaced(self, text: str) -> str:
         """The normalised text; special tokens stand apart behind a line feed, which no other part has."""
@@ -136,13 +152,20 @@ class BlockEncoder(bpe.Vocabulary):
             return bpe.normalised(text)
         return " ".join(["\n" + part if part in self.special else bpe.normalised(part) for part in self.split_special(text)])
 
+    def _split(self, texts: pa.Array, sizes: np.ndarray) -> Iterator[pa.ListArray]:
+        """The parts between spaces of each normalised text, a slice of texts at a time."""
+        begins = _begins(sizes, SLICE)
+        for begin, end in zip(begins, [*begins[1:], len(texts)]):
+            spaced = pa.array([self._spaced(t.as_py() or "") for t in texts[begin:end]], pa.string())
+            yield pc.split_pattern(spaced, " ")
+
     def encode_blocks(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of each text, a block of texts at a time; NULL and empty texts have none."""
+        """The ids of each text, some texts at a time; NULL and empty texts have none."""
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        begins = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK, prepend=-1)).tolist()
+        begins = _begins(sizes, BLOCK)
         for begin, end in zip(begins, [*begins[1:], len(texts)]):
-            spaced = pa.array([self._spaced(t or "") for t in texts[begin:end].to_pylist()], pa.string())
-            yield _looked_up(pc.split_pattern(spaced, " "), self._encode_parts)
+            yield from _looked_up(self._split(texts[begin:end], sizes[begin:end]), self._encode_parts)
+            pa.default_memory_pool().release_unused()  # else an idle worker keeps it
 
 
 @lru_cache(maxsize=2)

@@ -76,6 +76,21 @@ def test_blocks_of_texts_are_encoded_as_by_the_library_and_leave_nothing_behind(
     assert not list(encoder.encode_blocks(pa.array([], pa.string())))
 
 
+def test_encoding_a_block_takes_little_more_memory_than_its_distinct_words():
+    text = " ".join(f"word{i % 1000}" for i in range(20_000))  # made up for the test
+    texts = pa.array([text] * 80)
+    with open(PATH, encoding="utf-8") as file:
+        encoder = block_bpe.encoder(file.read())
+    before, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        blocks = sum(len(block) for block in encoder.encode_blocks(texts))
+    finally:
+        pa.set_memory_pool(before)
+    assert blocks == len(texts)
+    assert pool.max_memory() < 1.5 * texts.nbytes
+
+
 def assert_packed(rows, capacity):
     sequences = {}
     for row in rows:
